@@ -65,3 +65,28 @@ def decode_utf8(binary: Column) -> Column:
 def is_utf8(binary: Column) -> Column:
     """True when the bytes are well-formed UTF-8 (false for null)."""
     return F.coalesce(F.call_function("is_valid_utf8", binary.cast("string")), F.lit(False))
+
+
+# The same double text in DuckDB SQL, for checking results outside Spark.
+# ``{x}`` is the double expression.  DuckDB prints the shortest round-trip
+# digits, plainly below 1e16 and as ``1.5e+300`` above; this rewrites them in
+# the JVM layout (plain within [1e-3, 1e7), otherwise ``d.dddE[-]n``).
+JVM_DOUBLE_TEXT_SQL = """(CASE
+  WHEN isnan({x}) THEN 'NaN'
+  WHEN {x} = 'Infinity'::DOUBLE THEN 'Infinity'
+  WHEN {x} = '-Infinity'::DOUBLE THEN '-Infinity'
+  WHEN {x} = 0 OR (abs({x}) >= 0.001 AND abs({x}) < 10000000) THEN CAST({x} AS VARCHAR)
+  WHEN contains(CAST({x} AS VARCHAR), 'e') THEN
+    regexp_replace(regexp_replace(regexp_extract(CAST({x} AS VARCHAR), '^(-?[0-9.]+)e', 1), '^(-?[0-9])$', '\\1.0'), '^(-?[0-9])([0-9])', '\\1.\\2')
+    || 'E' || CAST(CAST(regexp_extract(CAST({x} AS VARCHAR), 'e([+-][0-9]+)$', 1) AS INTEGER) AS VARCHAR)
+  WHEN abs({x}) >= 10000000 THEN
+    (CASE WHEN {x} < 0 THEN '-' ELSE '' END)
+    || substr(regexp_replace(regexp_replace(CAST(abs({x}) AS VARCHAR), '\\.', ''), '0+$', ''), 1, 1) || '.'
+    || coalesce(nullif(substr(regexp_replace(regexp_replace(CAST(abs({x}) AS VARCHAR), '\\.', ''), '0+$', ''), 2), ''), '0')
+    || 'E' || CAST(length(regexp_extract(CAST(abs({x}) AS VARCHAR), '^([0-9]+)', 1)) - 1 AS VARCHAR)
+  ELSE
+    (CASE WHEN {x} < 0 THEN '-' ELSE '' END)
+    || substr(regexp_extract(CAST(abs({x}) AS VARCHAR), '^0\\.0*([0-9]+)$', 1), 1, 1) || '.'
+    || coalesce(nullif(substr(regexp_extract(CAST(abs({x}) AS VARCHAR), '^0\\.0*([0-9]+)$', 1), 2), ''), '0')
+    || 'E-' || CAST(length(regexp_extract(CAST(abs({x}) AS VARCHAR), '^0\\.(0*)', 1)) + 1 AS VARCHAR)
+END)"""

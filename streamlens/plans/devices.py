@@ -47,3 +47,42 @@ def temperature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures table after upserting each sensor's latest reading."""
     current = read_table(spark, data_dir, "sensor_temps").select("sensor", "temp")
     return apply_upsert(current, _devices(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL of the same results, over the tables as views of their names.
+# ---------------------------------------------------------------------------
+
+WINDOW_MIN_SQL = """WITH marked AS (
+  SELECT *, (max(ts_ms) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 1000 AS watermark
+  FROM device_readings),
+kept AS (SELECT * FROM marked
+         WHERE NOT coalesce((ts_ms - (((ts_ms % 15000) + 15000) % 15000) + 15000) <= watermark, false))
+SELECT sensor_id, (ts_ms - (((ts_ms % 15000) + 15000) % 15000)) AS window_start, arg_max(ts_ms, reading_id) AS ts_ms,
+       CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE min(temperature) END AS temperature
+FROM kept GROUP BY sensor_id, window_start"""
+
+JUMP_ALERT_SQL = """WITH pairs AS (
+  SELECT reading_id, sensor_id, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY reading_id) AS prev_temperature,
+         temperature FROM device_readings)
+SELECT * FROM pairs WHERE prev_temperature IS NOT NULL
+  AND NOT isnan(abs(temperature - prev_temperature)) AND abs(temperature - prev_temperature) > 10"""
+
+
+def _rising_sql() -> str:
+    from streamlens.plans.sensor_lines import rising_alert_sql
+
+    base = "WITH readings_for_alert AS (SELECT * FROM device_readings)"
+    sql = rising_alert_sql(base, 10000, key="sensor_id", order="reading_id", clock="ts_ms", out="fired_at_ms")
+    return sql.replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+RISING_ALERT_SQL = _rising_sql()
+
+TEMPERATURE_UPSERT_SQL = """WITH latest AS (
+  SELECT sensor_id, arg_max(temperature, reading_id) AS temp FROM device_readings
+  WHERE temperature IS NOT NULL AND NOT isnan(temperature) GROUP BY sensor_id)
+SELECT t.sensor, CASE WHEN l.sensor_id IS NOT NULL THEN l.temp ELSE t.temp END AS temp
+FROM sensor_temps t LEFT JOIN latest l ON t.sensor = l.sensor_id
+UNION ALL
+SELECT sensor_id AS sensor, temp FROM latest WHERE sensor_id NOT IN (SELECT sensor FROM sensor_temps)"""

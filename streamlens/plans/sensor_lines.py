@@ -234,3 +234,232 @@ def union_file_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         "temperature",
     )
     return routing.union_streams(files, topic)
+
+
+# ---------------------------------------------------------------------------
+# The same results in DuckDB SQL over the tables as views of their names,
+# used to check the Spark plans.  ``READINGS_SQL`` is the parse rule.
+# ---------------------------------------------------------------------------
+
+_STRIP = "regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+def tagged_sql(source: str, columns: str) -> str:
+    """A ``tagged`` CTE: the parse fields and ``good`` for each row of ``source``."""
+    return f"""
+tagged AS (
+  SELECT {columns}, f1, f2, f3,
+         coalesce(n >= 3
+           AND regexp_full_match(f2, '[+-]?[0-9]+') AND TRY_CAST(f2 AS BIGINT) IS NOT NULL
+           AND regexp_full_match(f3, '[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)'),
+           false) AS good
+  FROM (
+    SELECT *, len(p) AS n,
+           {_STRIP.format(f="p[1]")} AS f1,
+           {_STRIP.format(f="coalesce(p[2], '')")} AS f2,
+           {_STRIP.format(f="coalesce(p[3], '')")} AS f3
+    FROM (SELECT *, string_split(value, ',') AS p FROM {source})
+  )
+)"""
+
+
+TAGGED_LINES_SQL = tagged_sql("reading_lines", "line_id, file_name, line_no, value, received_at")
+
+# The typed fields of a good row of ``tagged``.
+TYPED_FIELDS_SQL = """f1 AS id, CAST(f2 AS BIGINT) AS "timestamp",
+         CASE WHEN f3 LIKE '%NaN' THEN 'NaN'::DOUBLE
+              WHEN f3 = '-Infinity' THEN '-Infinity'::DOUBLE
+              WHEN f3 LIKE '%Infinity' THEN 'Infinity'::DOUBLE
+              ELSE CAST(f3 AS DOUBLE) END AS temperature"""
+
+READINGS_SQL = f"""WITH {TAGGED_LINES_SQL},
+readings AS (
+  SELECT line_id AS seq, {TYPED_FIELDS_SQL},
+         file_name, received_at
+  FROM tagged WHERE good
+)"""
+
+_HIGH = "(NOT isnan(temperature) AND temperature > 30)"
+
+
+def _text(x: str) -> str:
+    from streamlens.functions.text import JVM_DOUBLE_TEXT_SQL
+
+    return JVM_DOUBLE_TEXT_SQL.format(x=x)
+
+
+SENSOR_READINGS_SQL = READINGS_SQL + ' SELECT seq, id, "timestamp", temperature FROM readings'
+
+BAD_READING_LINES_SQL = f"WITH {TAGGED_LINES_SQL} SELECT line_id, file_name, line_no, value FROM tagged WHERE NOT good"
+
+BAD_LINE_REPORT_SQL = (
+    f"WITH {TAGGED_LINES_SQL} SELECT file_name, count(*) AS lines, "
+    "sum(CASE WHEN good THEN 0 ELSE 1 END)::BIGINT AS bad FROM tagged GROUP BY file_name"
+)
+
+FILTER_ID_CONTAINS_SQL = READINGS_SQL + " SELECT seq, id, \"timestamp\", temperature FROM readings WHERE contains(id, '7')"
+
+SPLIT_BY_TEMPERATURE_SQL = (
+    READINGS_SQL
+    + f" SELECT seq, id, \"timestamp\", temperature, [CASE WHEN {_HIGH} THEN 'high' ELSE 'low' END] AS tags FROM readings"
+)
+
+SELECT_HIGH_TAGS_SQL = READINGS_SQL + f' SELECT seq, id, "timestamp", temperature FROM readings WHERE {_HIGH}'
+
+HIGH_TEMP_WARNING_SQL = (
+    READINGS_SQL + f" SELECT seq, id, temperature, 'high temperature warning' AS status FROM readings WHERE {_HIGH}"
+)
+
+CONNECT_CO_MAP_SQL = (
+    READINGS_SQL
+    + f" SELECT seq, id, temperature, CASE WHEN {_HIGH} THEN NULL ELSE 'healthy' END AS status FROM readings"
+)
+
+FORMAT_READINGS_SQL = (
+    READINGS_SQL
+    + " SELECT seq, 'SensorReading(' || id || ',' || CAST(\"timestamp\" AS VARCHAR) || ',' || "
+    + _text("temperature")
+    + " || ')' AS value FROM readings"
+)
+
+PREFIX_FORMAT_PUBLISH_SQL = (
+    READINGS_SQL
+    + " SELECT seq, 'SensorReading(' || id || ',' || CAST(\"timestamp\" AS VARCHAR) || ',' || "
+    + _text("temperature")
+    + " || ')' AS value FROM readings WHERE starts_with(id, 'sensor_1')"
+)
+
+LOW_TEMP_SIDE_OUTPUT_SQL = (
+    READINGS_SQL
+    + " SELECT seq, id, \"timestamp\", temperature, "
+    "CASE WHEN NOT isnan(temperature) AND temperature < 30 THEN 'low-temp' ELSE 'main' END AS channel FROM readings"
+)
+
+ROLLING_SUM_SQL = (
+    READINGS_SQL
+    + " SELECT seq, id, first_value(\"timestamp\") OVER w AS \"timestamp\", sum(temperature) OVER w AS temperature "
+    "FROM readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+
+LATEST_PER_KEY_SQL = (
+    READINGS_SQL
+    + " SELECT max(seq) AS seq, id, arg_max(\"timestamp\", seq) AS \"timestamp\", arg_max(temperature, seq) AS temperature "
+    "FROM readings GROUP BY id"
+)
+
+
+def _window_min_sql(source: str, length: int, ts: str = '"timestamp"', key: str = "id", order: str = "seq") -> str:
+    start = f"({ts} - ((({ts} % {length}) + {length}) % {length}))"
+    return (
+        f" SELECT {key}, {start} AS window_start, arg_max({ts}, {order}) AS {ts}, "
+        "CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE min(temperature) END AS temperature "
+        f"FROM {source} GROUP BY {key}, window_start"
+    )
+
+
+TUMBLING_WINDOW_MIN_SQL = READINGS_SQL + _window_min_sql("readings", 15)
+
+_MARKED_SQL = """,
+marked AS (
+  SELECT *, (max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 1 AS watermark
+  FROM readings
+),
+late AS (
+  SELECT *, coalesce(("timestamp" - ((("timestamp" % 15) + 15) % 15) + 15) <= watermark, false) AS is_late FROM marked
+)"""
+
+DROP_LATE_READINGS_SQL = (
+    READINGS_SQL + _MARKED_SQL + ' SELECT seq, id, "timestamp", temperature, watermark FROM late WHERE is_late'
+)
+
+LATE_READING_REPORT_SQL = (
+    READINGS_SQL + _MARKED_SQL
+    + " SELECT file_name, count(*) AS readings, sum(is_late::BIGINT) AS dropped FROM late GROUP BY file_name"
+)
+
+WINDOW_MIN_WITH_WATERMARK_SQL = (
+    READINGS_SQL + _MARKED_SQL + ", kept AS (SELECT * FROM late WHERE NOT is_late)" + _window_min_sql("kept", 15)
+)
+
+WINDOW_MIN_UPSERT_SQL = (
+    READINGS_SQL + _MARKED_SQL + ", kept AS (SELECT * FROM late WHERE NOT is_late), wins AS ("
+    + _window_min_sql("kept", 15)
+    + ") SELECT id, max(window_start) AS window_start, arg_max(\"timestamp\", window_start) AS \"timestamp\", "
+    "arg_max(temperature, window_start) AS temperature FROM wins GROUP BY id"
+)
+
+_JUMPS_SQL = """,
+pairs AS (SELECT seq, id, "timestamp", lag(temperature{default}) OVER (PARTITION BY id ORDER BY seq) AS prev_temperature,
+                 temperature FROM readings),
+jumps AS (SELECT * FROM pairs WHERE prev_temperature IS NOT NULL
+          AND NOT isnan(abs(temperature - prev_temperature)) AND abs(temperature - prev_temperature) > 10)"""
+
+TEMP_JUMP_ALERT_SQL = READINGS_SQL + _JUMPS_SQL.format(default="") + " SELECT seq, id, prev_temperature, temperature FROM jumps"
+
+TEMP_JUMP_ZERO_INIT_SQL = (
+    READINGS_SQL + _JUMPS_SQL.format(default=", 1, 0.0") + " SELECT seq, id, prev_temperature, temperature FROM jumps"
+)
+
+HOURLY_JUMP_ALERT_COUNTS_SQL = (
+    READINGS_SQL + _JUMPS_SQL.format(default="")
+    + " SELECT id, (\"timestamp\" - (((\"timestamp\" % 3600) + 3600) % 3600)) AS hour_start, count(*) AS alerts "
+    "FROM jumps GROUP BY id, hour_start"
+)
+
+ALERT_MESSAGES_SQL = (
+    READINGS_SQL + _JUMPS_SQL.format(default="")
+    + " SELECT seq, '(' || id || ',' || " + _text("prev_temperature") + " || ',' || " + _text("temperature")
+    + " || ')' AS message FROM jumps"
+)
+
+
+def rising_alert_sql(readings_sql: str, horizon: int, key: str = "id", order: str = "seq", clock: str = '"timestamp"',
+                     out: str = "fired_at") -> str:
+    """DuckDB form of the rising-temperature timer by recursion over each run."""
+    return readings_sql + f""",
+a AS (SELECT {key} AS k, {order} AS o, temperature AS t,
+             lag(temperature, 1, 0.0) OVER (PARTITION BY {key} ORDER BY {order}) AS prev,
+             max({clock}) OVER (PARTITION BY {key} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clock
+      FROM readings_for_alert),
+b AS (SELECT *, sum((NOT isnan(t) AND NOT isnan(prev) AND t < prev)::INT)
+                  OVER (PARTITION BY k ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM a),
+ends AS (SELECT k, run, lead(min(clock)) OVER (PARTITION BY k ORDER BY run) AS run_end FROM b GROUP BY k, run),
+up AS (SELECT k, run, clock FROM b WHERE NOT isnan(t) AND NOT isnan(prev) AND t > prev),
+chain AS (
+  SELECT k, run, min(clock) + {horizon} AS due FROM up GROUP BY k, run
+  UNION ALL
+  SELECT c.k, c.run, (SELECT min(u.clock) FROM up u WHERE u.k = c.k AND u.run = c.run AND u.clock >= c.due) + {horizon}
+  FROM chain c
+  WHERE EXISTS (SELECT 1 FROM up u WHERE u.k = c.k AND u.run = c.run AND u.clock >= c.due)
+)
+SELECT chain.k AS {key}, due AS {out} FROM chain JOIN ends USING (k, run) WHERE run_end IS NULL OR due <= run_end"""
+
+
+RISING_TEMP_ALERT_SQL = rising_alert_sql(
+    READINGS_SQL + ", readings_for_alert AS (SELECT * FROM readings)", 10
+).replace("WITH ", "WITH RECURSIVE ", 1)
+
+APPROX_DISTINCT_SENSORS_EXACT_SQL = (
+    READINGS_SQL
+    + " SELECT (\"timestamp\" - (((\"timestamp\" % 3600) + 3600) % 3600)) AS hour_start, count(DISTINCT id) AS sensors "
+    "FROM readings GROUP BY hour_start"
+)
+
+TEMP_HASH_AS_WRITTEN_SQL = (
+    READINGS_SQL + ", f AS (SELECT seq, " + _text("temperature") + " AS field, id FROM readings)"
+    " SELECT field, arg_max(id, seq) AS value FROM f GROUP BY field"
+)
+
+TEMP_HASH_BY_ID_SQL = (
+    READINGS_SQL + ", f AS (SELECT seq, id, " + _text("temperature") + " AS v FROM readings)"
+    " SELECT id AS field, arg_max(v, seq) AS value FROM f GROUP BY id"
+)
+
+SEARCH_DOCUMENTS_SQL = (
+    READINGS_SQL + " SELECT seq, id AS sensor_id, " + _text("temperature")
+    + " AS temperature, CAST(\"timestamp\" AS VARCHAR) AS ts FROM readings"
+)
+
+SEARCH_DOCUMENTS_WITH_IDS_SQL = (
+    READINGS_SQL + " SELECT CAST(seq AS VARCHAR) AS doc_id, id AS sensor_id, " + _text("temperature")
+    + " AS temperature, CAST(\"timestamp\" AS VARCHAR) AS ts FROM readings"
+)

@@ -29,3 +29,31 @@ def kafka_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.latest_per_key(
         readings, order=MESSAGE_ORDER, values=("kafka_partition", "kafka_offset", "timestamp", "temperature")
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL of the same results, over the tables as views of their names.
+# ---------------------------------------------------------------------------
+
+
+def _topic_sql() -> str:
+    from streamlens.plans.sensor_lines import TYPED_FIELDS_SQL, tagged_sql
+
+    source = "(SELECT *, try(decode(msg_value)) AS value FROM sensor_messages)"
+    tagged = tagged_sql(source, "kafka_partition, kafka_offset, msg_time, value, msg_value")
+    return f"""WITH {tagged},
+readings AS (SELECT kafka_partition, kafka_offset, msg_time, {TYPED_FIELDS_SQL} FROM tagged WHERE good)"""
+
+
+TOPIC_READINGS_SQL = _topic_sql()
+
+PARSE_KAFKA_MESSAGES_SQL = (
+    TOPIC_READINGS_SQL + ' SELECT kafka_partition, kafka_offset, msg_time, id, "timestamp", temperature FROM readings'
+)
+
+KAFKA_LATEST_PER_KEY_SQL = (
+    TOPIC_READINGS_SQL
+    + """, ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_time DESC, kafka_partition DESC,
+                                                     kafka_offset DESC) AS r FROM readings)
+SELECT id, kafka_partition, kafka_offset, "timestamp", temperature FROM ranked WHERE r = 1"""
+)

@@ -78,3 +78,60 @@ def documents_running_word_count(spark: SparkSession, data_dir: str) -> DataFram
     blocks = plan_blocks(docs, "doc_id", DOCS_PER_BLOCK)
     out = words.running_word_count(document_tokens(spark, data_dir), ("doc_id", "line_no", "pos"), blocks.width)
     return out.select("doc_id", F.col("line_no").cast("int").alias("line_no"), F.col("pos").cast("int").alias("pos"), "word", "n")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL of the same results, over the tables as views of their names.
+# ---------------------------------------------------------------------------
+
+TOKENS_SQL = """WITH toks AS (
+  SELECT line_id, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(value, ' '), ' ') END AS parts
+  FROM word_lines
+),
+tokens AS (
+  SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS word
+  FROM (SELECT line_id, parts, generate_subscripts(parts, 1) AS i FROM toks)
+)"""
+
+TOKENIZE_WORDS_SQL = TOKENS_SQL + " SELECT line_id, pos, word FROM tokens"
+
+WORD_COUNT_SQL = TOKENS_SQL + " SELECT word, count(*) AS n FROM tokens GROUP BY word"
+
+RUNNING_WORD_COUNT_SQL = (
+    TOKENS_SQL + " SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS n FROM tokens"
+)
+
+WORD_COUNT_TOP_K_SQL = (
+    TOKENS_SQL
+    + ", counts AS (SELECT word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY word)"
+    " SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM counts"
+    " ORDER BY n DESC, word LIMIT 20"
+)
+
+DOCUMENT_TOKENS_SQL = """WITH parts AS (
+  SELECT doc_id, string_split(text, chr(10)) AS p, ends_with(text, chr(10)) AS lf FROM documents WHERE text IS NOT NULL
+),
+doc_lines AS (
+  SELECT doc_id, CAST(i - 1 AS INTEGER) AS line_no,
+         CASE WHEN lf OR i < len(p) THEN regexp_replace(p[i], '\\r$', '') ELSE p[i] END AS value
+  FROM (SELECT doc_id, p, lf, generate_subscripts(p, 1) AS i FROM parts)
+  WHERE NOT (lf AND i = len(p))
+),
+toks AS (
+  SELECT doc_id, line_no, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                               ELSE string_split(rtrim(value, ' '), ' ') END AS parts
+  FROM doc_lines
+),
+tokens AS (
+  SELECT doc_id, line_no, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS word
+  FROM (SELECT doc_id, line_no, parts, generate_subscripts(parts, 1) AS i FROM toks)
+)"""
+
+DOCUMENTS_WORD_COUNT_SQL = DOCUMENT_TOKENS_SQL + " SELECT word, count(*) AS n FROM tokens GROUP BY word"
+
+DOCUMENTS_RUNNING_WORD_COUNT_SQL = (
+    DOCUMENT_TOKENS_SQL
+    + " SELECT doc_id, line_no, pos, word,"
+    " row_number() OVER (PARTITION BY word ORDER BY doc_id, line_no, pos) AS n FROM tokens"
+)
