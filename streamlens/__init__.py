@@ -11,3 +11,15 @@ and runs the same plan on a laptop and on a cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Python functions handed to Spark (state handlers, summaries) are
+    # pickled with their code, so executors need not have the package
+    # installed to run them.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass

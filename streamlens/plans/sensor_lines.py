@@ -243,10 +243,10 @@ def union_file_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _STRIP = "regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
-def tagged_sql(source: str, columns: str) -> str:
-    """A ``tagged`` CTE: the parse fields and ``good`` for each row of ``source``."""
+def tagged_sql(source: str, columns: str, name: str = "tagged") -> str:
+    """A CTE ``name``: the parse fields and ``good`` for each row of ``source``."""
     return f"""
-tagged AS (
+{name} AS (
   SELECT {columns}, f1, f2, f3,
          coalesce(n >= 3
            AND regexp_full_match(f2, '[+-]?[0-9]+') AND TRY_CAST(f2 AS BIGINT) IS NOT NULL
@@ -463,3 +463,36 @@ SEARCH_DOCUMENTS_WITH_IDS_SQL = (
     READINGS_SQL + " SELECT CAST(seq AS VARCHAR) AS doc_id, id AS sensor_id, " + _text("temperature")
     + " AS temperature, CAST(\"timestamp\" AS VARCHAR) AS ts FROM readings"
 )
+
+
+def _union_sql() -> str:
+    topic = tagged_sql(
+        "(SELECT *, try(decode(msg_value)) AS value FROM sensor_messages)",
+        "kafka_partition, kafka_offset, msg_time, value, msg_value",
+        "topic_tagged",
+    )
+    return (
+        READINGS_SQL + ", " + topic
+        + f""", topic_readings AS (SELECT kafka_partition, kafka_offset, {TYPED_FIELDS_SQL} FROM topic_tagged WHERE good)
+        SELECT 'file' AS source, seq AS file_seq, NULL::INTEGER AS kafka_partition, NULL::BIGINT AS kafka_offset,
+               id, "timestamp", temperature FROM readings
+        UNION ALL
+        SELECT 'topic', NULL, kafka_partition, kafka_offset, id, "timestamp", temperature FROM topic_readings"""
+    )
+
+
+UNION_STREAMS_SQL = _union_sql()
+
+RISING_STREAM_SQL = (
+    rising_alert_sql(
+        READINGS_SQL + ", readings_for_alert AS (SELECT *, epoch_us(received_at) AS clock_us FROM readings)",
+        10_000_000,
+        clock="clock_us",
+        out="fired_us",
+    ).replace("WITH ", "WITH RECURSIVE ", 1)
+)
+RISING_STREAM_SQL = (
+    "SELECT id, make_timestamp(fired_us) AS fired_at, 'sensor' || id || '温度在10秒内连续上升' AS message FROM ("
+    + RISING_STREAM_SQL
+    + ")"
+)

@@ -57,3 +57,26 @@ KAFKA_LATEST_PER_KEY_SQL = (
                                                      kafka_offset DESC) AS r FROM readings)
 SELECT id, kafka_partition, kafka_offset, "timestamp", temperature FROM ranked WHERE r = 1"""
 )
+
+_TOPIC_ORDER = "msg_time, kafka_partition, kafka_offset"
+
+KAFKA_JUMP_ALERT_SQL = (
+    TOPIC_READINGS_SQL
+    + f""", pairs AS (SELECT kafka_partition, kafka_offset, id,
+                  lag(temperature) OVER (PARTITION BY id ORDER BY {_TOPIC_ORDER}) AS prev_temperature, temperature
+           FROM readings)
+SELECT * FROM pairs WHERE prev_temperature IS NOT NULL
+  AND NOT isnan(abs(temperature - prev_temperature)) AND abs(temperature - prev_temperature) > 10"""
+)
+
+KAFKA_WINDOW_MIN_SQL = (
+    TOPIC_READINGS_SQL
+    + f""", marked AS (
+  SELECT *, (max("timestamp") OVER (ORDER BY {_TOPIC_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 1
+            AS watermark FROM readings),
+kept AS (SELECT * FROM marked WHERE NOT coalesce(("timestamp" - ((("timestamp" % 15) + 15) % 15) + 15) <= watermark, false))
+SELECT id, ("timestamp" - ((("timestamp" % 15) + 15) % 15)) AS window_start,
+       arg_max("timestamp", ({_TOPIC_ORDER})) AS "timestamp",
+       CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE min(temperature) END AS temperature
+FROM kept GROUP BY id, window_start"""
+)

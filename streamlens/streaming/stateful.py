@@ -1,0 +1,212 @@
+"""Keyed stateful stream operators built on ``applyInPandasWithState``.
+
+Every operator groups a streaming DataFrame by its key columns; each call of
+the handler gets one key's rows of the micro-batch, sorts them into arrival
+order and continues from the key's checkpointed state.  A key's rows of one
+micro-batch meet in one task, so the source should bound the batch size
+(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from streamlens.streaming import handlers
+
+Handler = Callable[[pd.DataFrame, GroupState], pd.DataFrame]
+
+
+def _keyed(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out_schema: str, state_schema: str, step: Handler
+) -> DataFrame:
+    order = list(order)
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+        out = step(rows, state)
+        if out is not None and len(out):
+            yield out
+
+    return df.groupBy(*keys).applyInPandasWithState(run, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_stream(
+    tokens: DataFrame, key: str = "word", order: Sequence[str] = ("line_id", "pos"),
+    out_schema: str = "line_id long, pos int, word string, n long",
+) -> DataFrame:
+    """Every occurrence with ``n``, its key's count so far (state: the count)."""
+    columns = [f.split()[0] for f in out_schema.split(",")]
+
+    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
+        count = int(state.get[0]) if state.exists else 0
+        n, count = handlers.running_counts(count, len(rows))
+        state.update((count,))
+        return rows.assign(n=n)[columns]
+
+    return _keyed(tokens, [key], order, out_schema, "n long", step)
+
+
+def _nan_flag(values) -> np.ndarray:
+    return np.isnan(np.asarray(values, dtype="float64"))
+
+
+def rolling_sum_stream(
+    readings: DataFrame, key: str = "id", order: Sequence[str] = ("seq",), value: str = "temperature", first_of: str = "timestamp"
+) -> DataFrame:
+    """Running sum per key, the key's first ``first_of`` on every row
+    (state: the sum and the first value).
+
+    Arrow turns NaN from pandas into null, so NaN travels as a flag beside
+    the value, both in the output and in the state.
+    """
+
+    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
+        if state.exists:
+            total, total_nan, first = state.get
+            total = float("nan") if total_nan else float(total)
+        else:
+            total, first = None, None
+        sums, total, first = handlers.running_sums(total, first, rows[value], rows[first_of])
+        state.update((None if np.isnan(total) else total, bool(np.isnan(total)), first))
+        return pd.DataFrame(
+            {
+                "seq": rows["seq"],
+                key: rows[key],
+                first_of: np.full(len(rows), first, dtype="int64"),
+                value: sums,
+                "_nan": _nan_flag(sums),
+            }
+        )
+
+    schema = f"seq long, {key} string, {first_of} long, {value} double, _nan boolean"
+    out = _keyed(readings, [key], order, schema, "total double, total_nan boolean, first long", step)
+    fixed = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col(value))
+    return out.withColumn(value, fixed).drop("_nan")
+
+
+def jump_alert_stream(
+    readings: DataFrame,
+    threshold: float = 10.0,
+    initial: float | None = None,
+    key: str = "id",
+    order: Sequence[str] = ("seq",),
+    carry: Sequence[str] = ("seq",),
+    carry_schema: str = "seq long",
+    value: str = "temperature",
+) -> DataFrame:
+    """Alerts when a key's reading differs from its previous one by more
+    than ``threshold`` (state: the last value)."""
+    carry = list(carry)
+
+    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
+        last = None
+        if state.exists:
+            stored, is_nan = state.get
+            last = float("nan") if is_nan else float(stored)
+        temps = rows[value].to_numpy(dtype="float64")
+        idx, prevs, last = handlers.jump_alerts(last, temps, threshold, initial)
+        state.update((None if np.isnan(last) else last, bool(np.isnan(last))))
+        hit = rows.iloc[idx]
+        out = hit[carry].copy()
+        out[key] = hit[key].to_numpy()
+        out["prev_temperature"] = np.asarray(prevs, dtype="float64")
+        out[value] = hit[value].to_numpy(dtype="float64")
+        return out
+
+    schema = f"{carry_schema}, {key} string, prev_temperature double, {value} double"
+    return _keyed(readings, [key], order, schema, "last double, last_nan boolean", step)
+
+
+def rising_alert_stream(
+    readings: DataFrame,
+    horizon: int,
+    key: str = "id",
+    order: Sequence[str] = ("seq",),
+    clock: str = "timestamp",
+    value: str = "temperature",
+) -> DataFrame:
+    """Rising-temperature timer on a stream; deadlines are checked against
+    each key's own clock (state: last value, pending deadline, clock).
+    Deadlines still pending when the input ends are read back from the
+    checkpointed state (see :func:`pending_deadlines`)."""
+
+    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
+        last, last_nan, due, now = (state.get if state.exists else (0.0, False, None, None))
+        last = float("nan") if last_nan else float(last)
+        due = None if due is None or pd.isna(due) else int(due)
+        now = None if now is None or pd.isna(now) else int(now)
+        fired, last, due, now = handlers.rising_timer(
+            float(last), due, now, rows[clock].to_numpy(dtype="int64"), rows[value].to_numpy(dtype="float64"), horizon
+        )
+        state.update((None if np.isnan(last) else last, bool(np.isnan(last)), due, now))
+        return pd.DataFrame({key: [rows[key].iloc[0]] * len(fired), "fired_at": np.asarray(fired, dtype="int64")})
+
+    return _keyed(readings, [key], order, f"{key} string, fired_at long", "last double, last_nan boolean, due long, clock long", step)
+
+
+def wall_clock_rising_processor(horizon_ms: int = 10_000, value: str = "temperature", order: str = "seq"):
+    """A ``StatefulProcessor`` for the rising-temperature alert on the wall
+    clock of the running job.
+
+    State per sensor: the last temperature and the pending timer.  A rise
+    with no timer registers one ``horizon_ms`` after the current processing
+    time; a drop deletes it; an expired timer emits ``(id, fired_at_ms)``.
+    Timers are checked after each micro-batch, so a reading that arrives
+    after its key's timer came due fires that timer first.
+    """
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    class RisingTemperature(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.last = handle.getValueState("last", "t double")
+            self.due = handle.getValueState("due", "t long")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            frames = [r for r in rows if len(r)]
+            if not frames:
+                return
+            data = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+            now = int(timerValues.getCurrentProcessingTimeInMs())
+            last = float(self.last.get()[0]) if self.last.exists() else 0.0
+            due = int(self.due.get()[0]) if self.due.exists() else None
+            fired = []
+            for t in data[value].to_numpy(dtype="float64"):
+                if due is not None and due <= now:
+                    fired.append(due)
+                    self.handle.deleteTimer(due)
+                    due = None
+                if not (np.isnan(t) or np.isnan(last)):
+                    if t > last and due is None:
+                        due = now + horizon_ms
+                        self.handle.registerTimer(due)
+                    elif t < last and due is not None:
+                        self.handle.deleteTimer(due)
+                        due = None
+                last = float(t)
+            self.last.update((last,))
+            if due is None:
+                self.due.clear()
+            else:
+                self.due.update((due,))
+            if fired:
+                yield pd.DataFrame({"id": [key[0]] * len(fired), "fired_at_ms": fired})
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            due = int(expiredTimerInfo.getExpiryTimeInMs())
+            self.due.clear()
+            yield pd.DataFrame({"id": [key[0]], "fired_at_ms": [due]})
+
+        def close(self) -> None:
+            pass
+
+    return RisingTemperature()
