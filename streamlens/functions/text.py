@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a field; the JVM's String.trim
-# removes exactly these, while Spark's trim removes only the space.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020, which the JVM's String.trim removes from both
+# ends of a field (Spark's one-argument trim removes only the space).
+_CONTROLS_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # A base-10 64-bit integer: optional sign and ASCII digits only.
 LONG_PATTERN = r"^[+-]?[0-9]+$"
@@ -19,7 +19,7 @@ DECIMAL_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|In
 
 def strip_controls(col: Column) -> Column:
     """Remove U+0000..U+0020 from both ends of a string."""
-    return F.regexp_replace(col, _EDGE_CONTROLS, "")
+    return F.trim(col, F.lit(_CONTROLS_AND_SPACE))
 
 
 def is_long_text(col: Column) -> Column:

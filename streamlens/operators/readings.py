@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from streamlens.functions.text import is_decimal_text, is_long_text, strip_controls
 
@@ -62,18 +63,38 @@ def parse_readings(
     ``on_error="fail"`` the job stops at the first bad line; with ``"drop"``
     bad lines are skipped (see :func:`bad_lines` for the quarantine).
     ``keep`` carries further input columns along.
+
+    Each line is parsed once: the reading is built as a zero- or one-element
+    array and exploded, so no separate filter re-evaluates the field rules.
     """
-    tagged = tag_lines(lines, value)
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    good, identity, timestamp, temperature = reading_fields(F.col(value))
+    reading = F.struct(
+        F.col(seq).cast("bigint").alias("seq"),
+        identity.alias("id"),
+        timestamp.alias("timestamp"),
+        temperature.alias("temperature"),
+        *[F.col(c).alias(c) for c in keep],
+    )
     if on_error == "fail":
-        check = F.when(F.col(GOOD), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("unparsable sensor line: "), F.coalesce(F.col(value), F.lit("<null>"))))
-        )
-        tagged = tagged.filter(check)
-    elif on_error == "drop":
-        tagged = tagged.filter(F.col(GOOD))
+        missing = F.raise_error(F.concat(F.lit("unparsable sensor line: "), F.coalesce(F.col(value), F.lit("<null>"))))
+        kept = F.when(good, F.array(reading)).otherwise(F.array(F.when(missing.isNull(), reading)))
     else:
-        raise ValueError("on_error must be 'drop' or 'fail'")
-    return tagged.select(F.col(seq).cast("bigint").alias("seq"), "id", "timestamp", "temperature", *keep)
+        kept = F.when(good, F.array(reading)).otherwise(F.array().cast(ArrayType(reading_type(lines, keep))))
+    return lines.select(F.inline(kept))
+
+
+def reading_type(lines: DataFrame, keep: Sequence[str] = ()):
+    """The struct type of one parsed reading with the ``keep`` columns."""
+    fields = [
+        StructField("seq", LongType()),
+        StructField("id", StringType()),
+        StructField("timestamp", LongType()),
+        StructField("temperature", DoubleType()),
+    ]
+    fields += [lines.schema[c] for c in keep]
+    return StructType(fields)
 
 
 def bad_lines(lines: DataFrame, value: str = "value", columns: Sequence[str] = ("line_id", "file_name", "line_no", "value")) -> DataFrame:

@@ -133,12 +133,18 @@ def keyed_scan(
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    order_key = F.struct(*order_cols)
+    order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     part = keys + [BLOCK]
     data = df.withColumn(BLOCK, block)
     inner_w = Window.partitionBy(*part).orderBy(*order_cols)
     blocks_w = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
-    unb_pre, unb_fol = Window.unboundedPreceding, Window.unboundedFollowing
+    # Scans over later rows run backwards: a frame from the current row to
+    # the end would be recomputed for every row.
+    inner_back = Window.partitionBy(*part).orderBy(*[c.desc() for c in order_cols])
+    blocks_back = (
+        Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()) if keys else Window.orderBy(F.col(BLOCK).desc())
+    )
+    unb_pre = Window.unboundedPreceding
 
     inner_exprs: list[Column] = []
     block_aggs: list[Column] = []
@@ -148,15 +154,11 @@ def keyed_scan(
         inner, blk, carry = f"_scan_in{i}", f"_scan_blk{i}", f"_scan_carry{i}"
         if isinstance(step, Running):
             fn = _AGGS[step.agg]
-            if step.reverse:
-                frame = (0 if step.inclusive else 1, unb_fol)
-                carry_frame = (1, unb_fol)
-            else:
-                frame = (unb_pre, 0 if step.inclusive else -1)
-                carry_frame = (unb_pre, -1)
-            inner_exprs.append(fn(step.col).over(inner_w.rowsBetween(*frame)).alias(inner))
+            within, across = (inner_back, blocks_back) if step.reverse else (inner_w, blocks_w)
+            frame = (unb_pre, 0 if step.inclusive else -1)
+            inner_exprs.append(fn(step.col).over(within.rowsBetween(*frame)).alias(inner))
             block_aggs.append(fn(step.col).alias(blk))
-            carry_exprs.append(fn(blk).over(blocks_w.rowsBetween(*carry_frame)).alias(carry))
+            carry_exprs.append(fn(blk).over(across.rowsBetween(unb_pre, -1)).alias(carry))
         elif isinstance(step, Previous):
             need_row = True
             inner_exprs.append(F.lag(step.col).over(inner_w).alias(inner))
