@@ -90,17 +90,24 @@ class Blocks:
         return seq_block(seq, self.width)
 
 
-def plan_blocks(df: DataFrame, seq_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocks:
+def plan_blocks(
+    df: DataFrame, seq_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, min_blocks: int | None = None
+) -> Blocks:
     """Blocks of ``seq_col`` that hold about ``rows_per_block`` rows each.
 
     Runs one small aggregate over a single column; the result is one row.
-    ``count`` bounds the number of rows of any per-block table.
+    ``count`` bounds the number of rows of any per-block table.  At least
+    ``min_blocks`` blocks are made (default: four per core), so that a scan
+    without keys still spreads over the cluster.
     """
     row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(seq_col).alias("n")).first()
     if row is None or not row["n"]:
         return Blocks(1, 1)
-    lo, hi = int(row["lo"]), int(row["hi"])
-    width = max(1, math.ceil((hi - lo + 1) * rows_per_block / int(row["n"])))
+    if min_blocks is None:
+        min_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    per_block = max(1, min(rows_per_block, math.ceil(n / max(1, min_blocks))))
+    width = max(1, math.ceil((hi - lo + 1) * per_block / n))
     return Blocks(width, hi // width - lo // width + 1)
 
 
@@ -173,7 +180,9 @@ def keyed_scan(
         inner_exprs.append(F.row_number().over(inner_w).alias(_ROW))
 
     scanned = data.select("*", *inner_exprs)
-    carries = data.groupBy(*part).agg(*block_aggs).select(*part, *carry_exprs)
+    # Block totals come from the scanned rows, which are already partitioned
+    # by (key, block): the input is shuffled once and computed once.
+    carries = scanned.groupBy(*part).agg(*block_aggs).select(*part, *carry_exprs)
     if broadcast_blocks:
         carries = F.broadcast(carries)
     joined = scanned.join(carries, on=part, how="left")
