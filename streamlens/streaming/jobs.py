@@ -220,7 +220,7 @@ def window_min_stream_job(
         marked.filter(~F.col("late")).drop("late", "watermark").write.mode("overwrite").parquet(
             f"{work}/kept/batch_id={batch_id}"
         )
-        marked.filter("late").drop("late").write.mode("overwrite").parquet(f"{work}/late/batch_id={batch_id}")
+        marked.filter("late").drop("late").write.mode("overwrite").parquet(f"{work}/late/rows/batch_id={batch_id}")
         top = rows.agg(F.max(ts)).first()[0]
         newest = top if carry is None else (carry if top is None else max(carry, top))
         spark.createDataFrame([(newest,)], "value bigint").write.mode("overwrite").json(f"{work}/carry/batch_id={batch_id}")
