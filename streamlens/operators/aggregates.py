@@ -41,9 +41,16 @@ def latest_per_key(
 ) -> DataFrame:
     """The last-arrived row of every key: what overwriting sinks converge to.
 
+    With one order column its values must be unique within a key; with
+    several, rows tied on all of them must agree on ``values``.
+
     ``max_by`` aggregates partially before the shuffle, so a hot key costs
     one small partial row per task.
     """
+    if not isinstance(order, Column) and len(order) == 1:
+        # One unique order column: each value is taken at the largest order
+        # value, with fixed-width buffers that allow hash aggregation.
+        return readings.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col(order[0])).alias(v) for v in values])
     order_key = order if isinstance(order, Column) else F.struct(*[F.col(c) for c in order])
     last = F.max_by(F.struct(*[F.col(v) for v in values]), order_key).alias("_last")
     return readings.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])

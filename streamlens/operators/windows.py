@@ -18,6 +18,10 @@ from streamlens.operators.scan import BROADCAST_BLOCKS_LIMIT, Blocks, Running, k
 
 
 def _order_key(order: Sequence[str]) -> Column:
+    # A single order column keeps the aggregation buffer fixed-width, which
+    # lets Spark use hash aggregation instead of sorting.
+    if len(order) == 1:
+        return F.col(order[0])
     return F.struct(*[F.col(c) for c in order])
 
 
