@@ -113,3 +113,9 @@ def rising_temp_alert(
         lambda d, i: (i < n - 1) | F.col("_run_end").isNull() | (d <= F.col("_run_end")),
     )
     return deadlines.select(*keys, F.explode(fired).alias("fired_at"))
+
+
+def temp_jump_alert_zero_init(readings: DataFrame, block: Column, threshold: float = 10.0, **options) -> DataFrame:
+    """Jump alerts where each key's first reading is compared with 0.0, so a
+    first reading beyond plus or minus ``threshold`` alerts."""
+    return temp_jump_alert(readings, block, threshold, initial=0.0, **options)

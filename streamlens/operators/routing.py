@@ -70,7 +70,7 @@ def side_output_channel(temp: Column, threshold: float = 30.0) -> Column:
     return F.when(_below(temp, threshold), F.lit(LOW_TEMP_CHANNEL)).otherwise(F.lit(MAIN_CHANNEL))
 
 
-def route_low_temp(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
+def side_output_low_temp(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Adds ``channel``; every reading lands in exactly one of the two outputs."""
     return readings.withColumn("channel", side_output_channel(F.col("temperature"), threshold))
 

@@ -25,12 +25,12 @@ def _stored(df: DataFrame) -> DataFrame:
 def word_count_file_job(spark: SparkSession, data_dir: str, output: str | None = None, label: str | None = None) -> DataFrame:
     """Running word count over text lines, written as ``label> (word,n)`` lines.
 
-    Returns ``line_id, pos, word, n``; the text output is ordered by the
-    occurrence order within each file part.
+    Returns ``line_id, pos, word, n``.  Each output file lists its rows in
+    occurrence order; no global sort is paid for.
     """
     rows = _stored(words.running_word_count(spark, data_dir))
     output = output or fresh_dir(spark, "word-count") + "/lines"
-    ordered = rows.orderBy("line_id", "pos")
+    ordered = rows.sortWithinPartitions("line_id", "pos")
     ordered.select(labelled(pair_text(F.col("word"), F.col("n")), label).alias("value")).write.mode("overwrite").text(output)
     return rows
 

@@ -89,7 +89,7 @@ def prefix_format_publish(spark: SparkSession, data_dir: str, keyword: str = "se
 
 def low_temp_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with their channel: ``low-temp`` below 30 degrees, else ``main``."""
-    return routing.route_low_temp(readings_of(spark, data_dir))
+    return routing.side_output_low_temp(readings_of(spark, data_dir))
 
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:

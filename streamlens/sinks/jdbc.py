@@ -81,7 +81,7 @@ def write_upsert(
         conn.close()
 
 
-def upsert_each_batch(url: str, table: str, connect: Callable[[], Any], **kwargs: Any) -> Callable[[DataFrame, int], None]:
+def jdbc_upsert_sink(url: str, table: str, connect: Callable[[], Any], **kwargs: Any) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: reduce the batch to the latest row per
     sensor, then :func:`write_upsert` it.  Replaying a batch is harmless."""
 

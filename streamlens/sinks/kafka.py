@@ -14,8 +14,8 @@ def topic_records(df: DataFrame, value: str | Column = "value", key: str | Colum
     return df.select(key_col.cast("string").alias("key"), value_col.cast("string").alias("value"))
 
 
-def publish(df: DataFrame, bootstrap_servers: str, topic: str, value: str | Column = "value", key: str | Column | None = None) -> None:
-    """Write a batch DataFrame to ``topic``."""
+def kafka_sink(df: DataFrame, bootstrap_servers: str, topic: str, value: str | Column = "value", key: str | Column | None = None) -> None:
+    """Publish a batch DataFrame to ``topic``."""
     (
         topic_records(df, value, key)
         .write.format("kafka")
@@ -25,7 +25,7 @@ def publish(df: DataFrame, bootstrap_servers: str, topic: str, value: str | Colu
     )
 
 
-def publish_stream(
+def kafka_stream_sink(
     df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, value: str | Column = "value"
 ) -> DataStreamWriter:
     """A stream writer publishing ``value`` to ``topic`` (call ``start()``)."""

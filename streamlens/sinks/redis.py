@@ -24,7 +24,7 @@ def hash_entries(df: DataFrame, field: Column, value: Column, order: str = "seq"
     return latest_per_key(rows, keys=("field",), order=("_order",), values=("value",))
 
 
-def write_hash(entries: DataFrame, client_factory: Callable[[], Any], hash_name: str = HASH_NAME, chunk: int = 1000) -> None:
+def redis_hash_sink(entries: DataFrame, client_factory: Callable[[], Any], hash_name: str = HASH_NAME, chunk: int = 1000) -> None:
     """HSET every entry from the executors, pipelined in chunks.
 
     ``client_factory`` builds a client with ``pipeline()`` (as redis-py's

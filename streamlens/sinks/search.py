@@ -32,7 +32,7 @@ def write_bulk_files(docs: DataFrame, path: str, **kwargs: Any) -> None:
     bulk_lines(docs, **kwargs).write.mode("overwrite").text(path)
 
 
-def post_bulk(docs: DataFrame, client_factory: Callable[[], Any], chunk: int = 500, **kwargs: Any) -> None:
+def search_index_sink(docs: DataFrame, client_factory: Callable[[], Any], chunk: int = 500, **kwargs: Any) -> None:
     """Send bulk bodies from the executors; ``client_factory`` returns an
     object with ``bulk(body: str)``."""
 

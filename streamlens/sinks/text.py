@@ -18,6 +18,6 @@ def pair_text(first: Column, second: Column) -> Column:
     return F.concat(F.lit("("), first.cast("string"), F.lit(","), second.cast("string"), F.lit(")"))
 
 
-def write_lines(df: DataFrame, text: Column, path: str, label: str | None = None, mode: str = "overwrite") -> None:
+def tagged_text_sink(df: DataFrame, text: Column, path: str, label: str | None = None, mode: str = "overwrite") -> None:
     """Write one line per row to text files under ``path``."""
     df.select(labelled(text, label).alias("value")).write.mode(mode).text(path)

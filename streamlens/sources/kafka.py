@@ -19,7 +19,7 @@ MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "msg_time", "msg_key", "ms
 MESSAGE_ORDER = ("msg_time", "kafka_partition", "kafka_offset")
 
 
-def kafka_stream(
+def kafka_source(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str = "sensor",

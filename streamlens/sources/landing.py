@@ -1,7 +1,7 @@
 """Landing folders read as streams: files arrive, each is read once.
 
 A landing folder holds files of one schema.  ``landing_stream`` reads
-columnar files (the collectors' parquet drops); ``text_landing_lines`` reads
+columnar files (the collectors' parquet drops); ``line_stream_source`` reads
 plain text files and numbers their lines.  Both keep the order files
 arrive in and bound each micro-batch with ``max_files_per_trigger``.
 """
@@ -49,21 +49,21 @@ def split_file_lines(files: DataFrame, text: str = "value", path: str = "file_na
     return exploded.select(path, (F.col("_i") + 1).cast("int").alias("line_no"), "value")
 
 
-def text_landing_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of ``file_name, line_no, value`` from text files in ``path``.
 
     Each file is read whole (so it must fit in one task) to number its lines.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
     return split_file_lines(files)
 
 
-def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
+def text_file_source(spark: SparkSession, path: str) -> DataFrame:
     """Batch form: ``file_name, line_no, value`` of the text files at ``path``."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), "value"
     )
     return split_file_lines(files)

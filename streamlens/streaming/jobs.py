@@ -55,7 +55,7 @@ def batch_writer(out: str, text: Column | None = None, order: Sequence[str] = ()
             # Lines are rendered from the rows just written, so the
             # micro-batch (and its keyed state) is computed only once.
             written = batch.sparkSession.read.parquet(rows)
-            lines = written.orderBy(*order) if order else written
+            lines = written.sortWithinPartitions(*order) if order else written
             lines.select(text.alias("value")).write.mode("overwrite").text(f"{out}/lines/batch_id={batch_id}")
 
     return write
@@ -112,7 +112,13 @@ def parsed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def jump_alert_stream_job(
     readings: DataFrame, work: str, threshold: float = 10.0, trigger: dict | None = None, **options
 ) -> StreamingQuery:
-    """Jump alerts with per-sensor state kept in the checkpoint."""
+    """Jump alerts with per-sensor state kept in the checkpoint.
+
+    Starting the job again with the same ``work`` folder resumes it: Spark
+    restores the source offsets and every sensor's last temperature, so the
+    resumed run emits only the alerts of new readings, compared with the
+    readings seen before the stop.
+    """
     alerts = stateful.jump_alert_stream(readings, threshold, **options)
     return _start(alerts.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
 
@@ -232,6 +238,16 @@ def _event_time(ts: Column, units_per_second: int) -> Column:
     return F.timestamp_seconds(ts) if units_per_second == 1 else F.timestamp_millis(ts)
 
 
+def event_time_watermark(
+    readings: DataFrame, ts: str = "timestamp", delay: int = 1, units_per_second: int = 1, out: str = "event_time"
+) -> DataFrame:
+    """Event time from an epoch column (seconds, or milliseconds with
+    ``units_per_second=1000``) and a watermark tolerating ``delay`` units of
+    disorder."""
+    stamped = readings.withColumn(out, _event_time(F.col(ts), units_per_second))
+    return stamped.withWatermark(out, f"{delay * 1000 // units_per_second} milliseconds")
+
+
 def closed_windows_job(
     spark: SparkSession,
     work: str,
@@ -254,9 +270,7 @@ def closed_windows_job(
     """
     kept = spark.readStream.schema(f"{schema}, batch_id bigint").parquet(f"{work}/kept")
     per_second = f"{length * 1000 // units_per_second} milliseconds"
-    events = kept.withColumn("_event_time", _event_time(F.col(ts), units_per_second)).withWatermark(
-        "_event_time", f"{delay * 1000 // units_per_second} milliseconds"
-    )
+    events = event_time_watermark(kept, ts, delay, units_per_second, "_event_time")
     agg = events.groupBy(*keys, F.window("_event_time", per_second).alias("_w")).agg(
         F.max_by(F.col(ts), F.struct(*[F.col(c) for c in order])).alias(ts),
         F.min(value).alias("_min"),
@@ -313,7 +327,7 @@ def native_window_min_job(
     in, through which an end marker closes the remaining windows.
     """
     both = readings.unionByName(control)
-    events = both.withColumn("_event_time", F.timestamp_seconds("timestamp")).withWatermark("_event_time", f"{delay} seconds")
+    events = event_time_watermark(both, "timestamp", delay, 1, "_event_time")
     agg = events.groupBy("id", F.window("_event_time", f"{length} seconds").alias("_w")).agg(
         F.max_by("timestamp", "seq").alias("timestamp"), F.min("temperature").alias("_min"), F.max("temperature").alias("_max")
     )

@@ -31,7 +31,7 @@ def test_split_and_side_output_boundaries(spark):
     rows = readings_frame(spark, [(1, "a", 0, 30.0), (2, "a", 0, float("nan")), (3, "a", 0, 30.5), (4, "a", 0, -math.inf)])
     tags = {r.seq: r.tags for r in routing.split_by_temperature(rows).collect()}
     assert tags == {1: ["low"], 2: ["low"], 3: ["high"], 4: ["low"]}
-    channels = {r.seq: r.channel for r in routing.route_low_temp(rows).collect()}
+    channels = {r.seq: r.channel for r in routing.side_output_low_temp(rows).collect()}
     assert channels == {1: "main", 2: "main", 3: "main", 4: "low-temp"}
 
 
@@ -41,7 +41,7 @@ def test_sample_routing(spark):
     assert seqs(high) == [1, 4, 5]
     assert seqs(routing.select_tags(routing.split_by_temperature(readings), ["high", "low"])) == list(range(1, 12))
     assert seqs(routing.select_tags(routing.split_by_temperature(readings), [])) == []
-    assert seqs(routing.route_low_temp(readings).filter("channel = 'main'")) == [1, 4, 5]
+    assert seqs(routing.side_output_low_temp(readings).filter("channel = 'main'")) == [1, 4, 5]
     warnings = routing.high_temp_warning(readings)
     assert {r.status for r in warnings.collect()} == {"high temperature warning"}
     merged = routing.connect_co_map(warnings, routing.low_readings(readings)).collect()

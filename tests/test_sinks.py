@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from streamlens.sinks import jdbc, kafka, redis, search
-from streamlens.sinks.text import labelled, pair_text, write_lines
+from streamlens.sinks.text import labelled, pair_text, tagged_text_sink
 from tests.conftest import readings_frame
 
 
@@ -49,9 +49,9 @@ def test_hash_entries_last_write_wins(spark, scratch):
     assert {(r.field, r.value) for r in as_written.collect()} == {("25.0", "b"), ("1.0E7", "a"), ("NaN", "c")}
     by_id = redis.hash_entries(df, F.col("id"), F.col("temperature").cast("string"))
     log = f"{scratch}/hash.log"
-    redis.write_hash(by_id, lambda: RecordingClient(log))
+    redis.redis_hash_sink(by_id, lambda: RecordingClient(log))
     first = replay_hash(log)
-    redis.write_hash(by_id, lambda: RecordingClient(log))
+    redis.redis_hash_sink(by_id, lambda: RecordingClient(log))
     assert replay_hash(log) == first == {("sensor_temp", "a"): "1.0E7", ("sensor_temp", "b"): "25.0", ("sensor_temp", "c"): "NaN"}
 
 
@@ -89,7 +89,7 @@ def test_topic_records_and_lines(spark, scratch):
     df = spark.createDataFrame([("hello", 3)], "word string, n bigint")
     rec = kafka.topic_records(df.select(pair_text(F.col("word"), F.col("n")).alias("value"))).first()
     assert rec.key is None and rec.value == "(hello,3)"
-    write_lines(df, pair_text(F.col("word"), F.col("n")), f"{scratch}/out", label="wc")
+    tagged_text_sink(df, pair_text(F.col("word"), F.col("n")), f"{scratch}/out", label="wc")
     assert spark.read.text(f"{scratch}/out").first().value == "wc> (hello,3)"
     assert df.select(labelled(F.lit("x"))).first()[0] == "x"
     assert not math.isnan(1.0)
