@@ -18,11 +18,15 @@ def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "device_readings").select("reading_id", "sensor_id", "ts_ms", "temperature")
 
 
+def _blocks(spark: SparkSession, data_dir: str):
+    return plan_blocks(read_table(spark, data_dir, "device_readings", spread=False), "reading_id")
+
+
 def window_min(spark: SparkSession, data_dir: str, length_ms: int = 15000, delay_ms: int = 1000) -> DataFrame:
     """Per sensor and 15-second window (in ms): minimum of the readings a
     1-second watermark keeps, with the last-arrived kept reading's ts_ms."""
     devices = _devices(spark, data_dir)
-    blocks = plan_blocks(devices, "reading_id")
+    blocks = _blocks(spark, data_dir)
     return windows.window_min_with_watermark(
         devices, blocks, length_ms, delay_ms, keys=KEYS, order=ORDER, ts="ts_ms", value="temperature"
     )
@@ -31,14 +35,14 @@ def window_min(spark: SparkSession, data_dir: str, length_ms: int = 15000, delay
 def jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Jumps of more than ``threshold`` between a device's consecutive readings."""
     devices = _devices(spark, data_dir)
-    blocks = plan_blocks(devices, "reading_id")
+    blocks = _blocks(spark, data_dir)
     return alerts.temp_jump_alert(devices, blocks.of("reading_id"), threshold, keys=KEYS, order=ORDER, carry=ORDER)
 
 
 def rising_alert(spark: SparkSession, data_dir: str, horizon_ms: int = 10000) -> DataFrame:
     """Rising-temperature timer with the clock in milliseconds."""
     devices = _devices(spark, data_dir)
-    blocks = plan_blocks(devices, "reading_id")
+    blocks = _blocks(spark, data_dir)
     fired = alerts.rising_temp_alert(devices, blocks.of("reading_id"), horizon_ms, keys=KEYS, order=ORDER, clock="ts_ms")
     return fired.select("sensor_id", F.col("fired_at").alias("fired_at_ms"))
 

@@ -12,7 +12,7 @@ from streamlens.sources.tables import EVENT_ORDER, event_readings, read_table
 
 def _readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Blocks]:
     events = read_table(spark, data_dir, "events")
-    return event_readings(events), plan_blocks(events, "event_id")
+    return event_readings(events), plan_blocks(read_table(spark, data_dir, "events", spread=False), "event_id")
 
 
 def window_min(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:

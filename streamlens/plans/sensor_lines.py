@@ -32,7 +32,7 @@ def readings_of(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
 
 def blocks_of(spark: SparkSession, data_dir: str) -> Blocks:
     """Arrival-order blocks over the landing table's line ids."""
-    return plan_blocks(lines_of(spark, data_dir), "line_id")
+    return plan_blocks(read_table(spark, data_dir, LINES, spread=False), "line_id")
 
 
 def bad_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from streamlens.functions.time import epoch_seconds_of_ntz
 EVENT_ORDER = ("seq", "event_ts", "temperature")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The parquet table ``name`` stored in ``data_dir``.
 
     A table stored as fewer splits than the cluster has cores (one small
