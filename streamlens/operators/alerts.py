@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.scan import Previous, Running, keyed_scan
+from streamlens.session import checkpoint_root
 
 RISING_MESSAGE = "温度在10秒内连续上升"  # "temperature rose continuously within 10 seconds"
 
@@ -44,6 +45,11 @@ def temp_jump_alert(
     return alerts.select(*carry, *keys, "prev_temperature", value)
 
 
+# Runs with more rises than this are chained by pointer jumping instead of
+# one fold per run, so no task ever holds more than this many rises of a run.
+MAX_FOLDED_RISES = 100_000
+
+
 def rising_temp_alert(
     readings: DataFrame,
     block: Column,
@@ -52,6 +58,7 @@ def rising_temp_alert(
     order: Sequence[str] = ("seq",),
     clock: str = "timestamp",
     value: str = "temperature",
+    max_folded: int = MAX_FOLDED_RISES,
 ) -> DataFrame:
     """Firings of the rising-temperature timer: ``keys, fired_at``.
 
@@ -61,14 +68,17 @@ def rising_temp_alert(
     deadline ``clock + horizon`` if none is pending; a drop clears it;
     equal readings and NaN change nothing.  Deadlines pending at the end fire.
 
-    A drop starts a new run.  Inside a run the deadlines form a chain: each
+    A drop starts a new run (runs are numbered by the drops so far).  Inside a run the deadlines form a chain: each
     is set by the first rise at or after the previous deadline.  Every chain
     deadline fires except the last, which fires only when the run's end (the
-    clock of the next drop) has reached it or the input ended first.
+    clock of the next drop) has reached it or the input ended first.  Runs of
+    up to ``max_folded`` rises are chained by one fold each; longer runs by
+    pointer jumping (:func:`_long_run_chains`).
     """
     temp, prev = F.col(value), F.col("_prev")
+    order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     first = keyed_scan(
-        readings.select(*keys, *order, clock, value),
+        readings.select(*dict.fromkeys([*keys, *order, clock, value])),
         keys,
         order,
         block,
@@ -80,7 +90,7 @@ def rising_temp_alert(
         *order,
         "_clock",
         (valid & (temp > prev)).alias("_rise"),
-        F.when(valid & (temp < prev), F.struct(*[F.col(c) for c in order])).alias("_drop_at"),
+        (valid & (temp < prev)).cast("bigint").alias("_drop"),
         F.when(valid & (temp < prev), F.col("_clock")).alias("_drop_clock"),
     )
     runs = keyed_scan(
@@ -89,14 +99,32 @@ def rising_temp_alert(
         order,
         block,
         [
-            Running("_run", "max", "_drop_at"),
+            Running("_run", "sum", "_drop"),
             Running("_run_end", "min", "_drop_clock", inclusive=False, reverse=True),
         ],
     )
-    per_run = (
-        runs.filter("_rise")
-        .groupBy(*keys, "_run")
-        .agg(F.array_sort(F.collect_list("_clock")).alias("_rises"), F.min("_run_end").alias("_run_end"))
+    run_keys = [*keys, "_run"]
+    rises = runs.filter("_rise").select(*keys, "_run", "_run_end", "_clock", order_key.alias("_o"))
+    sizes = rises.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_rises_in_run"))
+    # The rises, with their run's size, are stored once in the checkpoint
+    # folder: the size check and both chaining paths read that copy.
+    checkpoint_root(readings.sparkSession)
+    sized = rises.join(sizes, on=run_keys, how="inner").checkpoint()
+    short = _folded_chains(sized.filter(F.col("_rises_in_run") <= max_folded), keys, horizon)
+    long_rises = sized.filter(F.col("_rises_in_run") > max_folded).drop("_rises_in_run")
+    if long_rises.limit(1).count() == 0:
+        return short
+    return short.unionByName(_long_run_chains(long_rises, keys, horizon))
+
+
+def _fires(deadline: Column, is_last: Column) -> Column:
+    return ~is_last | F.col("_run_end").isNull() | (deadline <= F.col("_run_end"))
+
+
+def _folded_chains(rises: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Chain each run's rises with one fold over its sorted clocks."""
+    per_run = rises.groupBy(*keys, "_run").agg(
+        F.array_sort(F.collect_list("_clock")).alias("_rises"), F.min("_run_end").alias("_run_end")
     )
     chain = F.aggregate(
         "_rises",
@@ -108,13 +136,59 @@ def rising_temp_alert(
     )
     deadlines = per_run.select(*keys, "_run_end", chain["all"].alias("_all"))
     n = F.size("_all")
-    fired = F.filter(
-        "_all",
-        lambda d, i: (i < n - 1) | F.col("_run_end").isNull() | (d <= F.col("_run_end")),
-    )
+    fired = F.filter("_all", lambda d, i: _fires(d, i >= n - 1))
     return deadlines.select(*keys, F.explode(fired).alias("fired_at"))
 
 
+def _long_run_chains(rises: DataFrame, keys: Sequence[str], horizon: int, clock_block: int = 1 << 20) -> DataFrame:
+    """Chain the rises of very long runs by pointer jumping.
+
+    1. Each rise points to the first rise of its run at or after its clock
+       plus the horizon: a blocked backward scan over the rises and one probe
+       per rise, so no task holds a whole run.
+    2. Pointer tables ``j_k`` (the rise ``2**k`` steps ahead) are built by
+       repeated joins until no chain is that long.
+    3. The chain from each run's first rise is unfolded by halving segments
+       of ``2**K`` steps through the tables.
+    Every round is a join on (key, run, rise) whose result is checkpointed.
+    """
+    spark = rises.sparkSession
+    checkpoint_root(spark)
+    run_keys = [*keys, "_run"]
+    marks = rises.select(*run_keys, F.col("_clock").alias("_at"), F.lit(1).alias("_kind"),
+                         F.lit(None).cast(rises.schema["_o"].dataType).alias("_src"), F.col("_o").alias("_cand"))
+    probes = rises.select(*run_keys, (F.col("_clock") + F.lit(horizon)).alias("_at"), F.lit(0).alias("_kind"),
+                          F.col("_o").alias("_src"), F.lit(None).cast(rises.schema["_o"].dataType).alias("_cand"))
+    scanned = keyed_scan(
+        marks.unionByName(probes),
+        run_keys,
+        ["_at", "_kind"],
+        F.floor(F.col("_at") / F.lit(clock_block)).cast("bigint"),
+        [Running("_next", "min", "_cand", inclusive=True, reverse=True)],
+    )
+    pointers = scanned.filter(F.col("_kind") == 0).select(*run_keys, F.col("_src").alias("_o"), F.col("_next").alias("_j0"))
+    table = rises.select(*run_keys, "_o", "_clock", "_run_end").join(pointers, on=[*run_keys, "_o"], how="left")
+    table = table.checkpoint()
+    level = 0
+    while table.filter(F.col(f"_j{level}").isNotNull()).limit(1).count() > 0:
+        target = table.select(*run_keys, F.col("_o").alias("_t"), F.col(f"_j{level}").alias(f"_j{level + 1}"))
+        condition = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in run_keys] + [F.col(f"a._j{level}") == F.col("b._t")]
+        table = (
+            table.alias("a").join(target.alias("b"), condition, "left").select("a.*", F.col(f"b._j{level + 1}")).checkpoint()
+        )
+        level += 1
+    segments = rises.groupBy(*run_keys).agg(F.min("_o").alias("_start"))
+    for step in range(level - 1, -1, -1):
+        jumps = table.select(*run_keys, F.col("_o").alias("_start"), F.col(f"_j{step}").alias("_ahead"))
+        split = segments.join(jumps, on=[*run_keys, "_start"], how="left")
+        segments = split.select(*run_keys, "_start").unionByName(
+            split.filter(F.col("_ahead").isNotNull()).select(*run_keys, F.col("_ahead").alias("_start"))
+        ).checkpoint()
+    nodes = segments.join(table.withColumnRenamed("_o", "_start"), on=[*run_keys, "_start"], how="inner")
+    deadline = F.col("_clock") + F.lit(horizon)
+    return nodes.filter(_fires(deadline, F.col("_j0").isNull())).select(*keys, deadline.alias("fired_at"))
+
+
 def temp_jump_alert_zero_init(readings: DataFrame, block: Column, threshold: float = 10.0, **options) -> DataFrame:
     """Jump alerts where each key's first reading is compared with 0.0, so a
     first reading beyond plus or minus ``threshold`` alerts."""

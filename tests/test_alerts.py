@@ -49,19 +49,21 @@ def test_rising_sample(spark):
     assert got == {("sensor_6", 1547718211), ("sensor_7", 1547718212), ("sensor_10", 1547718215)}
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 6), st.sampled_from([1.0, 2.0, 3.0, float("nan")])), min_size=1, max_size=40),
     st.integers(1, 9),
     st.integers(1, 12),
+    st.sampled_from([1, 2, 100_000]),
 )
-def test_rising_matches_state_machine(spark, steps, width, horizon):
+def test_rising_matches_state_machine(spark, steps, width, horizon, max_folded):
     rows, clocks = [], {"a": 0, "b": 0}
     for i, (k, dt, t) in enumerate(steps):
         clocks[k] += dt if random.random() < 0.8 else -dt
         rows.append((i + 1, k, clocks[k], t))
     df = readings_frame(spark, rows)
-    got = sorted((r.id, r.fired_at) for r in rising_temp_alert(df, seq_block("seq", width), horizon).collect())
+    alerts = rising_temp_alert(df, seq_block("seq", width), horizon, max_folded=max_folded)
+    got = sorted((r.id, r.fired_at) for r in alerts.collect())
     expected = []
     for k in ("a", "b"):
         mine = [r for r in rows if r[1] == k]
@@ -70,3 +72,16 @@ def test_rising_matches_state_machine(spark, steps, width, horizon):
         out, _, due, _ = rising_timer(0.0, None, None, [r[2] for r in mine], [r[3] for r in mine], horizon)
         expected += [(k, d) for d in out + ([due] if due is not None else [])]
     assert got == sorted(expected)
+
+
+def test_long_runs_by_pointer_jumping(spark):
+    # One sensor that only rises: a single long run, chained without a fold.
+    pairs = [(i * 3, float(i)) for i in range(1, 60)]
+    assert fired_long(spark, pairs, 10, 1) == fired_long(spark, pairs, 10, 100_000)
+    steady = [(0, 1.0)] + [(c, 2.0 + c) for c in range(1, 40)]
+    assert fired_long(spark, steady, 7, 3) == fired_long(spark, steady, 7, 100_000)
+
+
+def fired_long(spark, pairs, horizon, max_folded):
+    df = readings_frame(spark, [(i + 1, "k", c, t) for i, (c, t) in enumerate(pairs)])
+    return sorted(r.fired_at for r in rising_temp_alert(df, seq_block("seq", 5), horizon, max_folded=max_folded).collect())
