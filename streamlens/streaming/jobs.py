@@ -174,6 +174,17 @@ def latest_store_view(spark: SparkSession, work: str, schema: str, key: str = "i
 
 
 def _carry_before(spark: SparkSession, work: str, batch_id: int):
+    """Largest event time of all micro-batches before ``batch_id``.
+
+    Each batch records the running value, so the previous batch's record is
+    enough; the full history is read only when that record is missing.
+    """
+    try:
+        row = spark.read.schema("value bigint").json(f"{work}/carry/batch_id={batch_id - 1}").first()
+        if row is not None:
+            return row[0]
+    except AnalysisException:
+        pass
     try:
         carries = spark.read.schema("value bigint, batch_id bigint").json(f"{work}/carry")
     except AnalysisException:
