@@ -93,6 +93,9 @@ def rising_temp_alert(
         (valid & (temp < prev)).cast("bigint").alias("_drop"),
         F.when(valid & (temp < prev), F.col("_clock")).alias("_drop_clock"),
     )
+    # Stored once so that the second scan's two branches read one copy.
+    checkpoint_root(readings.sparkSession)
+    marked = marked.checkpoint()
     runs = keyed_scan(
         marked,
         keys,

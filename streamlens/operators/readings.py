@@ -22,8 +22,12 @@ READING_COLUMNS = ["seq", "id", "timestamp", "temperature"]
 GOOD = "_good"
 
 
-def reading_fields(value: Column) -> tuple[Column, Column, Column, Column]:
-    """(good, id, timestamp, temperature) expressions for one raw line."""
+def reading_fields(value: Column, guard: bool = True) -> tuple[Column, Column, Column, Column]:
+    """(good, id, timestamp, temperature) expressions for one raw line.
+
+    With ``guard`` the fields are null on bad lines; without it they are
+    meant for rows already filtered on ``good``.
+    """
     parts = F.split(value, ",", -1)
     f1 = strip_controls(F.get(parts, 0))
     f2 = strip_controls(F.get(parts, 1))
@@ -32,6 +36,8 @@ def reading_fields(value: Column) -> tuple[Column, Column, Column, Column]:
         (F.size(parts) >= 3) & is_long_text(f2) & is_decimal_text(f3),
         F.lit(False),
     )
+    if not guard:
+        return good, f1, f2.try_cast("bigint"), f3.try_cast("double")
     timestamp = F.when(good, f2.try_cast("bigint"))
     temperature = F.when(good, f3.try_cast("double"))
     identity = F.when(good, f1)
@@ -64,25 +70,24 @@ def parse_readings(
     bad lines are skipped (see :func:`bad_lines` for the quarantine).
     ``keep`` carries further input columns along.
 
-    Each line is parsed once: the reading is built as a zero- or one-element
-    array and exploded, so no separate filter re-evaluates the field rules.
+    The field rules are Column expressions, so the filter and the
+    projection run in one generated code stage per partition.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    good, identity, timestamp, temperature = reading_fields(F.col(value))
-    reading = F.struct(
+    good, identity, timestamp, temperature = reading_fields(F.col(value), guard=False)
+    if on_error == "fail":
+        missing = F.raise_error(F.concat(F.lit("unparsable sensor line: "), F.coalesce(F.col(value), F.lit("<null>"))))
+        check = F.when(good, F.lit(True)).otherwise(missing.isNull())
+    else:
+        check = good
+    return lines.filter(check).select(
         F.col(seq).cast("bigint").alias("seq"),
         identity.alias("id"),
         timestamp.alias("timestamp"),
         temperature.alias("temperature"),
-        *[F.col(c).alias(c) for c in keep],
+        *keep,
     )
-    if on_error == "fail":
-        missing = F.raise_error(F.concat(F.lit("unparsable sensor line: "), F.coalesce(F.col(value), F.lit("<null>"))))
-        kept = F.when(good, F.array(reading)).otherwise(F.array(F.when(missing.isNull(), reading)))
-    else:
-        kept = F.when(good, F.array(reading)).otherwise(F.array().cast(ArrayType(reading_type(lines, keep))))
-    return lines.select(F.inline(kept))
 
 
 def reading_type(lines: DataFrame, keep: Sequence[str] = ()):
