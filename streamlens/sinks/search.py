@@ -13,7 +13,13 @@ DOC_TYPE = "readingdata"
 DOC_FIELDS = ("sensor_id", "temperature", "ts")
 
 
-def bulk_lines(docs: DataFrame, index: str = INDEX, doc_type: str = DOC_TYPE, id_col: str | None = None) -> DataFrame:
+def bulk_lines(
+    docs: DataFrame,
+    index: str = INDEX,
+    doc_type: str = DOC_TYPE,
+    id_col: str | None = None,
+    fields: tuple[str, ...] = DOC_FIELDS,
+) -> DataFrame:
     """One ``value`` per document: the action line and the source line.
 
     Without ``id_col`` documents are appended and a replay adds copies; with
@@ -23,7 +29,7 @@ def bulk_lines(docs: DataFrame, index: str = INDEX, doc_type: str = DOC_TYPE, id
     if id_col is not None:
         meta.append(F.col(id_col).cast("string").alias("_id"))
     action = F.to_json(F.struct(F.struct(*meta).alias("index")))
-    source = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in DOC_FIELDS]))
+    source = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields]))
     return docs.select(F.concat_ws("\n", action, source).alias("value"))
 
 

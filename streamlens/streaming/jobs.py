@@ -381,3 +381,48 @@ def wall_clock_rising_job(readings: DataFrame, work: str, horizon_ms: int = 10_0
         "ProcessingTime",
     )
     return _start(alerts.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
+
+
+def alert_message(id_col: Column, prev: Column, temp: Column) -> Column:
+    """``(id,prev,temperature)`` with JVM number text."""
+    return F.concat(F.lit("("), id_col, F.lit(","), prev.cast("string"), F.lit(","), temp.cast("string"), F.lit(")"))
+
+
+def alert_publish_job(
+    readings: DataFrame,
+    work: str,
+    threshold: float = 10.0,
+    bootstrap_servers: str | None = None,
+    topic: str = "alerts",
+    search_client_factory: Callable | None = None,
+    index: str = "alerts",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Jump alerts published as text messages and indexed as documents.
+
+    Each micro-batch's messages are first written to ``out/rows`` (the
+    record of what the batch publishes), then sent to the topic keyed by
+    ``seq`` and indexed with ``seq`` as document id.  A batch replayed after
+    a failure sends the same keys again, so the index holds each alert once
+    and topic consumers can drop repeats by key.
+    """
+    from streamlens.sinks.kafka import kafka_sink
+    from streamlens.sinks.search import search_index_sink
+
+    alerts = stateful.jump_alert_stream(readings, threshold)
+    messages = alerts.select(
+        "seq", alert_message(F.col("id"), F.col("prev_temperature"), F.col("temperature")).alias("message")
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = f"{work}/out/rows/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(rows)
+        written = batch.sparkSession.read.parquet(rows)
+        if bootstrap_servers:
+            kafka_sink(written, bootstrap_servers, topic, value="message", key="seq")
+        if search_client_factory is not None:
+            search_index_sink(
+                written, search_client_factory, index=index, doc_type="alert", id_col="seq", fields=("message",)
+            )
+
+    return _start(messages.writeStream.foreachBatch(publish), work, trigger)

@@ -146,3 +146,33 @@ def test_latest_per_key_stream(spark, scratch):
     view = jobs.latest_store_view(spark, work, "id string, seq bigint, timestamp bigint, temperature double")
     assert {r.id: r.temperature for r in view.collect()} == {"sensor_1": 20.0, "sensor_6": 15.4, "sensor_7": 6.72, "sensor_10": 38.1}
     assert view.filter(F.col("id") == "sensor_1").first().seq == 11
+
+
+class RecordingIndex:
+    """Stands in for a search client; keeps bulk bodies in a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def bulk(self, body):
+        with open(self.path, "a") as f:
+            f.write(body)
+
+
+def test_alert_publish_indexes_each_alert_once(spark, scratch):
+    import json
+
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    rows = [(i + 1, v) for i, v in enumerate(SERIES)]
+    land_lines(landing, "f0", rows[:5])
+    log = f"{scratch}/bulk.log"
+    jobs.await_done(jobs.alert_publish_job(jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)), work,
+                                           search_client_factory=lambda: RecordingIndex(log)))
+    land_lines(landing, "f1", rows[5:])
+    jobs.await_done(jobs.alert_publish_job(jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)), work,
+                                           search_client_factory=lambda: RecordingIndex(log)))
+    lines = open(log).read().splitlines()
+    ids = [json.loads(a)["index"]["_id"] for a in lines[0::2]]
+    docs = [json.loads(b)["message"] for b in lines[1::2]]
+    assert sorted(ids) == ["6", "7", "8"]
+    assert sorted(docs) == ["(s,25.0,Infinity)", "(s,40.5,25.0)", "(t,5.0,50.0)"]
