@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from streamlens.functions.text import is_decimal_text, is_long_text, strip_controls
 
@@ -90,18 +89,6 @@ def parse_readings(
     )
 
 
-def reading_type(lines: DataFrame, keep: Sequence[str] = ()):
-    """The struct type of one parsed reading with the ``keep`` columns."""
-    fields = [
-        StructField("seq", LongType()),
-        StructField("id", StringType()),
-        StructField("timestamp", LongType()),
-        StructField("temperature", DoubleType()),
-    ]
-    fields += [lines.schema[c] for c in keep]
-    return StructType(fields)
-
-
 def bad_lines(lines: DataFrame, value: str = "value", columns: Sequence[str] = ("line_id", "file_name", "line_no", "value")) -> DataFrame:
     """The quarantine: every line that does not parse, unchanged."""
     good, _, _, _ = reading_fields(F.col(value))
