@@ -49,6 +49,13 @@ class Running:
     reverse: bool = False
 
 
+@dataclass(frozen=True)
+class Position:
+    """1-based position of the row within its key (a running count)."""
+
+    out: str
+
+
 @dataclass(frozen=True)
 class Previous:
     """Value of ``col`` on the previous row of the key, else ``default``."""
@@ -126,7 +133,7 @@ def keyed_scan(
     keys: Sequence[str],
     order: Sequence[str],
     block: Column,
-    steps: Sequence[Running | Previous | First],
+    steps: Sequence[Running | Position | Previous | First],
     *,
     broadcast_blocks: bool = False,
 ) -> DataFrame:
@@ -166,6 +173,10 @@ def keyed_scan(
             inner_exprs.append(fn(step.col).over(within.rowsBetween(*frame)).alias(inner))
             block_aggs.append(fn(step.col).alias(blk))
             carry_exprs.append(fn(blk).over(across.rowsBetween(unb_pre, -1)).alias(carry))
+        elif isinstance(step, Position):
+            inner_exprs.append(F.row_number().over(inner_w).cast("bigint").alias(inner))
+            block_aggs.append(F.count(F.lit(1)).alias(blk))
+            carry_exprs.append(F.sum(blk).over(blocks_w.rowsBetween(unb_pre, -1)).alias(carry))
         elif isinstance(step, Previous):
             need_row = True
             inner_exprs.append(F.lag(step.col).over(inner_w).alias(inner))
@@ -192,6 +203,8 @@ def keyed_scan(
         inner, carry = F.col(f"_scan_in{i}"), F.col(f"_scan_carry{i}")
         if isinstance(step, Running):
             value = _combine(step.agg, carry, inner)
+        elif isinstance(step, Position):
+            value = F.coalesce(carry, F.lit(0)) + inner
         elif isinstance(step, Previous):
             value = F.when(F.col(_ROW) == 1, carry).otherwise(inner)
             if step.default is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import word_tokens
-from streamlens.operators.scan import Running, keyed_scan, seq_block
+from streamlens.operators.scan import Position, keyed_scan, seq_block
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -33,9 +33,7 @@ def running_word_count(
     into blocks of ``block_width`` so that a very common word is counted by
     many tasks, with earlier blocks' totals carried in.
     """
-    ones = tokens.withColumn("_one", F.lit(1).cast("bigint"))
-    out = keyed_scan(ones, [word], order, seq_block(order[0], block_width), [Running("n", "sum", "_one")])
-    return out.drop("_one")
+    return keyed_scan(tokens, [word], order, seq_block(order[0], block_width), [Position("n")])
 
 
 def top_words(counts: DataFrame, k: int = 20, exclude_empty: bool = True) -> DataFrame:
