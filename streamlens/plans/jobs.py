@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from streamlens.operators.readings import GOOD, tag_lines
 from streamlens.plans import sensor_lines, words
 from streamlens.session import checkpoint_root, fresh_dir
+from streamlens.sinks.kafka import kafka_sink
+from streamlens.sinks.redis import redis_hash_sink
+from streamlens.sinks.search import search_index_sink, write_bulk_files
 from streamlens.sinks.text import labelled, pair_text
 from streamlens.sources.tables import read_table
 
@@ -74,3 +77,43 @@ def low_temp_side_output_job(spark: SparkSession, data_dir: str, output: str | N
     )
     routed.select("channel", text.alias("value")).write.mode("overwrite").partitionBy("channel").text(output)
     return routed
+
+
+def prefix_format_publish_job(
+    spark: SparkSession, data_dir: str, keyword: str = "sensor_1",
+    bootstrap_servers: str | None = None, topic: str = "test",
+) -> DataFrame:
+    """Readings whose id starts with ``keyword`` as SensorReading text,
+    published without a key to ``topic`` when brokers are given."""
+    messages = sensor_lines.prefix_format_publish(spark, data_dir, keyword)
+    if bootstrap_servers:
+        kafka_sink(messages, bootstrap_servers, topic, value="value")
+    return messages
+
+
+def redis_temp_hash_job(spark: SparkSession, data_dir: str, client_factory=None, by_id: bool = False) -> DataFrame:
+    """The final ``sensor_temp`` hash: temperature text to sensor id as the
+    feed writes it, or sensor id to temperature text with ``by_id``.
+    Written with HSET from the executors when a client factory is given."""
+    entries = sensor_lines.temp_hash_by_id(spark, data_dir) if by_id else sensor_lines.temp_hash_as_written(spark, data_dir)
+    if client_factory is not None:
+        redis_hash_sink(entries, client_factory)
+    return entries
+
+
+def search_index_job(
+    spark: SparkSession, data_dir: str, with_ids: bool = False, client_factory=None, bulk_folder: str | None = None
+) -> DataFrame:
+    """Every reading as an all-string document for index ``sensor``.
+
+    With ``with_ids`` each document carries its arrival sequence as id, so a
+    rerun overwrites instead of adding copies.  Documents are posted with a
+    client factory or written as bulk bodies to ``bulk_folder``.
+    """
+    docs = sensor_lines.search_documents_with_ids(spark, data_dir) if with_ids else sensor_lines.search_documents(spark, data_dir)
+    id_col = "doc_id" if with_ids else None
+    if client_factory is not None:
+        search_index_sink(docs, client_factory, id_col=id_col)
+    if bulk_folder:
+        write_bulk_files(docs, bulk_folder, id_col=id_col)
+    return docs

@@ -93,3 +93,15 @@ def test_topic_records_and_lines(spark, scratch):
     assert spark.read.text(f"{scratch}/out").first().value == "wc> (hello,3)"
     assert df.select(labelled(F.lit("x"))).first()[0] == "x"
     assert not math.isnan(1.0)
+
+
+def test_jobs_write_through_clients(spark, scratch, data_root):
+    from streamlens.plans import jobs
+
+    folder = f"{data_root}/sf0.001"
+    log = f"{scratch}/hash.log"
+    entries = jobs.redis_temp_hash_job(spark, folder, client_factory=lambda: RecordingClient(log), by_id=True)
+    assert {("sensor_temp", r.field): r.value for r in entries.collect()} == replay_hash(log)
+    docs = jobs.search_index_job(spark, folder, with_ids=True, bulk_folder=f"{scratch}/bulk")
+    bodies = [r.value for r in spark.read.text(f"{scratch}/bulk").collect()]
+    assert len(bodies) == 2 * docs.count()
