@@ -39,10 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     is then recorded in the session so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
     if root:
+        if not context_dir:
+            # DataFrame.checkpoint writes below the context's folder.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
+    if context_dir:
+        return context_dir.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="streamlens-")
