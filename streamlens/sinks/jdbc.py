@@ -89,3 +89,53 @@ def jdbc_upsert_sink(url: str, table: str, connect: Callable[[], Any], **kwargs:
         write_upsert(latest_temperatures(batch), url, table, connect, **kwargs)
 
     return run
+
+
+def versioned_upsert_statements(
+    table: str, staging: str, key: str, version: str, values: tuple[str, ...]
+) -> list[str]:
+    """SQL applying ``staging`` (one row per key) to ``table`` only where the
+    staged ``version`` is newer, so late or replayed batches never move a
+    row back to an older version."""
+    assignments = ", ".join(
+        f"{c} = (SELECT s.{c} FROM {staging} s WHERE s.{key} = {table}.{key})" for c in (version, *values)
+    )
+    columns = ", ".join((key, version, *values))
+    staged = ", ".join(f"s.{c}" for c in (key, version, *values))
+    return [
+        f"UPDATE {table} SET {assignments} WHERE EXISTS (SELECT 1 FROM {staging} s "
+        f"WHERE s.{key} = {table}.{key} AND s.{version} > {table}.{version})",
+        f"INSERT INTO {table} ({columns}) SELECT {staged} FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})",
+    ]
+
+
+def window_upsert_each_batch(
+    url: str,
+    table: str,
+    connect: Callable[[], Any],
+    properties: dict[str, str] | None = None,
+    key: str = "id",
+    version: str = "window_start",
+    values: tuple[str, ...] = ("timestamp", "temperature"),
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for closed windows: keep each key's newest
+    window in the batch, stage it, and apply it with
+    :func:`versioned_upsert_statements` in one transaction."""
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        newest = batch.groupBy(key).agg(
+            F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in values]
+        )
+        staging = f"{table}_staging"
+        newest.write.jdbc(url, staging, mode="overwrite", properties=properties or {})
+        conn = connect()
+        try:
+            cur = conn.cursor()
+            for statement in versioned_upsert_statements(table, staging, key, version, values):
+                cur.execute(statement)
+            conn.commit()
+        finally:
+            conn.close()
+
+    return run

@@ -105,3 +105,9 @@ def test_jobs_write_through_clients(spark, scratch, data_root):
     docs = jobs.search_index_job(spark, folder, with_ids=True, bulk_folder=f"{scratch}/bulk")
     bodies = [r.value for r in spark.read.text(f"{scratch}/bulk").collect()]
     assert len(bodies) == 2 * docs.count()
+
+
+def test_versioned_upsert_statements():
+    update, insert = jdbc.versioned_upsert_statements("windows", "stage", "id", "window_start", ("timestamp", "temperature"))
+    assert "s.window_start > windows.window_start" in update
+    assert insert.startswith("INSERT INTO windows (id, window_start, timestamp, temperature)")
