@@ -304,7 +304,9 @@ def flush_windows(spark: SparkSession, work: str, schema: str, length: int, dela
 
     Appends one end marker to ``kept/`` far enough after the newest reading
     that the watermark passes every real window; the marker has null keys,
-    and its own window never closes.
+    and its own window never closes.  Use it only when the input has ended
+    for good (a bounded replay): readings added to the same work folder
+    afterwards would all be behind the moved watermark.
     """
     newest = _carry_before(spark, work, 1 << 62)
     if newest is None:
