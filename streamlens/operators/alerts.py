@@ -46,8 +46,9 @@ def temp_jump_alert(
 
 
 # Runs with more rises than this are chained by pointer jumping instead of
-# one fold per run, so no task ever holds more than this many rises of a run.
-MAX_FOLDED_RISES = 100_000
+# one fold per run, so no task ever holds more than this many rises of a run
+# (the fold appends to an array, so its cost grows with the square of it).
+MAX_FOLDED_RISES = 4096
 
 
 def rising_temp_alert(
@@ -68,12 +69,13 @@ def rising_temp_alert(
     deadline ``clock + horizon`` if none is pending; a drop clears it;
     equal readings and NaN change nothing.  Deadlines pending at the end fire.
 
-    A drop starts a new run (runs are numbered by the drops so far).  Inside a run the deadlines form a chain: each
-    is set by the first rise at or after the previous deadline.  Every chain
-    deadline fires except the last, which fires only when the run's end (the
-    clock of the next drop) has reached it or the input ended first.  Runs of
-    up to ``max_folded`` rises are chained by one fold each; longer runs by
-    pointer jumping (:func:`_long_run_chains`).
+    A drop starts a new run (runs are numbered by the drops so far).  Inside
+    a run the deadlines form a chain: each is set by the first rise at or
+    after the previous deadline.  Every chain deadline fires except the last,
+    which fires only when the run's end (the clock of the next drop) has
+    reached it or the input ended first.  Runs of up to ``max_folded`` rises
+    are chained by one fold each; longer runs by pointer jumping
+    (:func:`_long_run_chains`).
     """
     temp, prev = F.col(value), F.col("_prev")
     order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
