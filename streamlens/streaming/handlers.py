@@ -36,17 +36,21 @@ def jump_alerts(last: float | None, values: np.ndarray, threshold: float, initia
     """Indexes of rows that jump more than ``threshold`` from the previous value.
 
     Returns (indexes, previous values for those rows, new last value).
+    Vectorised: each row's previous value is the row before it, the first
+    row's is ``last`` (or ``initial`` for a new key, or none).
     """
-    prev = last if last is not None else initial
-    idx, prevs = [], []
-    for i, t in enumerate(values):
-        if prev is not None:
-            step = abs(t - prev)
-            if not math.isnan(step) and step > threshold:
-                idx.append(i)
-                prevs.append(prev)
-        prev = t
-    return idx, prevs, prev
+    values = np.asarray(values, dtype="float64")
+    if len(values) == 0:
+        return [], [], last
+    start = last if last is not None else initial
+    prev = np.concatenate([[np.nan if start is None else start], values[:-1]])
+    with np.errstate(invalid="ignore"):
+        step = np.abs(values - prev)
+        hit = ~np.isnan(step) & (step > threshold)
+    if start is None:
+        hit[0] = False
+    idx = np.flatnonzero(hit)
+    return idx.tolist(), prev[idx].tolist(), float(values[-1])
 
 
 def rising_timer(last: float, due: int | None, clock: int | None, times: np.ndarray, temps: np.ndarray, horizon: int):

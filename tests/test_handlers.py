@@ -1,0 +1,41 @@
+import math
+
+from hypothesis import given
+from hypothesis import strategies as st
+
+from streamlens.streaming.handlers import jump_alerts, running_counts, running_sums
+
+VALUES = st.sampled_from([0.0, 5.0, 12.0, 30.5, -20.0, math.nan, math.inf, -math.inf])
+
+
+def loop_jumps(last, values, threshold, initial):
+    prev = last if last is not None else initial
+    out = []
+    for i, t in enumerate(values):
+        if prev is not None:
+            step = abs(t - prev)
+            if not math.isnan(step) and step > threshold:
+                out.append((i, prev))
+        prev = t
+    return out
+
+
+@given(st.one_of(st.none(), VALUES), st.lists(VALUES, max_size=30), st.one_of(st.none(), st.just(0.0)))
+def test_vectorised_jumps_match_loop(last, values, initial):
+    idx, prevs, new_last = jump_alerts(last, values, 10.0, initial)
+    expected = loop_jumps(last, values, 10.0, initial)
+    assert idx == [i for i, _ in expected]
+    assert all((a == b) or (math.isnan(a) and math.isnan(b)) for a, b in zip(prevs, [p for _, p in expected]))
+    if values:
+        assert (new_last == values[-1]) or (math.isnan(new_last) and math.isnan(values[-1]))
+
+
+def test_counts_and_sums_continue_from_state():
+    import pandas as pd
+
+    n, total = running_counts(3, 4)
+    assert n.tolist() == [4, 5, 6, 7] and total == 7
+    sums, last, first = running_sums(1.0, 99, pd.Series([1.0, math.nan, 2.0]), pd.Series([5, 6, 7]))
+    assert sums[0] == 2.0 and math.isnan(sums[1]) and math.isnan(sums[2]) and first == 99
+    sums, last, first = running_sums(None, None, pd.Series([math.inf, -math.inf]), pd.Series([5, 6]))
+    assert sums[0] == math.inf and math.isnan(last) and first == 5
