@@ -18,15 +18,16 @@ def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "device_readings").select("reading_id", "sensor_id", "ts_ms", "temperature")
 
 
-def _blocks(spark: SparkSession, data_dir: str):
-    return plan_blocks(read_table(spark, data_dir, "device_readings", spread=False), "reading_id")
+def _blocks(spark: SparkSession, data_dir: str, keyed: bool = True):
+    stored = read_table(spark, data_dir, "device_readings", spread=False)
+    return plan_blocks(stored, "reading_id", min_blocks=1 if keyed else None)
 
 
 def window_min(spark: SparkSession, data_dir: str, length_ms: int = 15000, delay_ms: int = 1000) -> DataFrame:
     """Per sensor and 15-second window (in ms): minimum of the readings a
     1-second watermark keeps, with the last-arrived kept reading's ts_ms."""
     devices = _devices(spark, data_dir)
-    blocks = _blocks(spark, data_dir)
+    blocks = _blocks(spark, data_dir, keyed=False)
     return windows.window_min_with_watermark(
         devices, blocks, length_ms, delay_ms, keys=KEYS, order=ORDER, ts="ts_ms", value="temperature"
     )

@@ -10,9 +10,10 @@ from streamlens.operators.scan import Blocks, plan_blocks
 from streamlens.sources.tables import EVENT_ORDER, event_readings, read_table
 
 
-def _readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Blocks]:
+def _readings(spark: SparkSession, data_dir: str, keyed: bool = True) -> tuple[DataFrame, Blocks]:
     events = read_table(spark, data_dir, "events")
-    return event_readings(events), plan_blocks(read_table(spark, data_dir, "events", spread=False), "event_id")
+    stored = read_table(spark, data_dir, "events", spread=False)
+    return event_readings(events), plan_blocks(stored, "event_id", min_blocks=1 if keyed else None)
 
 
 def window_min(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:
@@ -33,7 +34,7 @@ def window_min_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_drop_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings a 1-second watermark drops from one-day windows."""
-    readings, blocks = _readings(spark, data_dir)
+    readings, blocks = _readings(spark, data_dir, keyed=False)
     dropped = windows.drop_late_readings(readings, blocks, 86400, 1, order=EVENT_ORDER)
     return dropped.select("seq", "id", "timestamp", "temperature", "watermark")
 

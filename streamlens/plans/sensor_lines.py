@@ -30,9 +30,15 @@ def readings_of(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
     return parse_readings(lines_of(spark, data_dir), keep=keep)
 
 
-def blocks_of(spark: SparkSession, data_dir: str) -> Blocks:
-    """Arrival-order blocks over the landing table's line ids."""
-    return plan_blocks(read_table(spark, data_dir, LINES, spread=False), "line_id")
+def blocks_of(spark: SparkSession, data_dir: str, keyed: bool = True) -> Blocks:
+    """Arrival-order blocks over the landing table's line ids.
+
+    Keyed scans get their parallelism from the keys and want few, large
+    blocks; a scan over all readings (``keyed=False``) needs enough blocks
+    to spread over the cluster.
+    """
+    table = read_table(spark, data_dir, LINES, spread=False)
+    return plan_blocks(table, "line_id", min_blocks=1 if keyed else None)
 
 
 def bad_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,19 +117,19 @@ def tumbling_window_min(spark: SparkSession, data_dir: str, length: int = 15) ->
 
 def drop_late_readings(spark: SparkSession, data_dir: str, length: int = 15, delay: int = 1) -> DataFrame:
     """Readings a watermark of ``delay`` seconds discards from closed windows."""
-    blocks = blocks_of(spark, data_dir)
+    blocks = blocks_of(spark, data_dir, keyed=False)
     return windows.drop_late_readings(readings_of(spark, data_dir), blocks, length, delay)
 
 
 def window_min_with_watermark(spark: SparkSession, data_dir: str, length: int = 15, delay: int = 1) -> DataFrame:
     """Window minimum over the readings a per-reading watermark keeps."""
-    blocks = blocks_of(spark, data_dir)
+    blocks = blocks_of(spark, data_dir, keyed=False)
     return windows.window_min_with_watermark(readings_of(spark, data_dir), blocks, length, delay)
 
 
 def late_reading_report(spark: SparkSession, data_dir: str, length: int = 15, delay: int = 1) -> DataFrame:
     """Per landing file: readings and how many of them arrive too late."""
-    blocks = blocks_of(spark, data_dir)
+    blocks = blocks_of(spark, data_dir, keyed=False)
     marked = windows.mark_late(readings_of(spark, data_dir, keep=("file_name",)), blocks, length, delay)
     return marked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("readings"), F.sum(F.col("late").cast("bigint")).alias("dropped")

@@ -34,7 +34,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token occurrence with its word's running count ``n``."""
     lines = read_table(spark, data_dir, LINES)
-    blocks = plan_blocks(read_table(spark, data_dir, LINES, spread=False), "line_id", LINES_PER_BLOCK)
+    blocks = plan_blocks(read_table(spark, data_dir, LINES, spread=False), "line_id", LINES_PER_BLOCK, min_blocks=1)
     out = words.running_word_count(words.tokenize(lines), ("line_id", "pos"), blocks.width)
     return out.select("line_id", "pos", "word", "n")
 
@@ -74,7 +74,7 @@ def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word occurrence in document, line and position order."""
-    blocks = plan_blocks(read_table(spark, data_dir, "documents", spread=False), "doc_id", DOCS_PER_BLOCK)
+    blocks = plan_blocks(read_table(spark, data_dir, "documents", spread=False), "doc_id", DOCS_PER_BLOCK, min_blocks=1)
     out = words.running_word_count(document_tokens(spark, data_dir), ("doc_id", "line_no", "pos"), blocks.width)
     return out.select("doc_id", F.col("line_no").cast("int").alias("line_no"), F.col("pos").cast("int").alias("pos"), "word", "n")
 
