@@ -10,7 +10,7 @@ from streamlens.functions.time import window_start
 from streamlens.operators.scan import Previous, keyed_scan, plan_blocks, seq_block
 from streamlens.plans.sensor_lines import READINGS_SQL, readings_of
 from streamlens.plans.topic import TOPIC_READINGS_SQL
-from streamlens.sources.kafka import _tagged
+from streamlens.sources.kafka import tag_messages
 from streamlens.sources.tables import read_table
 
 # Seconds of event time per block when scanning readings in event-time order.
@@ -66,7 +66,7 @@ def kafka_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("msg_value").isNotNull()
         & (F.col("_prev_value") == F.col("msg_value"))
     )
-    tagged = _tagged(scanned.withColumn("_retry", retry))
+    tagged = tag_messages(scanned.withColumn("_retry", retry))
     return tagged.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("offsets"),
         F.min("kafka_offset").alias("first_offset"),

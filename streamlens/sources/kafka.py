@@ -62,7 +62,8 @@ def decoded_values(messages: DataFrame) -> DataFrame:
     return messages.select("kafka_partition", "kafka_offset", decode_utf8(F.col("msg_value")).alias("value"))
 
 
-def _tagged(messages: DataFrame) -> DataFrame:
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """Messages with ``_good`` and the parsed ``id, timestamp, temperature``."""
     text = F.when(is_utf8(F.col("msg_value")), F.col("msg_value").cast("string"))
     good, identity, timestamp, temperature = reading_fields(text)
     return messages.select(
@@ -77,7 +78,7 @@ def _tagged(messages: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Readings from good messages: ``kafka_partition, kafka_offset,
     msg_time, id, timestamp, temperature``.  Retries are readings too."""
-    return _tagged(messages).filter("_good").select(
+    return tag_messages(messages).filter("_good").select(
         "kafka_partition", "kafka_offset", "msg_time", "id", "timestamp", "temperature"
     )
 
@@ -85,4 +86,4 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def bad_messages(messages: DataFrame) -> DataFrame:
     """The quarantine: messages that are null, not UTF-8 or not a reading,
     with partition, offset and raw bytes."""
-    return _tagged(messages).filter(~F.col("_good")).select("kafka_partition", "kafka_offset", "msg_value")
+    return tag_messages(messages).filter(~F.col("_good")).select("kafka_partition", "kafka_offset", "msg_value")

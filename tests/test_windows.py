@@ -43,3 +43,22 @@ def test_late_data(spark):
 def test_behind_watermark_but_open_window(spark):
     readings = parse_readings(lines_frame(spark, SENSOR_SAMPLE))
     assert windows.drop_late_readings(readings, Blocks(3, 5), 15, 1).count() == 0
+
+
+def test_event_adapter_ignores_session_time_zone(spark):
+    from datetime import datetime
+
+    from streamlens.sources.tables import event_readings
+
+    # Made-up events: two users, one row with a missing value.
+    events = spark.createDataFrame(
+        [(1, datetime(2024, 1, 1, 0, 0, 7), 8, "view", 6.5), (2, datetime(2024, 1, 1, 0, 0, 20), 8, "view", None)],
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = event_readings(events).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.seq, r.id, r.timestamp, r.temperature) for r in rows] == [(1, "sensor_8", 1704067207, 6.5)]
