@@ -85,3 +85,18 @@ def test_long_runs_by_pointer_jumping(spark):
 def fired_long(spark, pairs, horizon, max_folded):
     df = readings_frame(spark, [(i + 1, "k", c, t) for i, (c, t) in enumerate(pairs)])
     return sorted(r.fired_at for r in rising_temp_alert(df, seq_block("seq", 5), horizon, max_folded=max_folded).collect())
+
+
+def test_long_runs_with_composite_order(spark):
+    # Readings ordered by (seq, stamp, temperature), with a repeated seq.
+    rows = [(1, "k", 0, 1.0), (2, "k", 4, 2.0), (2, "k", 9, 3.0), (3, "k", 15, 4.0), (4, "k", 16, 1.0), (5, "k", 30, 6.0)]
+    df = spark.createDataFrame(
+        [(s, k, c, t, c) for s, k, c, t in rows], "seq bigint, id string, timestamp bigint, temperature double, stamp bigint"
+    )
+    order = ("seq", "stamp", "temperature")
+
+    def run(max_folded):
+        out = rising_temp_alert(df, seq_block("seq", 2), 5, order=order, max_folded=max_folded)
+        return sorted(r.fired_at for r in out.collect())
+
+    assert run(1) == run(100_000) == [5, 14, 35]
