@@ -161,17 +161,28 @@ def kafka_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0
     return jobs.read_rows(spark, f"{work}/out", schema).drop("batch_id")
 
 
-def rising_temp_wall_clock(spark: SparkSession, data_dir: str, horizon_seconds: int = 10, linger: int = 30) -> DataFrame:
+def rising_temp_wall_clock(
+    spark: SparkSession, data_dir: str, horizon_seconds: int = 10, linger: int = 15, start_limit: int = 600
+) -> DataFrame:
     """The rising alert on the running job's wall clock.
 
-    Processes the landed lines, keeps running ``linger`` seconds so pending
-    timers can fire, then stops; what fired depends on when rows arrived.
+    Processes the landed lines, then keeps running for the horizon plus
+    ``linger`` seconds so pending timers can fire, and stops; what fired
+    depends on when rows arrived.
     """
+    import time
+
     work = fresh_dir(spark, "rising-wall-clock")
     readings = jobs.parsed(reading_lines_stream(spark, data_dir)).select("seq", "id", "temperature")
     query = jobs.wall_clock_rising_job(readings, work, horizon_seconds * 1000, {"processingTime": "2 seconds"})
-    query.awaitTermination(linger)
-    query.stop()
+    try:
+        waited = 0
+        while waited < start_limit and not any(p.get("numInputRows", 0) for p in query.recentProgress):
+            query.awaitTermination(2)
+            waited += 2
+        query.awaitTermination(horizon_seconds + linger)
+    finally:
+        query.stop()
     fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").drop("batch_id")
     return fired.select(
         "id",

@@ -176,3 +176,22 @@ def test_alert_publish_indexes_each_alert_once(spark, scratch):
     docs = [json.loads(b)["message"] for b in lines[1::2]]
     assert sorted(ids) == ["6", "7", "8"]
     assert sorted(docs) == ["(s,25.0,Infinity)", "(s,40.5,25.0)", "(t,5.0,50.0)"]
+
+
+def test_wall_clock_timers_fire_and_cancel(spark, scratch):
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    rows = [(1, "k, 1, 1"), (2, "k, 2, 2"), (3, "j, 1, 5"), (4, "j, 2, 3"), (5, "m, 1, -4")]
+    land_lines(landing, "f0", rows)
+    readings = jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)).select("seq", "id", "temperature")
+    query = jobs.wall_clock_rising_job(readings, work, horizon_ms=1000, trigger={"processingTime": "500 milliseconds"})
+    fired = []
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and not fired:
+            query.awaitTermination(2)
+            fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").collect()
+        query.awaitTermination(3)
+    finally:
+        query.stop()
+    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").collect()
+    assert sorted(r.id for r in fired) == ["k"]
