@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.alerts import RISING_MESSAGE
+from streamlens.operators.readings import parse_readings
 from streamlens.session import fresh_dir
 from streamlens.sources.kafka import MESSAGE_ORDER, decoded_values, parse_messages
+from streamlens.sources.tables import read_table
 from streamlens.sources.landing import (
     MESSAGES_SCHEMA,
     READING_LINES_SCHEMA,
@@ -120,7 +122,9 @@ def window_min_native(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = jobs.parsed(reading_lines_stream(spark, data_dir))
     control = spark.readStream.schema(READINGS_SCHEMA).parquet(control_dir)
     jobs.await_done(jobs.native_window_min_job(readings, control, work))
-    newest = spark.read.parquet(f"{work}/windows/rows").agg(F.max("timestamp")).first()[0]
+    # The end marker must lie after every reading that has landed.
+    landed = parse_readings(read_table(spark, data_dir, "reading_lines", spread=False))
+    newest = landed.agg(F.max("timestamp")).first()[0]
     if newest is not None:
         end = spark.createDataFrame([(None, None, int(newest) + 60, 0.0)], READINGS_SCHEMA)
         end.write.mode("overwrite").parquet(f"{control_dir}/end")

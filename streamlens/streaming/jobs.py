@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -140,7 +140,12 @@ def rising_alert_stream_job(
 def pending_deadlines(spark: SparkSession, work: str, key: str = "id") -> DataFrame:
     """Deadlines still set in the stopped job's state: they fire when the
     input has ended.  Read with Spark's state data source."""
-    state = spark.read.format("statestore").load(f"{work}/checkpoint")
+    try:
+        state = spark.read.format("statestore").load(f"{work}/checkpoint")
+        state.schema
+    except PySparkException:
+        # No micro-batch has committed state yet: nothing is pending.
+        return spark.createDataFrame([], f"{key} string, fired_at bigint")
     return state.filter(F.col("value.groupState.due").isNotNull()).select(
         F.col(f"key.{key}").alias(key), F.col("value.groupState.due").alias("fired_at")
     )
