@@ -195,3 +195,20 @@ def test_wall_clock_timers_fire_and_cancel(spark, scratch):
         query.stop()
     fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").collect()
     assert sorted(r.id for r in fired) == ["k"]
+
+
+def test_exact_window_stream_resumes_after_stop(spark, scratch):
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    for i, v in enumerate(LATE[:3]):
+        land_lines(landing, f"f{i:02d}", [(i + 1, v)])
+    jobs.await_done(jobs.window_min_stream_job(jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)), work))
+    jobs.await_done(jobs.closed_windows_job(spark, work, READINGS_SCHEMA))
+    for i, v in enumerate(LATE[3:], start=3):
+        land_lines(landing, f"f{i:02d}", [(i + 1, v)])
+    jobs.await_done(jobs.window_min_stream_job(jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)), work))
+    jobs.flush_windows(spark, work, READINGS_SCHEMA, 15, 1)
+    jobs.await_done(jobs.closed_windows_job(spark, work, READINGS_SCHEMA))
+    got = sorted(tuple(r) for r in jobs.window_rows(spark, work).collect())
+    batch = parse_readings(lines_frame(spark, LATE))
+    expected = sorted(tuple(r) for r in window_min_with_watermark(batch, Blocks(2, 4)).select("id", "window_start", "timestamp", "temperature").collect())
+    assert got == expected
