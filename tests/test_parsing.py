@@ -70,3 +70,14 @@ def test_every_line_lands_once(spark):
     values = SENSOR_SAMPLE + ["", "bad", "a,1,2,3"]
     frame = lines_frame(spark, values)
     assert parse_readings(frame).count() + bad_lines(frame).count() == len(values)
+
+
+def test_tables_split_into_readings_and_quarantine(spark, data_root):
+    from streamlens.sources.tables import read_table
+
+    for folder in ("sf0.001", "odd"):
+        lines = read_table(spark, f"{data_root}/{folder}", "reading_lines")
+        good = parse_readings(lines).select("seq")
+        bad = bad_lines(lines).select(bad_lines(lines)["line_id"].alias("seq"))
+        assert good.count() + bad.count() == lines.count()
+        assert good.unionByName(bad).distinct().count() == lines.count()
