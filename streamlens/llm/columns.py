@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.session import fresh_dir
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
@@ -50,3 +52,14 @@ def per_worker(key: tuple, make: Callable[[], Any]) -> Any:
     if key not in kept:
         kept[key] = make()
     return kept[key]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read from there.
+
+    What follows starts from these files: a lost executor costs no more than
+    its own tasks, and several uses cost one computation.
+    """
+    path = f"{fresh_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
