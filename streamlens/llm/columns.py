@@ -63,3 +63,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{fresh_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lookup(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored table marked for broadcast if it has at most ``rows`` rows; a larger one joins by shuffle.
+
+    Meant for tables of a few numbers a row.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
