@@ -25,7 +25,7 @@ CHUNK_CHARS = 16_000_000
 _UNEVEN = re.compile(r"\s \s?| \s|^ | $")
 
 
-class _Index(dict):
+class Numbering(dict):
     """Numbers its keys in the order in which they are first asked for."""
 
     def __missing__(self, key: str) -> int:
@@ -44,7 +44,7 @@ class PieceTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.index = _Index()
+        self.index = Numbering()
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _pieces(self, text: str) -> list[str]:
