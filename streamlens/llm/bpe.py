@@ -139,7 +139,9 @@ class BytePairCodec:
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and each piece's number of ids."""
-        words = [self._split(p) for p in pieces]
+        everything = "".join(pieces)
+        plain = self.settled.fullmatch(everything) and not any(t in everything for t in self.added)
+        words = list(map(self.words.findall if plain else self._split, pieces))
         flat = list(itertools.chain.from_iterable(words))
         ids, counts = self._merge_words([w if w not in self.added else "" for w in flat])
         if added := [(i, self.added[w]) for i, w in enumerate(flat) if w in self.added]:

@@ -17,10 +17,10 @@ import pyarrow as pa
 VERBATIM = "\x00"
 
 # Pieces kept between batches.
-TABLE_LIMIT = 500_000
+TABLE_LIMIT = 400_000
 
 # Characters of text encoded together; bounds the memory of a task.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 4_000_000
 
 _UNEVEN = re.compile(r"\s \s?| \s|^ | $")
 

@@ -82,7 +82,9 @@ def grouped(prints: DataFrame, max_bits: int, limit: int = GROUP_LIMIT) -> DataF
     while masks:
         children = {m: _blocks(m, max_bits + 1) for m in masks}
         choice = F.create_map(*[x for m, c in children.items() for x in (F.lit(_signed(m)), F.array(*[F.lit(_signed(x)) for x in c]))])
-        rest = rest.select("fp", F.explode(choice[F.col("mask")]).alias("mask")).withColumn("part", F.col("fp").bitwiseAND(F.col("mask")))
+        dealt = rest.select("fp", F.explode(choice[F.col("mask")]).alias("mask"))
+        # From the second time on, different ways can lead to the same bits.
+        rest = (dealt if masks == [0] else stored(dealt.distinct(), "dealt-again")).withColumn("part", F.col("fp").bitwiseAND(F.col("mask")))
         masks = [x for c in children.values() for x in c if (~x & (1 << 64) - 1).bit_count() > max_bits]
         large = stored(rest.groupBy("mask", "part").count().filter(F.col("count") > limit).select("mask", "part"), "large-groups")
         if not masks or large.isEmpty():

@@ -38,6 +38,9 @@ END_ID = 2
 _FOOTER = "<qqqqi4s"
 _MARK = b"TOKS"
 
+# Pieces that the tokenizer gets as one text.
+GROUP = 100
+
 # Documents whose ids are read from a file at a time.
 _READ_DOCUMENTS = 4096
 
@@ -50,10 +53,18 @@ def _piece_table(path: str) -> tuple[PieceTable, int]:
 
     model = tokenizers.Tokenizer.from_file(path)
 
+    special = [t for t in model.get_added_tokens_decoder().items() if t[1].special]
+
     def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int32, int(counts.sum())), counts
+        if not special or special[0][1].content in "".join(pieces):
+            ids = [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
+            return np.array([i for x in ids for i in x], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+        # A special token between pieces keeps them apart, so that many go through one call.
+        mark, text = special[0][0], special[0][1].content
+        joined = [text.join(pieces[k : k + GROUP]) + text for k in range(0, len(pieces), GROUP)]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in model.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
     # The vocabulary drops white space, so a text may be cut at every space.
     return PieceTable(encode_pieces, lambda text: text.split(" ")), model.get_vocab_size()
