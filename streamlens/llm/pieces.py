@@ -17,10 +17,13 @@ import pyarrow as pa
 VERBATIM = "\x00"
 
 # Pieces kept between batches.
-TABLE_LIMIT = 400_000
+TABLE_LIMIT = 250_000
 
 # Characters of text encoded together; bounds the memory of a task.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
+
+# New pieces encoded together.
+FRESH = 50_000
 
 _UNEVEN = re.compile(r"\s \s?| \s|^ | $")
 
@@ -36,11 +39,12 @@ class Numbering(dict):
 class PieceTable:
     """Ids of pieces, made by ``encode_pieces`` (strings to flat ids and counts).
 
-    ``split`` cuts a text whose white space is more than single spaces.
+    ``split`` cuts a text whose white space is more than single spaces; without
+    it white space has no tokens, and texts are cut at every space.
     """
 
-    def __init__(self, encode_pieces: Callable, split: Callable[[str], list[str]]):
-        self.encode_pieces, self.split = encode_pieces, split
+    def __init__(self, encode_pieces: Callable, split: Callable[[str], list[str]] | None, limit: int = TABLE_LIMIT):
+        self.encode_pieces, self.split, self.limit = encode_pieces, split, limit
         self._clear()
 
     def _clear(self) -> None:
@@ -48,6 +52,8 @@ class PieceTable:
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _pieces(self, text: str) -> list[str]:
+        if self.split is None:
+            return text.split(" ")
         if VERBATIM in text or _UNEVEN.search(text):
             return [VERBATIM + p for p in self.split(text)]
         pieces = text.split(" ")
@@ -56,7 +62,7 @@ class PieceTable:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and each text's number of ids; null counts as empty."""
-        if len(self.index) > TABLE_LIMIT:
+        if len(self.index) > self.limit:
             self._clear()
         row_of = self.index.__getitem__
         used, per_text = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
@@ -66,8 +72,10 @@ class PieceTable:
                 per_text[i] = len(pieces)
                 used.append(np.fromiter(map(row_of, pieces), np.int64, len(pieces)))
         if fresh := list(self.index)[len(self.counts) :]:
-            ids, counts = self.encode_pieces([p[1:] if p[0:1] == VERBATIM else " " + p for p in fresh])
-            self.ids, self.counts = np.concatenate((self.ids, ids)), np.concatenate((self.counts, counts))
+            if self.split:
+                fresh = [p[1:] if p[0:1] == VERBATIM else " " + p for p in fresh]
+            made = [(self.ids, self.counts), *(self.encode_pieces(fresh[k : k + FRESH]) for k in range(0, len(fresh), FRESH))]
+            self.ids, self.counts = map(np.concatenate, zip(*made))
         piece = np.concatenate(used)
         lengths = self.counts[piece]
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(per_text)))]

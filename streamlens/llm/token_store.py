@@ -38,6 +38,9 @@ END_ID = 2
 _FOOTER = "<qqqqi4s"
 _MARK = b"TOKS"
 
+# Pieces kept between batches.
+KEPT_PIECES = 1_000_000
+
 # Pieces that the tokenizer gets as one text.
 GROUP = 100
 
@@ -67,7 +70,7 @@ def _piece_table(path: str) -> tuple[PieceTable, int]:
         return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
     # The vocabulary drops white space, so a text may be cut at every space.
-    return PieceTable(encode_pieces, lambda text: text.split(" ")), model.get_vocab_size()
+    return PieceTable(encode_pieces, None, KEPT_PIECES), model.get_vocab_size()
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
