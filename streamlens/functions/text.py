@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 _CONTROLS_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # A base-10 64-bit integer: optional sign and ASCII digits only.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number with optional sign, point and exponent, or NaN / Infinity
 # with an optional sign.
-DECIMAL_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+DECIMAL_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 
 def strip_controls(col: Column) -> Column:
@@ -29,7 +29,7 @@ def is_long_text(col: Column) -> Column:
 
 def is_decimal_text(col: Column) -> Column:
     """True when the text is a decimal number, NaN or Infinity."""
-    return F.coalesce(col.rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(col.rlike(DECIMAL_PATTERN) & col.try_cast("double").isNotNull(), F.lit(False))
 
 
 def jvm_double_text(col: Column) -> Column:

@@ -10,9 +10,11 @@ def epoch_seconds_of_ntz(ts: Column) -> Column:
     """Whole epoch seconds (rounded down) of a TIMESTAMP_NTZ read as UTC.
 
     ``unix_timestamp`` reads a zone-less timestamp as UTC whatever the
-    session time zone is.
+    session time zone is, and cuts a fraction off towards 1970.
     """
-    return F.unix_timestamp(ts)
+    seconds = F.unix_timestamp(ts)
+    fraction = F.date_part(F.lit("SECONDS"), ts) - F.second(ts)
+    return F.when((seconds <= 0) & (fraction > 0) & (F.year(ts) < 1970), seconds - 1).otherwise(seconds)
 
 
 def window_start(ts: Column, length: int) -> Column:

@@ -107,8 +107,8 @@ def plan_blocks(
     ``min_blocks`` blocks are made (default: four per core), so that a scan
     without keys still spreads over the cluster.
     """
-    row = _column_stats(df, seq_col)
-    if row is None or not row["n"]:
+    row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(seq_col).alias("n")).first()
+    if not row["n"]:
         return Blocks(1, 1)
     if min_blocks is None:
         min_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
@@ -118,25 +118,6 @@ def plan_blocks(
     return Blocks(width, hi // width - lo // width + 1)
 
 
-_STATS: dict[tuple, object] = {}
-
-
-def _column_stats(df: DataFrame, seq_col: str):
-    """min, max and count of a column; remembered per plan and input files.
-
-    Block widths only steer how work is spread (any width gives the same
-    results), so reusing the figures of unchanged files is safe.
-    """
-    files = tuple(sorted(df.inputFiles()))
-    key = (files, seq_col, df.semanticHash()) if files else None
-    if key is not None and key in _STATS:
-        return _STATS[key]
-    row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(seq_col).alias("n")).first()
-    if key is not None and len(files) <= 10_000:
-        _STATS[key] = row
-    return row
-
-
 # Per-block tables up to this many rows are sent whole to every task.
 BROADCAST_BLOCKS_LIMIT = 1 << 20
 

@@ -61,7 +61,7 @@ def document_lines(documents: DataFrame, text: str = "text", key: str = "doc_id"
     last = F.size(lines) - 1
     cleaned = F.transform(
         lines,
-        lambda x, i: F.when(ends_lf | (i < last), F.regexp_replace(x, "\r$", "")).otherwise(x),
+        lambda x, i: F.when((ends_lf | (i < last)) & x.endswith("\r"), F.left(x, F.char_length(x) - 1)).otherwise(x),
     )
     return documents.filter(F.col(text).isNotNull()).select(
         key, F.posexplode(cleaned).alias("line_no", "value")

@@ -19,7 +19,7 @@ def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks(spark: SparkSession, data_dir: str, keyed: bool = True):
-    stored = read_table(spark, data_dir, "device_readings", spread=False)
+    stored = read_table(spark, data_dir, "device_readings")
     return plan_blocks(stored, "reading_id", min_blocks=1 if keyed else None)
 
 

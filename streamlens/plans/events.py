@@ -12,8 +12,7 @@ from streamlens.sources.tables import EVENT_ORDER, event_readings, read_table
 
 def _readings(spark: SparkSession, data_dir: str, keyed: bool = True) -> tuple[DataFrame, Blocks]:
     events = read_table(spark, data_dir, "events")
-    stored = read_table(spark, data_dir, "events", spread=False)
-    return event_readings(events), plan_blocks(stored, "event_id", min_blocks=1 if keyed else None)
+    return event_readings(events), plan_blocks(events, "event_id", min_blocks=1 if keyed else None)
 
 
 def window_min(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:

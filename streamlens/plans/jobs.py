@@ -17,6 +17,7 @@ from streamlens.sinks.kafka import kafka_sink
 from streamlens.sinks.redis import redis_hash_sink
 from streamlens.sinks.search import search_index_sink, write_bulk_files
 from streamlens.sinks.text import labelled, pair_text
+from streamlens.sources.landing import READINGS_SCHEMA
 from streamlens.sources.tables import read_table
 
 
@@ -38,17 +39,23 @@ def word_count_file_job(spark: SparkSession, data_dir: str, output: str | None =
     return rows
 
 
-def sensor_file_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sensor_file_ingest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, fail_on_bad_line: bool = False
+) -> DataFrame:
     """Parse the landing lines once; write readings and the quarantine.
 
     Both outputs come from one pass: the parsed lines are written as one
     dataset partitioned by ``kind`` (``reading`` or ``bad``).  Returns the
-    readings ``seq, id, timestamp, temperature``.
+    readings ``seq, id, timestamp, temperature``.  With ``fail_on_bad_line``
+    the job stops at the first bad line instead.
     """
     output = output or fresh_dir(spark, "sensor-ingest")
     tagged = tag_lines(read_table(spark, data_dir, sensor_lines.LINES))
+    bad = F.lit("bad")
+    if fail_on_bad_line:
+        bad = F.raise_error(F.concat(F.lit("not a reading: line "), F.col("line_id").cast("string"))).cast("string")
     out = tagged.select(
-        F.when(F.col(GOOD), F.lit("reading")).otherwise(F.lit("bad")).alias("kind"),
+        F.when(F.col(GOOD), F.lit("reading")).otherwise(bad).alias("kind"),
         F.col("line_id").alias("seq"),
         "id",
         "timestamp",
@@ -58,8 +65,8 @@ def sensor_file_ingest_job(spark: SparkSession, data_dir: str, output: str | Non
         F.when(~F.col(GOOD), F.col("value")).alias("value"),
     )
     out.write.mode("overwrite").partitionBy("kind").parquet(output)
-    readings = spark.read.parquet(f"{output}/kind=reading")
-    return readings.select("seq", "id", "timestamp", "temperature")
+    readings = spark.read.schema(f"{READINGS_SCHEMA}, kind string").parquet(output)
+    return readings.filter("kind = 'reading'").select("seq", "id", "timestamp", "temperature")
 
 
 def low_temp_side_output_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

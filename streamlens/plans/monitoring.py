@@ -56,7 +56,7 @@ def kafka_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     previous offset) and messages that are not readings."""
     messages = read_table(spark, data_dir, "sensor_messages").select("kafka_partition", "kafka_offset", "msg_value")
     distinct = messages.dropDuplicates(["kafka_partition", "kafka_offset"])
-    blocks = plan_blocks(read_table(spark, data_dir, "sensor_messages", spread=False), "kafka_offset")
+    blocks = plan_blocks(read_table(spark, data_dir, "sensor_messages"), "kafka_offset")
     scanned = keyed_scan(
         distinct, ["kafka_partition"], ["kafka_offset"], seq_block("kafka_offset", blocks.width),
         [Previous("_prev_offset", "kafka_offset"), Previous("_prev_value", "msg_value")],

@@ -37,7 +37,7 @@ def blocks_of(spark: SparkSession, data_dir: str, keyed: bool = True) -> Blocks:
     blocks; a scan over all readings (``keyed=False``) needs enough blocks
     to spread over the cluster.
     """
-    table = read_table(spark, data_dir, LINES, spread=False)
+    table = read_table(spark, data_dir, LINES)
     return plan_blocks(table, "line_id", min_blocks=1 if keyed else None)
 
 
@@ -136,6 +136,19 @@ def late_reading_report(spark: SparkSession, data_dir: str, length: int = 15, de
     )
 
 
+def late_share_per_collector(spark: SparkSession, data_dir: str, length: int = 15, delay: int = 1) -> DataFrame:
+    """Per collector folder and hour of arrival: readings, how many arrive too late, and their share."""
+    blocks = blocks_of(spark, data_dir, keyed=False)
+    marked = windows.mark_late(readings_of(spark, data_dir, keep=("file_name", "received_at")), blocks, length, delay)
+    folders = F.split("file_name", "/")
+    collector = F.when(F.size(folders) > 1, F.get(folders, F.size(folders) - 2)).otherwise("")
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("received_at") / 3_600_000_000) * 3600)
+    counts = marked.groupBy(collector.alias("collector"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(F.col("late").cast("bigint")).alias("dropped")
+    )
+    return counts.withColumn("share", F.col("dropped") / F.col("readings"))
+
+
 def window_min_upsert(spark: SparkSession, data_dir: str, length: int = 15, delay: int = 1) -> DataFrame:
     """The table an upsert of closing windows converges to: per sensor, its
     window with the largest start."""
@@ -373,6 +386,14 @@ late AS (
   SELECT *, coalesce(("timestamp" - ((("timestamp" % 15) + 15) % 15) + 15) <= watermark, false) AS is_late FROM marked
 )"""
 
+LATE_SHARE_PER_COLLECTOR_SQL = (
+    READINGS_SQL
+    + _MARKED_SQL
+    + """ SELECT coalesce(string_split(file_name, '/')[-2], '') AS collector, date_trunc('hour', received_at) AS hour,
+  count(*) AS readings, sum(is_late::BIGINT)::BIGINT AS dropped, sum(is_late::BIGINT) / count(*) AS share
+FROM late GROUP BY ALL"""
+)
+
 DROP_LATE_READINGS_SQL = (
     READINGS_SQL + _MARKED_SQL + ' SELECT seq, id, "timestamp", temperature, watermark FROM late WHERE is_late'
 )

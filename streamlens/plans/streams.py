@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.alerts import RISING_MESSAGE
 from streamlens.operators.readings import parse_readings
+from streamlens.plans.sensor_lines import TEMP_JUMP_ALERT_SQL
 from streamlens.session import fresh_dir
 from streamlens.sources.kafka import MESSAGE_ORDER, decoded_values, parse_messages
 from streamlens.sources.tables import read_table
@@ -33,7 +34,8 @@ KAFKA_READINGS_SCHEMA = (
 
 
 def _lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return landing_stream(spark, data_dir, schema, glob=f"{table}.parquet")
+    # As a pattern the path finds a table stored as one file and one stored as a folder of files.
+    return landing_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]", schema)
 
 
 def reading_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def window_min_native(spark: SparkSession, data_dir: str) -> DataFrame:
     control = spark.readStream.schema(READINGS_SCHEMA).parquet(control_dir)
     jobs.await_done(jobs.native_window_min_job(readings, control, work))
     # The end marker must lie after every reading that has landed.
-    landed = parse_readings(read_table(spark, data_dir, "reading_lines", spread=False))
+    landed = parse_readings(read_table(spark, data_dir, "reading_lines"))
     newest = landed.agg(F.max("timestamp")).first()[0]
     if newest is not None:
         end = spark.createDataFrame([(None, None, int(newest) + 60, 0.0)], READINGS_SCHEMA)
@@ -166,24 +168,19 @@ def kafka_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0
 
 
 def rising_temp_wall_clock(
-    spark: SparkSession, data_dir: str, horizon_seconds: int = 10, linger: int = 15, start_limit: int = 600
+    spark: SparkSession, data_dir: str, horizon_seconds: int = 10, linger: int = 15
 ) -> DataFrame:
     """The rising alert on the running job's wall clock.
 
-    Processes the landed lines, then keeps running for the horizon plus
+    Processes all landed lines, then keeps running for the horizon plus
     ``linger`` seconds so pending timers can fire, and stops; what fired
     depends on when rows arrived.
     """
-    import time
-
     work = fresh_dir(spark, "rising-wall-clock")
     readings = jobs.parsed(reading_lines_stream(spark, data_dir)).select("seq", "id", "temperature")
     query = jobs.wall_clock_rising_job(readings, work, horizon_seconds * 1000, {"processingTime": "2 seconds"})
     try:
-        waited = 0
-        while waited < start_limit and not any(p.get("numInputRows", 0) for p in query.recentProgress):
-            query.awaitTermination(2)
-            waited += 2
+        query.processAllAvailable()
         query.awaitTermination(horizon_seconds + linger)
     finally:
         query.stop()
@@ -193,3 +190,30 @@ def rising_temp_wall_clock(
         F.timestamp_millis("fired_at_ms").alias("fired_at"),
         F.concat(F.lit("sensor"), F.col("id"), F.lit(RISING_MESSAGE)).alias("message"),
     )
+
+
+def temp_jump_resume(spark: SparkSession, data_dir: str, stop: int | None = None) -> DataFrame:
+    """Jump alerts of a run that goes on from the checkpoint of a stopped one.
+
+    Lines up to ``stop`` land first; the rest after the first run has ended.
+    Without ``stop`` the runs meet halfway between the first and last line id.
+    """
+    lines = read_table(spark, data_dir, "reading_lines")
+    if stop is None:
+        low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        stop = 0 if low is None else (low + high) // 2
+    work = fresh_dir(spark, "temp-jump-resume")
+    landing = f"{work}/landing"
+    lines.filter(F.col("line_id") <= stop).write.parquet(f"{landing}/part-1")
+    source = landing_stream(spark, f"{landing}/*", READING_LINES_SCHEMA)
+    jobs.await_done(jobs.jump_alert_stream_job(jobs.parsed(source), work))
+    first = jobs.read_rows(spark, f"{work}/out", jobs.ALERT_ROWS).agg(F.max("batch_id")).first()[0]
+    lines.filter(F.col("line_id") > stop).write.parquet(f"{landing}/part-2")
+    jobs.await_done(jobs.jump_alert_stream_job(jobs.parsed(source), work))
+    rows = jobs.read_rows(spark, f"{work}/out", jobs.ALERT_ROWS)
+    return rows.filter(F.col("batch_id") > F.lit(-1 if first is None else first)).drop("batch_id")
+
+
+TEMP_JUMP_RESUME_SQL = (
+    f"SELECT * FROM ({TEMP_JUMP_ALERT_SQL}) WHERE seq > (SELECT (min(line_id) + max(line_id)) // 2 FROM reading_lines)"
+)

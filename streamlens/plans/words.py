@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import sketches, words
 from streamlens.operators.scan import plan_blocks
+from streamlens.session import fresh_dir
 from streamlens.sources.tables import read_table
 
 LINES = "word_lines"
@@ -34,11 +35,27 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token occurrence with its word's running count ``n``."""
     lines = read_table(spark, data_dir, LINES)
-    blocks = plan_blocks(read_table(spark, data_dir, LINES, spread=False), "line_id", LINES_PER_BLOCK, min_blocks=1)
+    blocks = plan_blocks(read_table(spark, data_dir, LINES), "line_id", LINES_PER_BLOCK, min_blocks=1)
     out = words.running_word_count(words.tokenize(lines), ("line_id", "pos"), blocks.width)
     return out.select("line_id", "pos", "word", "n")
 
 
+def word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the text files by word, write the index and return it.
+
+    Per file and word: occurrences ``n``, the number of ``files`` with the
+    word, and its weight in the file, ``n * ln(all files / files)``.
+    """
+    lines = read_table(spark, data_dir, LINES)
+    total = lines.agg(F.count_distinct("file_name")).first()[0]
+    counts = words.tokenize(lines, keep=("file_name",)).groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("n") * F.log(F.lit(total) / F.col("files"))
+    output = output or fresh_dir(spark, "word-index") + "/rows"
+    counts.join(files, "word").select("file_name", "word", "n", "files", weight.alias("weight")).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def word_count_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties broken by word."""
     return words.top_words(word_count(spark, data_dir), k)
@@ -74,7 +91,7 @@ def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word occurrence in document, line and position order."""
-    blocks = plan_blocks(read_table(spark, data_dir, "documents", spread=False), "doc_id", DOCS_PER_BLOCK, min_blocks=1)
+    blocks = plan_blocks(read_table(spark, data_dir, "documents"), "doc_id", DOCS_PER_BLOCK, min_blocks=1)
     out = words.running_word_count(document_tokens(spark, data_dir), ("doc_id", "line_no", "pos"), blocks.width)
     return out.select("doc_id", F.col("line_no").cast("int").alias("line_no"), F.col("pos").cast("int").alias("pos"), "word", "n")
 
@@ -101,6 +118,15 @@ RUNNING_WORD_COUNT_SQL = (
     TOKENS_SQL + " SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS n FROM tokens"
 )
 
+WORD_INDEX_SQL = """WITH lines AS (
+  SELECT file_name, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(value, ' '), ' ') END AS parts FROM word_lines
+),
+counts AS (SELECT file_name, word, count(*) AS n FROM (SELECT file_name, unnest(parts) AS word FROM lines) GROUP BY ALL)
+SELECT file_name, word, n, count(*) OVER (PARTITION BY word) AS files,
+  n * ln((SELECT count(DISTINCT file_name) FROM word_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts"""
+
 WORD_COUNT_TOP_K_SQL = (
     TOKENS_SQL
     + ", counts AS (SELECT word, count(*) AS n FROM tokens WHERE word <> '' GROUP BY word)"

@@ -11,19 +11,9 @@ from streamlens.functions.time import epoch_seconds_of_ntz
 EVENT_ORDER = ("seq", "event_ts", "temperature")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The parquet table ``name`` stored in ``data_dir``.
-
-    A table stored as fewer splits than the cluster has cores (one small
-    file with a single row group, say) is spread round-robin so the work
-    before the first shuffle is not left to one task.  Large tables already
-    arrive in many splits and are read as they are.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The parquet table ``name`` stored in ``data_dir``, as a file or a folder of files."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def event_readings(events: DataFrame) -> DataFrame:

@@ -23,20 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.time import window_start
 from streamlens.operators.readings import parse_readings
-from streamlens.operators.scan import Running, keyed_scan, plan_blocks
+from streamlens.operators.scan import BROADCAST_BLOCKS_LIMIT, Running, keyed_scan, plan_blocks
 from streamlens.operators.words import tokenize
 from streamlens.sinks.text import labelled, pair_text
 from streamlens.streaming import stateful
 
 AVAILABLE_NOW = {"availableNow": True}
-DEFAULT_TIMEOUT = 1800
 
 
-def await_done(query: StreamingQuery, timeout: int = DEFAULT_TIMEOUT) -> None:
-    """Wait for a bounded run to finish; stop it and fail if it does not."""
-    if not query.awaitTermination(timeout):
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} still running after {timeout}s")
+def await_done(query: StreamingQuery) -> None:
+    """Wait for a bounded run to finish, however long it takes; raises if it fails."""
+    query.awaitTermination()
 
 
 def _start(writer, work: str, trigger: dict | None, name: str = "checkpoint") -> StreamingQuery:
@@ -232,7 +229,7 @@ def window_min_stream_job(
         blocks = plan_blocks(rows, block_col)
         scanned = keyed_scan(
             rows, [], order, blocks.of(block_col), [Running("_earlier", "max", ts, inclusive=False)],
-            broadcast_blocks=True,
+            broadcast_blocks=blocks.count <= BROADCAST_BLOCKS_LIMIT,
         )
         earlier = F.col("_earlier") if carry is None else F.greatest(F.col("_earlier"), F.lit(carry))
         end = window_start(F.col(ts), length) + F.lit(length)
@@ -376,18 +373,22 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def wall_clock_rising_job(readings: DataFrame, work: str, horizon_ms: int = 10_000, trigger: dict | None = None) -> StreamingQuery:
     """Rising-temperature alert with processing-time timers.
 
-    Timers live in the RocksDB state store, so they survive restarts; the
-    session must use that provider for new checkpoints.
+    Timers live in the RocksDB state store, so they survive restarts.  Only
+    this query uses that store; the session keeps its own setting.
     """
-    spark = readings.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    conf, key = readings.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, ROCKSDB_PROVIDER)
     alerts = readings.groupBy("id").transformWithStateInPandas(
         stateful.wall_clock_rising_processor(horizon_ms),
         "id string, fired_at_ms bigint",
         "Append",
         "ProcessingTime",
     )
-    return _start(alerts.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
+    try:
+        return _start(alerts.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
+    finally:
+        conf.set(key, before)
 
 
 def alert_message(id_col: Column, prev: Column, temp: Column) -> Column:
