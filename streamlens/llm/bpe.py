@@ -178,7 +178,6 @@ def encode(text: Column, path: str) -> Column:
         for ids, n in codec(path).table.encode_arrow(texts):
             parts.append(ids)
             counts.append(n)
-        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(parts)))
 
     return run.asNondeterministic()(text)

@@ -35,7 +35,7 @@ TYPICAL = 0.25
 SLOTS, PROBES = 1 << 20, 4
 
 # Characters looked up together; each takes about 100 bytes for a moment.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
 
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 

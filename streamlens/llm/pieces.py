@@ -95,7 +95,11 @@ def gather(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def chunks(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
-    """Consecutive ranges of rows whose sizes add up to about ``limit``; a larger row stands alone."""
+    """Consecutive ranges of rows whose sizes add up to about ``limit``; a larger row stands alone.
+
+    Called once for every batch, it first gives back what earlier batches left unused.
+    """
+    pa.default_memory_pool().release_unused()
     block = np.cumsum(sizes) // max(1, limit)
     cuts = np.flatnonzero(np.diff(block)) + 1
     return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])) if len(sizes) else []
