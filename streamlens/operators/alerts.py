@@ -24,6 +24,11 @@ def _differs(temp: Column, prev: Column, threshold: float) -> Column:
     return ~F.isnan(step) & (step > F.lit(threshold))
 
 
+def jumps(scanned: DataFrame, threshold: float, value: str = "temperature") -> DataFrame:
+    """Rows whose ``value`` differs from a known ``prev_temperature`` by more than ``threshold``."""
+    return scanned.filter(F.col("prev_temperature").isNotNull() & _differs(F.col(value), F.col("prev_temperature"), threshold))
+
+
 def temp_jump_alert(
     readings: DataFrame,
     block: Column,
@@ -41,8 +46,7 @@ def temp_jump_alert(
     ``value``.
     """
     scanned = keyed_scan(readings, keys, order, block, [Previous("prev_temperature", value, initial)])
-    alerts = scanned.filter(F.col("prev_temperature").isNotNull() & _differs(F.col(value), F.col("prev_temperature"), threshold))
-    return alerts.select(*carry, *keys, "prev_temperature", value)
+    return jumps(scanned, threshold, value).select(*carry, *keys, "prev_temperature", value)
 
 
 # Runs with more rises than this are chained by pointer jumping instead of

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.alerts import RISING_MESSAGE
 from streamlens.operators.readings import parse_readings
 from streamlens.plans.sensor_lines import TEMP_JUMP_ALERT_SQL
 from streamlens.session import fresh_dir
-from streamlens.sources.kafka import MESSAGE_ORDER, decoded_values, parse_messages
+from streamlens.sources.kafka import MESSAGE_ORDER, bad_messages, decoded_values, parse_messages
 from streamlens.sources.tables import read_table
 from streamlens.sources.landing import (
     MESSAGES_SCHEMA,
@@ -27,11 +26,6 @@ from streamlens.sources.landing import (
 )
 from streamlens.streaming import jobs
 
-KAFKA_READINGS_SCHEMA = (
-    "kafka_partition int, kafka_offset bigint, msg_time timestamp, id string, timestamp bigint, "
-    "temperature double, _order_us bigint"
-)
-
 
 def _lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     # As a pattern the path finds a table stored as one file and one stored as a folder of files.
@@ -64,6 +58,18 @@ def temp_jump_stream(spark: SparkSession, data_dir: str, threshold: float = 10.0
     return jobs.read_rows(spark, f"{work}/out", jobs.ALERT_ROWS).drop("batch_id")
 
 
+def alert_publish(
+    spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None, search_client_factory=None
+) -> DataFrame:
+    """Jump alerts as messages: sent to a topic and indexed where brokers and a search client are given."""
+    work = fresh_dir(spark, "alert-publish")
+    readings = jobs.parsed(reading_lines_stream(spark, data_dir))
+    jobs.await_done(jobs.alert_publish_job(
+        readings, work, bootstrap_servers=bootstrap_servers, search_client_factory=search_client_factory
+    ))
+    return jobs.read_rows(spark, f"{work}/out", "seq bigint, message string").drop("batch_id")
+
+
 def rolling_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running temperature sum per sensor computed on a stream."""
     work = fresh_dir(spark, "rolling-sum-stream")
@@ -84,13 +90,9 @@ def rising_temp_stream(spark: SparkSession, data_dir: str, horizon_seconds: int
     )
     query = jobs.rising_alert_stream_job(readings, work, horizon_seconds * 1_000_000, clock="clock_us")
     jobs.await_done(query)
-    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint").drop("batch_id")
-    everything = fired.unionByName(jobs.pending_deadlines(spark, work))
-    return everything.select(
-        "id",
-        F.timestamp_micros("fired_at").alias("fired_at"),
-        F.concat(F.lit("sensor"), F.col("id"), F.lit(RISING_MESSAGE)).alias("message"),
-    )
+    jobs.fire_pending(spark, work)
+    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint")
+    return fired.select("id", F.timestamp_micros("fired_at").alias("fired_at"), jobs.rising_message().alias("message"))
 
 
 def latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,19 +103,16 @@ def latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.latest_store_view(spark, work, "id string, seq bigint, timestamp bigint, temperature double")
 
 
-def _exact_windows(spark: SparkSession, readings: DataFrame, work: str, schema: str, **options) -> DataFrame:
+def _exact_windows(spark: SparkSession, readings: DataFrame, work: str, **options) -> DataFrame:
     jobs.await_done(jobs.window_min_stream_job(readings, work, **options))
-    stage_two = {k: v for k, v in options.items() if k != "block_col"}
-    jobs.flush_windows(spark, work, schema, options.get("length", 15), options.get("delay", 1))
-    jobs.await_done(jobs.closed_windows_job(spark, work, schema, **stage_two))
+    jobs.flush_windows(spark, work)
     return jobs.window_rows(spark, work)
 
 
 def window_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-second window minimum per sensor with a 1-second per-reading watermark."""
-    work = fresh_dir(spark, "window-min-stream")
     readings = jobs.parsed(reading_lines_stream(spark, data_dir))
-    return _exact_windows(spark, readings, work, READINGS_SCHEMA)
+    return _exact_windows(spark, readings, fresh_dir(spark, "window-min-stream"))
 
 
 def window_min_native(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +145,10 @@ def kafka_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact 15-second window minimum over topic readings."""
-    work = fresh_dir(spark, "topic-window-min")
-    readings = parse_messages(_topic(spark, data_dir)).withColumn("_order_us", F.unix_micros("msg_time"))
-    return _exact_windows(
-        spark, readings, work, KAFKA_READINGS_SCHEMA, order=MESSAGE_ORDER, block_col="_order_us"
-    )
+    """Exact 15-second window minimum over topic readings; other messages are quarantined."""
+    work, messages = fresh_dir(spark, "topic-window-min"), _topic(spark, data_dir)
+    jobs.await_done(jobs.quarantine_job(bad_messages(messages), work))
+    return _exact_windows(spark, parse_messages(messages), work, order=MESSAGE_ORDER, position=F.unix_micros("msg_time"))
 
 
 def kafka_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
@@ -160,7 +157,7 @@ def kafka_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0
     readings = parse_messages(_topic(spark, data_dir))
     query = jobs.jump_alert_stream_job(
         readings, work, threshold, order=MESSAGE_ORDER, carry=("kafka_partition", "kafka_offset"),
-        carry_schema="kafka_partition int, kafka_offset bigint",
+        position=F.unix_micros("msg_time"),
     )
     jobs.await_done(query)
     schema = "kafka_partition int, kafka_offset bigint, id string, prev_temperature double, temperature double"
@@ -188,7 +185,7 @@ def rising_temp_wall_clock(
     return fired.select(
         "id",
         F.timestamp_millis("fired_at_ms").alias("fired_at"),
-        F.concat(F.lit("sensor"), F.col("id"), F.lit(RISING_MESSAGE)).alias("message"),
+        jobs.rising_message().alias("message"),
     )
 
 

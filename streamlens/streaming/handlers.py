@@ -11,46 +11,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-
-
-def running_counts(count: int, rows: int) -> tuple[np.ndarray, int]:
-    """Counts ``count+1 .. count+rows`` for a key's next ``rows`` occurrences."""
-    n = np.arange(count + 1, count + rows + 1, dtype="int64")
-    return n, count + rows
-
-
-def running_sums(total: float | None, first: int | None, values: pd.Series, stamps: pd.Series):
-    """Running sums continuing from ``total``, and the key's first timestamp.
-
-    Sums are accumulated left to right, so NaN stays NaN once it appears and
-    Infinity plus -Infinity gives NaN.
-    """
-    start = 0.0 if total is None else float(total)
-    sums = np.cumsum(np.concatenate([[start], values.to_numpy(dtype="float64")]))[1:]
-    first_ts = int(stamps.iloc[0]) if first is None else int(first)
-    return sums, float(sums[-1]) if len(sums) else start, first_ts
-
-
-def jump_alerts(last: float | None, values: np.ndarray, threshold: float, initial: float | None):
-    """Indexes of rows that jump more than ``threshold`` from the previous value.
-
-    Returns (indexes, previous values for those rows, new last value).
-    Vectorised: each row's previous value is the row before it, the first
-    row's is ``last`` (or ``initial`` for a new key, or none).
-    """
-    values = np.asarray(values, dtype="float64")
-    if len(values) == 0:
-        return [], [], last
-    start = last if last is not None else initial
-    prev = np.concatenate([[np.nan if start is None else start], values[:-1]])
-    with np.errstate(invalid="ignore"):
-        step = np.abs(values - prev)
-        hit = ~np.isnan(step) & (step > threshold)
-    if start is None:
-        hit[0] = False
-    idx = np.flatnonzero(hit)
-    return idx.tolist(), prev[idx].tolist(), float(values[-1])
 
 
 def rising_timer(last: float, due: int | None, clock: int | None, times: np.ndarray, temps: np.ndarray, horizon: int):

@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.time import window_start
+from streamlens.operators.alerts import RISING_MESSAGE, jumps
 from streamlens.operators.readings import parse_readings
-from streamlens.operators.scan import BROADCAST_BLOCKS_LIMIT, Running, keyed_scan, plan_blocks
+from streamlens.operators.scan import BROADCAST_BLOCKS_LIMIT, First, Previous, Running, keyed_scan, plan_blocks
 from streamlens.operators.words import tokenize
 from streamlens.sinks.text import labelled, pair_text
 from streamlens.streaming import stateful
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Batch id of what is written after the last micro-batch.
+AFTER_INPUT = 1 << 40
+
 
 def await_done(query: StreamingQuery) -> None:
     """Wait for a bounded run to finish, however long it takes; raises if it fails."""
@@ -60,12 +64,61 @@ def batch_writer(out: str, text: Column | None = None, order: Sequence[str] = ()
 
 def read_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All rows a :func:`batch_writer` wrote, with their ``batch_id``."""
+    return _batches(spark, f"{out}/rows", schema)
+
+
+def _batches(spark: SparkSession, folder: str, schema: str, kind: str = "parquet") -> DataFrame:
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out}/rows")
+        return spark.read.schema(f"{schema}, batch_id bigint").format(kind).load(folder)
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
+_NEW, _AT = "_new", "_at"
+
+
+def carried_scan(
+    work: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[Running | Previous | First],
+    carry: Sequence[Column],
+    write: Callable[[DataFrame, int], None],
+    position: Column | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function whose keyed scans go on where the batch before ended.
+
+    ``carry`` folds all of a key's rows so far into one row with the columns
+    that ``steps`` read.  It is kept per batch id in ``work/carry`` and scanned
+    before the next batch's rows, so a busy key is still split into blocks, and
+    a replayed batch starts from the same values.  Only the newest folder there
+    is read; older ones may be deleted.  ``position`` is an integer that follows
+    ``order`` (default: its first column).
+    """
+    at = F.col(order[0]) if position is None else position
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = batch.select("*", F.lit(True).alias(_NEW), at.alias(_AT))
+            blocks = plan_blocks(rows, _AT, min_blocks=1)
+            if batch_id:
+                before = batch.sparkSession.read.parquet(f"{work}/carry/batch_id={batch_id - 1}")
+                rows = rows.unionByName(before.withColumn(_NEW, F.lit(False)), allowMissingColumns=True)
+            rows.groupBy(*keys).agg(*carry).write.mode("overwrite").parquet(f"{work}/carry/batch_id={batch_id}")
+            block = F.when(F.col(_NEW), blocks.of(_AT)).otherwise(F.lit(-(1 << 63)))
+            write(keyed_scan(rows, keys, [_NEW, *order], block, steps).filter(_NEW).drop(_NEW, _AT), batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+def _arrival(order: Sequence[str]) -> Column:
+    """Order of a carried row and a batch's own rows."""
+    return F.struct(_NEW, *order)
+
+
 # --- word counts ------------------------------------------------------------
 
 WORD_ROWS = "line_id bigint, pos int, word string, n bigint"
@@ -73,10 +126,14 @@ WORD_ROWS = "line_id bigint, pos int, word string, n bigint"
 
 def word_count_stream_job(lines: DataFrame, work: str, label: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Running count per word occurrence; rows and ``label> (word,n)`` lines."""
-    counted = stateful.running_count_stream(tokenize(lines, keep=("line_id",)))
+    tokens = tokenize(lines, keep=("line_id",)).withColumn("one", F.lit(1).cast("bigint"))
     text = labelled(pair_text(F.col("word"), F.col("n")), label)
-    writer = counted.writeStream.foreachBatch(batch_writer(f"{work}/out", text, ("line_id", "pos")))
-    return _start(writer, work, trigger)
+    write = batch_writer(f"{work}/out", text, ("line_id", "pos"))
+    count = carried_scan(
+        work, ["word"], ["line_id", "pos"], [Running("n", "sum", "one")], [F.sum("one").alias("one")],
+        lambda rows, batch_id: write(rows.select("line_id", "pos", "word", "n"), batch_id),
+    )
+    return _start(tokens.writeStream.foreachBatch(count), work, trigger)
 
 
 def word_count_stream_rows(spark: SparkSession, work: str) -> DataFrame:
@@ -106,32 +163,62 @@ def parsed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_readings(lines, keep=keep)
 
 
+def _jump_scan(
+    work: str, write: Callable[[DataFrame, int], None], threshold: float, initial: float | None = None,
+    order: Sequence[str] = ("seq",), carry: Sequence[str] = ("seq",), position: Column | None = None,
+) -> Callable[[DataFrame, int], None]:
+    last = F.max_by("temperature", _arrival(order)).alias("temperature")
+    return carried_scan(
+        work, ["id"], order, [Previous("prev_temperature", "temperature", initial)], [last],
+        lambda rows, batch_id: write(jumps(rows, threshold).select(*carry, "id", "prev_temperature", "temperature"), batch_id),
+        position,
+    )
+
+
 def jump_alert_stream_job(
     readings: DataFrame, work: str, threshold: float = 10.0, trigger: dict | None = None, **options
 ) -> StreamingQuery:
-    """Jump alerts with per-sensor state kept in the checkpoint.
+    """Jump alerts that remember every sensor's last temperature between batches.
 
     Starting the job again with the same ``work`` folder resumes it: Spark
-    restores the source offsets and every sensor's last temperature, so the
+    restores the source offsets and the job the last temperatures, so the
     resumed run emits only the alerts of new readings, compared with the
     readings seen before the stop.
     """
-    alerts = stateful.jump_alert_stream(readings, threshold, **options)
-    return _start(alerts.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
+    scan = _jump_scan(work, batch_writer(f"{work}/out"), threshold, **options)
+    return _start(readings.writeStream.foreachBatch(scan), work, trigger)
 
 
 def rolling_sum_stream_job(readings: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running temperature sum per sensor, one row per reading."""
-    sums = stateful.rolling_sum_stream(readings)
-    return _start(sums.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
+    """Running temperature sum per sensor, one row per reading, with the sensor's first timestamp."""
+    write = batch_writer(f"{work}/out")
+    scan = carried_scan(
+        work, ["id"], ["seq"],
+        [Running("_sum", "sum", "temperature"), First("_first", "timestamp")],
+        [F.sum("temperature").alias("temperature"), F.min_by("timestamp", _arrival(["seq"])).alias("timestamp")],
+        lambda rows, batch_id: write(
+            rows.select("seq", "id", F.col("_first").alias("timestamp"), F.col("_sum").alias("temperature")), batch_id
+        ),
+    )
+    return _start(readings.writeStream.foreachBatch(scan), work, trigger)
 
 
 def rising_alert_stream_job(
     readings: DataFrame, work: str, horizon: int, trigger: dict | None = None, **options
 ) -> StreamingQuery:
-    """Rising-temperature timer; firings written as rows."""
+    """Rising-temperature timer; firings written as rows and as message lines."""
     fired = stateful.rising_alert_stream(readings, horizon, **options)
-    return _start(fired.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
+    return _start(fired.writeStream.foreachBatch(batch_writer(f"{work}/out", rising_message())), work, trigger)
+
+
+def rising_message() -> Column:
+    """The text of a rising-temperature alert."""
+    return F.concat(F.lit("sensor"), F.col("id"), F.lit(RISING_MESSAGE))
+
+
+def fire_pending(spark: SparkSession, work: str) -> None:
+    """Write the alerts of all deadlines still pending, once the input has ended for good."""
+    batch_writer(f"{work}/out", rising_message())(pending_deadlines(spark, work), AFTER_INPUT)
 
 
 def pending_deadlines(spark: SparkSession, work: str, key: str = "id") -> DataFrame:
@@ -175,26 +262,6 @@ def latest_store_view(spark: SparkSession, work: str, schema: str, key: str = "i
 # --- event-time windows ---------------------------------------------------------
 
 
-def _carry_before(spark: SparkSession, work: str, batch_id: int):
-    """Largest event time of all micro-batches before ``batch_id``.
-
-    Each batch records the running value, so the previous batch's record is
-    enough; the full history is read only when that record is missing.
-    """
-    try:
-        row = spark.read.schema("value bigint").json(f"{work}/carry/batch_id={batch_id - 1}").first()
-        if row is not None:
-            return row[0]
-    except AnalysisException:
-        pass
-    try:
-        carries = spark.read.schema("value bigint, batch_id bigint").json(f"{work}/carry")
-    except AnalysisException:
-        return None
-    row = carries.filter(F.col("batch_id") < batch_id).agg(F.max_by("value", "batch_id")).first()
-    return None if row is None else row[0]
-
-
 def window_min_stream_job(
     readings: DataFrame,
     work: str,
@@ -202,49 +269,72 @@ def window_min_stream_job(
     delay: int = 1,
     keys: Sequence[str] = ("id",),
     order: Sequence[str] = ("seq",),
-    block_col: str = "seq",
+    position: Column | None = None,
     ts: str = "timestamp",
     value: str = "temperature",
-    units_per_second: int = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """First stage of the exact window job: mark late readings.
+    """Window minimum under a watermark that advances with every reading.
 
     Before each reading the watermark is the largest event time of all
-    earlier readings minus ``delay``.  Each micro-batch continues from the
-    largest event time of the batches before it (kept per batch id in the
-    work folder) and computes the in-batch running maximum with a blocked
-    scan.  Kept readings go to ``kept/``, dropped ones to ``late/``; the
-    second stage, :func:`closed_windows_job`, aggregates ``kept/``.
+    earlier readings minus ``delay``.  A micro-batch goes on from what the one
+    before left in the work folder: the largest event time (``newest/``) and
+    one row per open window (``open/``).  Readings whose window had closed go
+    to ``late/``; windows that have closed go to ``windows/``, each once.
+    Event times are integers throughout.  :func:`flush_windows` emits the
+    windows left open when the input ends.
     """
     spark = readings.sparkSession
-
-    def mark(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is written once to the work folder and read back,
-        # so the scan, its per-block totals and both outputs read one copy.
-        stage = f"{work}/stage/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(stage)
-        rows = spark.read.parquet(stage)
-        carry = _carry_before(spark, work, batch_id)
-        blocks = plan_blocks(rows, block_col)
-        scanned = keyed_scan(
-            rows, [], order, blocks.of(block_col), [Running("_earlier", "max", ts, inclusive=False)],
-            broadcast_blocks=blocks.count <= BROADCAST_BLOCKS_LIMIT,
-        )
-        earlier = F.col("_earlier") if carry is None else F.greatest(F.col("_earlier"), F.lit(carry))
-        end = window_start(F.col(ts), length) + F.lit(length)
-        marked = scanned.withColumn("watermark", (earlier - F.lit(delay)).cast("bigint")).withColumn(
-            "late", F.coalesce(end <= F.col("watermark"), F.lit(False))
-        )
-        marked.filter(~F.col("late")).drop("late", "watermark").write.mode("overwrite").parquet(
-            f"{work}/kept/batch_id={batch_id}"
-        )
-        marked.filter("late").drop("late").write.mode("overwrite").parquet(f"{work}/late/rows/batch_id={batch_id}")
-        top = rows.agg(F.max(ts)).first()[0]
-        newest = top if carry is None else (carry if top is None else max(carry, top))
-        spark.createDataFrame([(newest,)], "value bigint").write.mode("overwrite").json(f"{work}/carry/batch_id={batch_id}")
-
-    return _start(readings.writeStream.foreachBatch(mark), work, trigger, "mark-checkpoint")
+    groups = [*keys, "window_start"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = batch.withColumn(_AT, F.col(order[0]) if position is None else position)
+            before = spark.read.json(f"{work}/newest/batch_id={batch_id - 1}", "value bigint").first()[0] if batch_id else None
+            newest = max((t for t in (before, rows.agg(F.max(ts)).first()[0]) if t is not None), default=None)
+            blocks = plan_blocks(rows, _AT)
+            scanned = keyed_scan(
+                rows, [], order, blocks.of(_AT), [Running("_earlier", "max", ts, inclusive=False)],
+                broadcast_blocks=blocks.count <= BROADCAST_BLOCKS_LIMIT,
+            )
+            watermark = F.greatest("_earlier", F.lit(before).cast("bigint")) - F.lit(delay)
+            marked = scanned.select(*batch.columns, window_start(F.col(ts), length).alias("window_start"), watermark.alias("watermark"))
+            late = F.coalesce(F.col("window_start") + F.lit(length) <= F.col("watermark"), F.lit(False))
+            marked.filter(late).drop("window_start").write.mode("overwrite").parquet(f"{work}/late/rows/batch_id={batch_id}")
+            parts = marked.filter(~late).select(
+                *groups, F.struct(*order, F.col(ts).alias("_ts")).alias("_last"), F.col(value).alias("_min"), F.col(value).alias("_max")
+            )
+            if batch_id:
+                parts = parts.unionByName(spark.read.parquet(f"{work}/open/batch_id={batch_id - 1}").drop("_closed"))
+            closed = F.col("window_start") + F.lit(length) <= F.lit(newest).cast("bigint") - F.lit(delay)
+            merged = parts.groupBy(*groups).agg(F.max("_last").alias("_last"), F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+            merged = merged.withColumn("_closed", F.coalesce(closed, F.lit(False))).persist()
+            try:
+                merged.filter(~F.col("_closed")).write.mode("overwrite").parquet(f"{work}/open/batch_id={batch_id}")
+                batch_writer(f"{work}/windows")(_window_result(merged.filter("_closed"), groups, ts, value), batch_id)
+            finally:
+                merged.unpersist()
+            spark.createDataFrame([(newest,)], "value bigint").write.mode("overwrite").json(f"{work}/newest/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return _start(readings.writeStream.foreachBatch(step), work, trigger)
+
+
+def _window_result(windows: DataFrame, groups: Sequence[str], ts: str, value: str) -> DataFrame:
+    # NaN sorts above all numbers: the largest value tells whether there is one.
+    lowest = F.when(F.isnan("_max"), F.lit(float("nan"))).otherwise(F.col("_min"))
+    return windows.select(*groups, F.col("_last._ts").alias(ts), lowest.alias(value))
+
+
+def flush_windows(spark: SparkSession, work: str, keys: Sequence[str] = ("id",), ts: str = "timestamp",
+                  value: str = "temperature") -> None:
+    """Emit the windows still open, once the input has ended for good."""
+    last = _batches(spark, f"{work}/newest", "value bigint", "json").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        left = spark.read.parquet(f"{work}/open/batch_id={last}")
+        batch_writer(f"{work}/windows")(_window_result(left, [*keys, "window_start"], ts, value), AFTER_INPUT)
 
 
 def _event_time(ts: Column, units_per_second: int) -> Column:
@@ -261,64 +351,6 @@ def event_time_watermark(
     return stamped.withWatermark(out, f"{delay * 1000 // units_per_second} milliseconds")
 
 
-def closed_windows_job(
-    spark: SparkSession,
-    work: str,
-    schema: str,
-    length: int = 15,
-    delay: int = 1,
-    keys: Sequence[str] = ("id",),
-    order: Sequence[str] = ("seq",),
-    ts: str = "timestamp",
-    value: str = "temperature",
-    units_per_second: int = 1,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Second stage: Spark's windowed aggregation over the kept readings.
-
-    Each window is emitted once, when Spark's watermark passes its end.
-    That watermark trails the per-reading one, so it drops nothing the first
-    stage kept.  :func:`flush_windows` closes the windows left open when
-    the input ends.
-    """
-    kept = spark.readStream.schema(f"{schema}, batch_id bigint").parquet(f"{work}/kept")
-    per_second = f"{length * 1000 // units_per_second} milliseconds"
-    events = event_time_watermark(kept, ts, delay, units_per_second, "_event_time")
-    agg = events.groupBy(*keys, F.window("_event_time", per_second).alias("_w")).agg(
-        F.max_by(F.col(ts), F.struct(*[F.col(c) for c in order])).alias(ts),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
-    )
-    start = F.expr(f"unix_micros(_w.start) div {1_000_000 // units_per_second}")
-    rows = agg.select(
-        *keys,
-        start.cast("bigint").alias("window_start"),
-        ts,
-        F.when(F.isnan("_max"), F.lit(float("nan"))).otherwise(F.col("_min")).alias(value),
-    )
-    writer = rows.writeStream.outputMode("append").foreachBatch(batch_writer(f"{work}/windows"))
-    return _start(writer, work, trigger, "window-checkpoint")
-
-
-def flush_windows(spark: SparkSession, work: str, schema: str, length: int, delay: int, ts: str = "timestamp",
-                  keys: Sequence[str] = ("id",)) -> None:
-    """Close every window at the end of the input.
-
-    Appends one end marker to ``kept/`` far enough after the newest reading
-    that the watermark passes every real window; the marker has null keys,
-    and its own window never closes.  Use it only when the input has ended
-    for good (a bounded replay): readings added to the same work folder
-    afterwards would all be behind the moved watermark.
-    """
-    newest = _carry_before(spark, work, 1 << 62)
-    if newest is None:
-        return
-    marker = {c.split()[0]: None for c in schema.split(",")}
-    marker[ts] = int(newest) + 2 * length + delay + 1
-    row = spark.createDataFrame([tuple(marker.values())], schema)
-    row.write.mode("overwrite").parquet(f"{work}/kept/batch_id={1 << 40}")
-
-
 def window_rows(spark: SparkSession, work: str, keys: Sequence[str] = ("id",), ts: str = "timestamp",
                 value: str = "temperature", key_type: str = "string") -> DataFrame:
     schema = ", ".join([f"{k} {key_type}" for k in keys] + ["window_start bigint", f"{ts} bigint", f"{value} double"])
@@ -367,6 +399,11 @@ def topic_ingest_job(decoded: DataFrame, work: str, trigger: dict | None = None)
     return _start(writer, work, trigger)
 
 
+def quarantine_job(bad: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the messages that are no readings in ``work/bad``."""
+    return _start(bad.writeStream.foreachBatch(batch_writer(f"{work}/bad")), work, trigger, "bad-checkpoint")
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -417,15 +454,12 @@ def alert_publish_job(
     from streamlens.sinks.kafka import kafka_sink
     from streamlens.sinks.search import search_index_sink
 
-    alerts = stateful.jump_alert_stream(readings, threshold)
-    messages = alerts.select(
-        "seq", alert_message(F.col("id"), F.col("prev_temperature"), F.col("temperature")).alias("message")
-    )
+    message = alert_message(F.col("id"), F.col("prev_temperature"), F.col("temperature")).alias("message")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(alerts: DataFrame, batch_id: int) -> None:
         rows = f"{work}/out/rows/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(rows)
-        written = batch.sparkSession.read.parquet(rows)
+        alerts.select("seq", message).write.mode("overwrite").parquet(rows)
+        written = alerts.sparkSession.read.parquet(rows)
         if bootstrap_servers:
             kafka_sink(written, bootstrap_servers, topic, value="message", key="seq")
         if search_client_factory is not None:
@@ -433,4 +467,4 @@ def alert_publish_job(
                 written, search_client_factory, index=index, doc_type="alert", id_col="seq", fields=("message",)
             )
 
-    return _start(messages.writeStream.foreachBatch(publish), work, trigger)
+    return _start(readings.writeStream.foreachBatch(_jump_scan(work, publish, threshold)), work, trigger)

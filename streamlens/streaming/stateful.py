@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.streaming import handlers
@@ -39,93 +38,6 @@ def _keyed(
     return df.groupBy(*keys).applyInPandasWithState(run, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def running_count_stream(
-    tokens: DataFrame, key: str = "word", order: Sequence[str] = ("line_id", "pos"),
-    out_schema: str = "line_id long, pos int, word string, n long",
-) -> DataFrame:
-    """Every occurrence with ``n``, its key's count so far (state: the count)."""
-    columns = [f.split()[0] for f in out_schema.split(",")]
-
-    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
-        count = int(state.get[0]) if state.exists else 0
-        n, count = handlers.running_counts(count, len(rows))
-        state.update((count,))
-        return rows.assign(n=n)[columns]
-
-    return _keyed(tokens, [key], order, out_schema, "n long", step)
-
-
-def _nan_flag(values) -> np.ndarray:
-    return np.isnan(np.asarray(values, dtype="float64"))
-
-
-def rolling_sum_stream(
-    readings: DataFrame, key: str = "id", order: Sequence[str] = ("seq",), value: str = "temperature", first_of: str = "timestamp"
-) -> DataFrame:
-    """Running sum per key, the key's first ``first_of`` on every row
-    (state: the sum and the first value).
-
-    Arrow turns NaN from pandas into null, so NaN travels as a flag beside
-    the value, both in the output and in the state.
-    """
-
-    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
-        if state.exists:
-            total, total_nan, first = state.get
-            total = float("nan") if total_nan else float(total)
-        else:
-            total, first = None, None
-        sums, total, first = handlers.running_sums(total, first, rows[value], rows[first_of])
-        state.update((None if np.isnan(total) else total, bool(np.isnan(total)), first))
-        return pd.DataFrame(
-            {
-                "seq": rows["seq"],
-                key: rows[key],
-                first_of: np.full(len(rows), first, dtype="int64"),
-                value: sums,
-                "_nan": _nan_flag(sums),
-            }
-        )
-
-    schema = f"seq long, {key} string, {first_of} long, {value} double, _nan boolean"
-    out = _keyed(readings, [key], order, schema, "total double, total_nan boolean, first long", step)
-    fixed = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col(value))
-    return out.withColumn(value, fixed).drop("_nan")
-
-
-def jump_alert_stream(
-    readings: DataFrame,
-    threshold: float = 10.0,
-    initial: float | None = None,
-    key: str = "id",
-    order: Sequence[str] = ("seq",),
-    carry: Sequence[str] = ("seq",),
-    carry_schema: str = "seq long",
-    value: str = "temperature",
-) -> DataFrame:
-    """Alerts when a key's reading differs from its previous one by more
-    than ``threshold`` (state: the last value)."""
-    carry = list(carry)
-
-    def step(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
-        last = None
-        if state.exists:
-            stored, is_nan = state.get
-            last = float("nan") if is_nan else float(stored)
-        temps = rows[value].to_numpy(dtype="float64")
-        idx, prevs, last = handlers.jump_alerts(last, temps, threshold, initial)
-        state.update((None if np.isnan(last) else last, bool(np.isnan(last))))
-        hit = rows.iloc[idx]
-        out = hit[carry].copy()
-        out[key] = hit[key].to_numpy()
-        out["prev_temperature"] = np.asarray(prevs, dtype="float64")
-        out[value] = hit[value].to_numpy(dtype="float64")
-        return out
-
-    schema = f"{carry_schema}, {key} string, prev_temperature double, {value} double"
-    return _keyed(readings, [key], order, schema, "last double, last_nan boolean", step)
-
-
 def rising_alert_stream(
     readings: DataFrame,
     horizon: int,

@@ -87,6 +87,39 @@ def test_jump_and_rolling_streams_carry_state(spark, scratch):
         assert (math.isnan(v) and math.isnan(sums[k][1])) or sums[k][1] == v
 
 
+def jumps_in_a_loop(values, threshold):
+    """(seq, previous) of every jump, the first value silent."""
+    pairs = enumerate(zip(values, values[1:]), start=2)
+    return [(i, a) for i, (a, b) in pairs if not math.isnan(abs(b - a)) and abs(b - a) > threshold]
+
+
+def test_carried_values_match_a_loop_over_odd_numbers(spark, scratch):
+    values = [0.0, 12.0, math.nan, 5.0, math.inf, math.inf, -math.inf, 30.5, -20.0, -20.0, 5.0, 15.0, 15.1, 0.0]
+    rows = [(i + 1, f"s, {9 - i}, {'Infinity' if v == math.inf else '-Infinity' if v == -math.inf else 'NaN' if v != v else v}")
+            for i, v in enumerate(values)]
+    for i, (a, b) in enumerate([(0, 1), (1, 3), (3, 9), (9, 14)]):
+        land_lines(f"{scratch}/landing", f"f{i}", rows[a:b])
+    jobs.await_done(jobs.jump_alert_stream_job(jobs.parsed(stream(spark, f"{scratch}/landing", READING_LINES_SCHEMA)), f"{scratch}/jump"))
+    got = jobs.read_rows(spark, f"{scratch}/jump/out", jobs.ALERT_ROWS).orderBy("seq").collect()
+    assert [(r.seq, r.prev_temperature) for r in got] == jumps_in_a_loop(values, 10.0)
+    jobs.await_done(jobs.rolling_sum_stream_job(jobs.parsed(stream(spark, f"{scratch}/landing", READING_LINES_SCHEMA)), f"{scratch}/sum"))
+    sums = jobs.read_rows(spark, f"{scratch}/sum/out", READINGS_SCHEMA).orderBy("seq").collect()
+    assert [r.temperature for r in sums[:2]] == [0.0, 12.0] and all(math.isnan(r.temperature) for r in sums[2:])
+    assert {r.timestamp for r in sums} == {9}
+
+
+def test_window_stream_takes_any_64_bit_time(spark, scratch):
+    values = ["k, -9000000000000000, 4", "k, 10, 9", "k, 1700000000000000, 1", "k, 12, 3"]
+    for i, v in enumerate(values):
+        land_lines(f"{scratch}/landing", f"f{i}", [(i + 1, v)])
+    jobs.await_done(jobs.window_min_stream_job(jobs.parsed(stream(spark, f"{scratch}/landing", READING_LINES_SCHEMA)), f"{scratch}/work"))
+    emitted = {r.timestamp for r in jobs.window_rows(spark, f"{scratch}/work").collect()}
+    jobs.flush_windows(spark, f"{scratch}/work")
+    got = sorted((r.timestamp, r.temperature) for r in jobs.window_rows(spark, f"{scratch}/work").collect())
+    assert emitted == {-9000000000000000, 10}
+    assert got == [(-9000000000000000, 4.0), (10, 9.0), (1700000000000000, 1.0)]
+
+
 def test_rising_stream_with_pending_deadlines(spark, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     values = ["s, 0, 1", "s, 5, 2", "t, 1, 5", "s, 12, 3", "t, 20, 4", "s, 30, 0.5", "u, 31, 7"]
@@ -97,6 +130,9 @@ def test_rising_stream_with_pending_deadlines(spark, scratch):
     jobs.await_done(jobs.rising_alert_stream_job(readings, work, 10))
     fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint").drop("batch_id")
     got = sorted(tuple(r) for r in fired.unionByName(jobs.pending_deadlines(spark, work)).collect())
+    jobs.fire_pending(spark, work)
+    assert sorted(tuple(r) for r in jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint").drop("batch_id").collect()) == got
+    assert spark.read.text(f"{work}/out/lines").filter(F.col("value").startswith("sensor")).count() == 4
     batch = parse_readings(lines_frame(spark, values))
     expected = sorted(tuple(r) for r in rising_temp_alert(batch, seq_block("seq", 2), 10).collect())
     assert got == expected == [("s", 10), ("s", 22), ("t", 11), ("u", 41)]
@@ -111,8 +147,7 @@ def test_exact_window_stream_equals_batch(spark, scratch):
         land_lines(landing, f"f{i:02d}", [(i + 1, v)])
     readings = jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA))
     jobs.await_done(jobs.window_min_stream_job(readings, work))
-    jobs.flush_windows(spark, work, READINGS_SCHEMA, 15, 1)
-    jobs.await_done(jobs.closed_windows_job(spark, work, READINGS_SCHEMA))
+    jobs.flush_windows(spark, work)
     got = sorted(tuple(r) for r in jobs.window_rows(spark, work).collect())
     batch = parse_readings(lines_frame(spark, LATE))
     expected = sorted(tuple(r) for r in window_min_with_watermark(batch, Blocks(2, 4)).select("id", "window_start", "timestamp", "temperature").collect())
@@ -202,12 +237,10 @@ def test_exact_window_stream_resumes_after_stop(spark, scratch):
     for i, v in enumerate(LATE[:3]):
         land_lines(landing, f"f{i:02d}", [(i + 1, v)])
     jobs.await_done(jobs.window_min_stream_job(jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)), work))
-    jobs.await_done(jobs.closed_windows_job(spark, work, READINGS_SCHEMA))
     for i, v in enumerate(LATE[3:], start=3):
         land_lines(landing, f"f{i:02d}", [(i + 1, v)])
     jobs.await_done(jobs.window_min_stream_job(jobs.parsed(stream(spark, landing, READING_LINES_SCHEMA)), work))
-    jobs.flush_windows(spark, work, READINGS_SCHEMA, 15, 1)
-    jobs.await_done(jobs.closed_windows_job(spark, work, READINGS_SCHEMA))
+    jobs.flush_windows(spark, work)
     got = sorted(tuple(r) for r in jobs.window_rows(spark, work).collect())
     batch = parse_readings(lines_frame(spark, LATE))
     expected = sorted(tuple(r) for r in window_min_with_watermark(batch, Blocks(2, 4)).select("id", "window_start", "timestamp", "temperature").collect())
