@@ -143,16 +143,13 @@ def keyed_scan(
     block are scanned together.  ``broadcast_blocks`` sends the per-block
     table to every task, which is right only when its size is known to be
     small (for example a global scan, whose table has one row per block).
-    Rows with a null key or block are left out.
+    Key columns must not be null.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     part = keys + [BLOCK]
     data = df.withColumn(BLOCK, block)
-    # Stated here, what the join below asks of its keys holds for both uses of the rows, which then share one shuffle.
-    for c in part:
-        data = data.filter(F.col(c).isNotNull())
     inner_w = Window.partitionBy(*part).orderBy(*order_cols)
     blocks_w = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
     # Scans over later rows run backwards: a frame from the current row to
@@ -186,23 +183,19 @@ def keyed_scan(
             block_aggs.append(F.max_by(step.col, order_key).alias(blk))
             carry_exprs.append(F.lag(blk).over(blocks_w).alias(carry))
         elif isinstance(step, First):
-            # Read here too, the column is part of the shared shuffle.
-            inner_exprs.append(F.first(step.col).over(inner_w.rowsBetween(unb_pre, 0)).alias(inner))
             block_aggs.append(F.min_by(step.col, order_key).alias(blk))
-            carry_exprs.append(F.first(blk).over(blocks_w.rowsBetween(unb_pre, -1)).alias(carry))
-            carry_exprs.append((F.row_number().over(blocks_w) > 1).alias(f"_scan_later{i}"))
+            carry_exprs.append(F.first(blk).over(blocks_w.rowsBetween(unb_pre, 0)).alias(carry))
         else:
             raise TypeError(f"unknown scan step {step!r}")
     if need_row:
         inner_exprs.append(F.row_number().over(inner_w).alias(_ROW))
 
     scanned = data.select("*", *inner_exprs)
-    # Block totals come from the scanned rows, which are already partitioned
-    # by (key, block): the input is shuffled once and computed once.
+    # Block totals follow the same (key, block) partitioning as the scanned rows.
     carries = scanned.groupBy(*part).agg(*block_aggs).select(*part, *carry_exprs)
     if broadcast_blocks:
         carries = F.broadcast(carries)
-    joined = scanned.join(carries, on=part)
+    joined = scanned.join(carries, on=part, how="left")
 
     outputs: list[Column] = []
     for i, step in enumerate(steps):
@@ -216,7 +209,7 @@ def keyed_scan(
             if step.default is not None:
                 value = F.coalesce(value, F.lit(step.default))
         else:
-            value = F.when(F.col(f"_scan_later{i}"), carry).otherwise(inner)
+            value = carry
         outputs.append(value.alias(step.out))
     temp = [c for c in joined.columns if c.startswith("_scan_")]
     return joined.select(*[c for c in joined.columns if c not in temp], *outputs)
