@@ -1,20 +1,26 @@
 """Language-model scores from a weighted backoff automaton.
 
-Words are counted over the whole corpus.  N-grams that make up a fixed share
-of all tokens become states of an automaton: arcs carry discounted
-log-probabilities, and a failure arc leads from a state to its shorter context
-at the cost of a backoff weight.  A text is read once from left to right; the
-state moves along and log-probabilities add up.  Words too rare for the
-automaton, most of the vocabulary, fall through to the empty context, and a
-join with the word counts gives their probability.
+The model has every word of the corpus and every longer n-gram seen at least
+twice; its size grows with the corpus and it lies in stored tables.  N-grams that
+make up a fixed share of all tokens become states of an automaton: arcs carry
+discounted log-probabilities, and a failure arc leads from a state to its shorter
+context at the cost of a backoff weight.  A text is read once from left to right;
+the state moves along and log-probabilities add up.
+
+All other n-grams are joined.  A text's score is a sum over the n-grams in it:
+each adds what it changes against its shorter form, which is its own
+log-probability and backoff weight less those that it replaces.  So the join may
+add the rare n-grams in any order, and the result does not depend on which
+n-grams the automaton has.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.columns import crc_bucket, documents, per_worker, stored
+from streamlens.llm.columns import crc_bucket, documents, per_worker
 from streamlens.llm.pieces import Numbering, chunks
+from streamlens.session import fresh_dir
 
 ORDER = 3
 
@@ -31,6 +38,12 @@ ORDER = 3
 # the automaton.  At most one n-gram for each such share can be.
 WORD_SHARE, NGRAM_SHARE = 1e-6, 1e-5
 
+# Count from which on an n-gram of two or more words is part of the model.
+LEAST = 2
+
+# Numbers of 64 bits in a filter of keys, as a power of two.
+FILTER_BITS = 21
+
 # Added to every count of a word, and taken off the count of longer n-grams.
 ADDED, DISCOUNT = 0.1, 0.5
 
@@ -67,26 +80,78 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def gram_ids(words: np.ndarray, end: int, size: int, tables: list[np.ndarray]) -> np.ndarray:
-    """At each position the row of the n-gram that starts there in the last table, or -1.
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """The 64-bit keys of words, as ``xxhash64`` gives them in Spark."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)).view(np.int64)
+
+
+END_KEY = xxhash.xxh64_intdigest(END, 42)
+
+
+def join_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from those of their parts without the last and without the first word."""
+    x = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
+
+
+def gram_keys(words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key of the n-gram that starts at each position, and whether it lies within one text."""
+    keys, inside = words, np.ones(len(words), bool)
+    for k in range(1, n):
+        inside = inside[:-1] & inside[1:] if k > 1 else words[:-1].view(np.uint64) != np.uint64(END_KEY)
+        keys = join_keys(keys[:-1], keys[1:])
+    return keys, inside
+
 
-    ``tables`` hold the sorted keys of 2-grams, 3-grams and so on; a key is the
-    row of the n-gram without its last word, times ``size``, plus that word.
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits of a fixed number of slots, set where a key of the column ``key`` falls.
+
+    It only saves work: a key whose bit is not set is not in the table, one
+    whose bit is set may be.
     """
-    grams = words
-    for k, keys in enumerate(tables, 1):
-        candidate = candidate_keys(grams, words, end, size, k)
-        at = np.minimum(np.searchsorted(keys, candidate), max(0, len(keys) - 1))
-        grams = np.where((candidate >= 0) & (keys[at] == candidate), at, -1) if len(keys) else np.full(len(candidate), -1)
-    return grams
+    slots = keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - FILTER_BITS})").alias("slot"))
+    found = slots.agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS, np.uint64)
+    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the table of the filter."""
+    k = keys.view(np.uint64)
+    return (bits[k >> np.uint64(64 - FILTER_BITS)] >> (k & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def candidate_keys(grams: np.ndarray, words: np.ndarray, end: int, size: int, k: int) -> np.ndarray:
-    """Keys of the (k + 1)-grams whose first and last k words are known n-grams; else -1."""
-    known = (grams[:-1] >= 0) & (grams[1:] >= 0)
-    if k == 1:
-        known &= words[:-1] != end
-    return np.where(known, grams[:-1] * size + words[k:], -1)
+def count_grams(texts: DataFrame, n: int, shorter: DataFrame) -> DataFrame:
+    """N-grams of ``n`` words seen at least ``LEAST`` times: (context, rest, key, n).
+
+    ``context`` and ``rest`` are the keys of the n-gram without its last and
+    without its first word.  Both are seen as often, so n-grams with a part
+    that is not in ``shorter`` often enough need not be counted.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(key_filter(shorter.filter(F.col("n") >= LEAST)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens in _text_chunks(batch, 0):
+                index = Numbering()
+                ids = np.fromiter((index[w] for t in tokens for w in t), np.int64)
+                parts, inside = gram_keys(word_keys(list(index))[ids], n - 1)
+                often = inside & passes(shared.value, parts)
+                at = np.flatnonzero(often[:-1] & often[1:])
+                if n == 2:
+                    at = at[parts[at].view(np.uint64) != np.uint64(END_KEY)]
+                _, first, times = np.unique(join_keys(parts[at], parts[at + 1]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(parts[at[first]]), pa.array(parts[at[first] + 1]), pa.array(times)], ["context", "rest", "n"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.append_column("key", pa.array(join_keys(b["context"].to_numpy(), b["rest"].to_numpy())))
+
+    counts = texts.select("text").mapInArrow(count, "context long, rest long, n long").groupBy("context", "rest").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") >= LEAST).mapInArrow(name, "context long, rest long, n long, key long")
 
 
 @dataclass
@@ -132,42 +197,37 @@ class Automaton:
         return out
 
 
-def build_automaton(counts: np.ndarray, total: int, distinct: int, tables: list[tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """The automaton of the frequent words' counts and of the longer n-grams' (keys, counts)."""
-    size = len(counts)
-    prob = [(counts + ADDED) / (total + ADDED * (distinct + 1))]
-    shorter = [np.zeros(size, np.int64)]  # row of each n-gram without its first word
-    all_counts, parents, last = [counts, *(c for _, c in tables)], [None], [np.arange(size)]
-    for k, (keys, n) in enumerate(tables, 1):
-        parent, word = keys // size, keys % size
-        parents.append(parent)
-        last.append(word)
-        shorter.append(word if k == 1 else np.searchsorted(tables[k - 2][0], shorter[k - 1][parent] * size + word))
-        prob.append((n - DISCOUNT) / all_counts[k - 1][parent])
-    offsets = 1 + np.cumsum([0, *map(len, all_counts)])
+def build_automaton(levels: list[pa.Table]) -> Automaton:
+    """The automaton of frequent n-grams, one table (context, rest, key, p, backoff) for each length from 1 on."""
+    size, column = levels[0].num_rows, lambda k, name: levels[k][name].to_numpy()
+    parents, shorter, last = [None], [np.zeros(size, np.int64)], [np.arange(size)]
+    for k in range(1, len(levels)):
+        order = np.argsort(column(k - 1, "key"))
+        row = lambda keys, order=order, k=k: order[np.searchsorted(column(k - 1, "key"), keys, sorter=order)]
+        parents.append(row(column(k, "context")))
+        shorter.append(row(column(k, "rest")))
+        last.append(last[k - 1][shorter[k]])
+    offsets = 1 + np.cumsum([0, *(t.num_rows for t in levels)])
     states, arcs = [], []
-    backoff, fail = np.zeros(offsets[len(tables)]), np.zeros(offsets[len(tables)], np.int64)
-    for k in range(len(all_counts)):
-        # Without its own continuations an n-gram's state is that of its shorter context.
+    backoff, fail = np.zeros(offsets[len(levels) - 1]), np.zeros(offsets[len(levels) - 1], np.int64)
+    for k in range(len(levels)):
+        # An n-gram that no word follows has the state of its shorter context.
         below = states[k - 1][shorter[k]] if k else np.zeros(size, np.int64)
-        if k == len(tables):
+        if k == len(levels) - 1:
             states.append(below)
             break
-        n = len(all_counts[k])
-        live = np.bincount(parents[k + 1], minlength=n) > 0
+        n = levels[k].num_rows
+        live = (np.bincount(parents[k + 1], minlength=n) > 0) | (column(k, "backoff") != 0)
         states.append(np.where(live, offsets[k] + np.arange(n), below))
-        seen = np.bincount(parents[k + 1], prob[k + 1], n)
-        lower = np.bincount(parents[k + 1], prob[k][shorter[k + 1]], n)
         here = slice(offsets[k], offsets[k] + n)
-        backoff[here] = np.log10(np.maximum(1 - seen, 1e-12) / np.maximum(1 - lower, 1e-12))
-        fail[here] = below
-    for k in range(1, len(all_counts)):
-        arcs.append(np.stack(((offsets[k - 1] + parents[k]) * size + last[k], np.arange(len(last[k])), np.full(len(last[k]), k))))
-    key, row, k = np.concatenate([np.zeros((3, 0), np.int64), *arcs], axis=1)
+        backoff[here], fail[here] = column(k, "backoff"), below
+    for k in range(1, len(levels)):
+        arcs.append((offsets[k - 1] + parents[k]) * size + last[k])
+    key = np.concatenate([np.zeros(0, np.int64), *arcs])
     order = np.argsort(key)
-    log = np.concatenate([np.zeros(0), *(np.log10(p) for p in prob[1:])])[order]
+    log = np.concatenate([np.zeros(0), *(np.log10(column(k, "p")) for k in range(1, len(levels)))])[order]
     after = np.concatenate([np.zeros(0, np.int64), *states[1:]])[order]
-    return Automaton(np.log10(prob[0]), states[0], np.append(key[order], -1 if not len(key) else np.iinfo(np.int64).max), np.append(log, 0.0), np.append(after, 0), backoff, fail)
+    return Automaton(np.log10(column(0, "p")), states[0], np.append(key[order], -1 if not len(key) else np.iinfo(np.int64).max), np.append(log, 0.0), np.append(after, 0), backoff, fail)
 
 
 def _numbering(words: list[bytes]) -> Numbering:
@@ -178,114 +238,159 @@ def _numbering(words: list[bytes]) -> Numbering:
 
 @dataclass
 class LanguageModel:
-    """Counts of all words, those of the words that the automaton lacks, its words, and the automaton."""
+    """The automaton with its words and the keys of its longer n-grams, and what all other n-grams add to a score.
+
+    ``rare`` has (key, known, base, gain); ``rare_filter`` is the filter of its
+    n-grams of two or more words.
+    """
 
-    counts: DataFrame
-    rare: DataFrame
     total: int
     distinct: int
+    order: int
     words: list[bytes]
+    grams: np.ndarray
     automaton: Automaton
+    rare: DataFrame
+    rare_filter: np.ndarray
+
+
+def with_values(grams: DataFrame, part: str, values: DataFrame, enough: float) -> DataFrame:
+    """``grams`` with the ``values`` (``part``, many, ...) of a part that each has.
+
+    Parts seen ``enough`` times are in many n-grams and are broadcast; only n-grams with a rarer part are shuffled.
+    """
+    common = F.broadcast(values.filter(F.col("many") >= enough))
+    others = grams.join(common.select(part), part, "left_anti").join(values.filter(F.col("many") < enough), part)
+    return grams.join(common, part).unionByName(others)
+
+
+def scratch(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """``df`` written to a new folder without leaving shuffle files, and a function that removes this folder."""
+    spark, key = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = f"{fresh_dir(spark, name)}/rows", spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(key, before)
+
+    def remove() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def learn_model(texts: DataFrame, order: int = ORDER, word_share: float = WORD_SHARE, ngram_share: float = NGRAM_SHARE) -> LanguageModel:
-    """Count the column ``text`` of the training documents and build the automaton.
+    """Count the column ``text`` of the training documents, weigh all n-grams and build the automaton.
 
     Null texts count as empty.  The driver and the tasks hold at most
-    ``1 / word_share`` words and ``1 / ngram_share`` n-grams of each length.
+    ``1 / word_share`` words and ``1 / ngram_share`` n-grams of each length;
+    the tables of the others have no limit.
     """
-    spark = texts.sparkSession
-    counts = stored(count_words(texts), "word-counts")
+    counts, drop_level = scratch(count_words(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    enough = F.col("n") >= F.lit(word_share * total)
-    frequent = counts.filter(enough).orderBy(F.desc("n"), "word").toArrow()
-    words, word_counts = frequent["word"].to_pylist(), frequent["n"].to_numpy().astype(np.float64)
-    common = int((word_counts >= ngram_share * total).sum())
-    end, size = words.index(END) if words else -1, len(words)
-    tables: list[tuple[np.ndarray, np.ndarray]] = []
-    for k in range(1, order):
-        shared = spark.sparkContext.broadcast((words[:common], [keys for keys, _ in tables]))
-
-        def count(batches: Iterator[pa.RecordBatch], k: int = k, shared=shared) -> Iterator[pa.RecordBatch]:
-            known, keys = shared.value
-            index = {w: i for i, w in enumerate(known)}
-            for batch in batches:
-                for _, tokens in _text_chunks(batch, 0):
-                    ids = np.fromiter((index.get(w, -1) for t in tokens for w in t), np.int64)
-                    found = candidate_keys(gram_ids(ids, end, size, keys), ids, end, size, k)
-                    key, n = np.unique(found[found >= 0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
-
-        grams = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        kept = grams.filter(F.col("n") >= max(2, ngram_share * total)).toArrow().sort_by("key")
-        if not kept.num_rows:
-            break
-        tables.append((kept["key"].to_numpy(), kept["n"].to_numpy().astype(np.float64)))
-    return LanguageModel(counts, counts.filter(~enough), total, distinct, words, build_automaton(word_counts, total, distinct, tables))
-
-
-READ = "doc_id long, text_hash long, word binary, times long, n_tokens long, base double, score double, copies long"
+    every = total + ADDED * (distinct + 1)
+    # ``instead`` is the logarithm of what a text scores at this place without the n-gram.
+    level = counts.select("word", F.xxhash64("word").alias("key"), "n", ((F.col("n") + ADDED) / every).alias("p"), F.lit(float(np.log10(ADDED / every))).alias("instead"))
+    frequent, rare = [], []
+
+    def keep(weights: DataFrame) -> None:
+        k = len(rare)
+        often = F.col("n") >= F.lit((ngram_share if k else word_share) * total)
+        frequent.append(weights.filter(often).orderBy(F.desc("n"), "key").toArrow())
+        gain = F.log10("p") - F.col("instead")
+        others = weights.filter(~often).select("key", F.lit(int(not k)).alias("known"), (F.lit(0.0) if k else gain).alias("base"), (gain + F.col("backoff")).alias("gain"))
+        rare.append(scratch(others, "rare-ngrams")[0])
+
+    for k in range(2, order + 1):
+        lower = level.select(F.col("key").alias("rest"), F.col("n").alias("many"), F.col("p").alias("lower"))
+        counted, drop_counted = scratch(count_grams(texts, k, level), "ngram-counts")
+        grams, drop_grams = scratch(with_values(counted, "rest", lower, ngram_share * total).drop("many"), "ngrams")
+        drop_counted()
+        sums = grams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("seen"), F.sum("lower").alias("below"))
+        left = F.greatest(1 - F.col("seen") / F.col("n"), F.lit(1e-12)) / F.greatest(1 - F.col("below"), F.lit(1e-12))
+        weights, drop_weights = scratch(level.join(sums, "key", "left").withColumn("backoff", F.coalesce(F.log10(left), F.lit(0.0))).drop("seen", "below"), "ngram-weights")
+        drop_level()
+        keep(weights)
+        above = weights.select(F.col("key").alias("context"), F.col("n").alias("many"), F.col("backoff").alias("back"))
+        level, drop_level = scratch(with_values(grams, "context", above, ngram_share * total).select(
+            "context", "rest", "key", "n", ((F.col("n") - DISCOUNT) / F.col("many")).alias("p"), (F.log10("lower") + F.col("back")).alias("instead")
+        ), "ngram-values")
+        drop_grams()
+        drop_weights()
+    keep(level.withColumn("backoff", F.lit(0.0)))
+    drop_level()
+    grams = np.sort(np.concatenate([np.zeros(0, np.int64), *(t["key"].to_numpy() for t in frequent[1:])]))
+    table = reduce(DataFrame.unionAll, rare)
+    return LanguageModel(total, distinct, order, frequent[0]["word"].to_pylist(), grams, build_automaton(frequent), table, key_filter(table.filter("known = 0")))
+
+
+READ = "text long, key long, times long, own struct<doc_id: bigint, n_known: bigint, n_tokens: bigint, base: double, score: double>"
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document (doc_id, text): its tokens and log10 probabilities.
 
     ``n_known`` tokens stand in the training texts; ``base_score`` rates each
-    token by its count alone, ``score`` is the automaton's.  Null texts count
+    token by its count alone, ``score`` is the model's.  Null texts count
     as empty; repeated rows give repeated results.
     """
     arrays = [getattr(model.automaton, f.name) for f in fields(Automaton)]
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, arrays))
-    name = uuid.uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.grams, model.rare_filter, arrays))
+    name, order, unseen = uuid.uuid4().hex, model.order, float(np.log10(ADDED / (model.total + ADDED * (model.distinct + 1))))
+    own_type = pa.struct([("doc_id", pa.int64()), ("n_known", pa.int64()), ("n_tokens", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, values = shared.value
+        words, frequent, rare_filter, values = shared.value
         automaton, size = Automaton(*values), len(words)
-        index = per_worker(("words", name), lambda: _numbering(words))
+        index, first_keys = per_worker(("words", name), lambda: (_numbering(words), word_keys(words)))
         for batch in batches:
             for part, tokens in _text_chunks(batch, 1):
                 lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
                 ids = np.concatenate([np.zeros(0, np.int64), *(np.fromiter(map(index.__getitem__, t), np.int64, len(t)) for t in tokens)])
                 # Words numbered from ``size`` on are rare; they are looked up by a join.
-                rare = np.flatnonzero(ids >= size)
                 new = [index.popitem()[0] for _ in range(len(index) - size)][::-1]
+                keys = np.concatenate((first_keys, word_keys(new)))[ids]
                 text = np.repeat(np.arange(len(tokens)), lengths)
-                pair, times = np.unique(text[rare] * max(1, len(new)) + ids[rare] - size, return_counts=True)
-                of, word = pair // max(1, len(new)), pair % max(1, len(new))
-                base = np.bincount(text, np.where(ids < size, automaton.word_log[np.minimum(ids, size - 1)], 0.0), len(tokens)) if size else np.zeros(len(tokens))
                 known = np.where(ids < size, ids, -1)
-                score = automaton.read(known, lengths) if size else np.zeros(len(tokens))
+                base = np.bincount(text, np.where(known >= 0, automaton.word_log[known], unseen) if size else np.full(len(ids), unseen), len(tokens))
+                score = np.bincount(text, np.where(known >= 0, 0.0, unseen), len(tokens)) + (automaton.read(known, lengths) if size else 0.0)
+                wanted, of = [keys[known < 0]], [text[known < 0]]
+                for n in range(2, order + 1):
+                    grams, inside = gram_keys(keys, n)
+                    at = np.flatnonzero(inside & passes(rare_filter, grams))
+                    if len(frequent):
+                        at = at[frequent[np.minimum(np.searchsorted(frequent, grams[at]), len(frequent) - 1)] != grams[at]]
+                    wanted.append(grams[at])
+                    of.append(text[at])
+                wanted, of = np.concatenate(wanted), np.concatenate(of)
+                _, first, times = np.unique(join_keys(wanted, of), return_index=True, return_counts=True)
+                # Rows of one text side by side compress well.
+                by_text = np.argsort(of[first], kind="stable")
+                first, times = first[by_text], times[by_text]
+                doc = part.column(0)
                 hashes = np.fromiter((xxhash.xxh64_intdigest(t.as_py() or "") for t in part.column(1)), np.uint64, len(tokens)).view(np.int64)
-                doc, none = part.column(0), np.zeros(len(of))
-                yield pa.RecordBatch.from_arrays(
-                    [doc.take(pa.array(of)), pa.array(hashes[of]), pa.array(new, pa.binary()).take(pa.array(word)), pa.array(times),
-                     *(pa.array(none.astype(t)) for t in (np.int64, np.float64, np.float64, np.int64))],
-                    [c.split()[0] for c in READ.split(", ")],
-                )
-                # The text's own row meets no word: no word has a space.
-                names = pa.array([b" %d" % h for h in hashes.tolist()], pa.binary())
-                n_known = np.bincount(text[ids < size], minlength=len(tokens))
-                yield pa.RecordBatch.from_arrays(
-                    [doc, pa.array(hashes), names, pa.array(n_known), pa.array(lengths), pa.array(base), pa.array(score), pa.array(np.ones(len(tokens), np.int64))],
-                    [c.split()[0] for c in READ.split(", ")],
-                )
+                hashes = join_keys(hashes, pa.compute.fill_null(doc, 0).to_numpy(zero_copy_only=False)) + doc.is_null().to_numpy(zero_copy_only=False)
+                names = ["text", "key", "times", "own"]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[of[first]]), pa.array(wanted[first]), pa.array(times), pa.nulls(len(first), own_type)], names)
+                n_known = np.bincount(text[known >= 0], minlength=len(tokens))
+                own = pa.StructArray.from_arrays([doc, pa.array(n_known), pa.array(lengths), pa.array(base), pa.array(score)], fields=list(own_type))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(hashes), pa.array(np.zeros(len(tokens), np.int64)), own], names)
 
     parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(read, READ)
-    joined = parts.join(model.rare, "word", "left")
-    log = F.when(F.col("copies") == 0, F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + ADDED) / (model.total + ADDED * (model.distinct + 1)))).otherwise(0.0)
-    known = F.when((F.col("copies") == 1) | F.col("n").isNotNull(), F.col("times")).otherwise(0)
-    sums = joined.groupBy("doc_id", "text_hash").agg(
-        F.sum("copies").alias("copies"), F.sum("n_tokens").alias("n_tokens"), F.sum(known).alias("n_known"),
-        F.sum(F.col("base") + log).alias("base_score"), F.sum(F.col("score") + log).alias("score"),
+    added = {c: F.coalesce(F.sum(F.col("times") * F.col(c)), F.lit(0)) for c in ("known", "base", "gain")}
+    sums = parts.join(model.rare, "key", "left").groupBy("text").agg(
+        F.count("own").alias("copies"), F.max("own").alias("own"), *(v.alias(c) for c, v in added.items()),
     )
-    one = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    one = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return one.select(
-        "doc_id",
-        (F.col("n_tokens") / F.col("copies")).cast("bigint").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("bigint").alias("n_known"),
+        "own.doc_id",
+        "own.n_tokens",
+        (F.col("own.n_known") + F.col("known") / F.col("copies")).cast("bigint").alias("n_known"),
         F.lit(model.total).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score"),
+        (F.col("own.base") + F.col("base") / F.col("copies")).alias("base_score"),
+        (F.col("own.score") + F.col("gain") / F.col("copies")).alias("score"),
     )
 
 

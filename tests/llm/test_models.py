@@ -106,6 +106,33 @@ def test_probabilities_add_up_in_every_state(spark):
         assert math.isclose(mass, 1, rel_tol=1e-6)
 
 
+def expected_score(counts, tokens):
+    """The score by the definition of the backoff model, from counts of all n-grams as tuples."""
+    every = sum(n for g, n in counts.items() if len(g) == 1) + 0.1 * (sum(len(g) == 1 for g in counts) + 1)
+
+    def p(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / every
+        if counts[gram] >= 2:
+            return (counts[gram] - 0.5) / counts[gram[:-1]]
+        after = [g for g, n in counts.items() if n >= 2 and g[:-1] == gram[:-1] and len(g) == len(gram)]
+        return p(gram[1:]) * (1 - sum(map(p, after))) / (1 - sum(p(g[1:]) for g in after))
+
+    return sum(math.log10(p(tuple(tokens[max(0, i - 2) : i + 1]))) for i in range(len(tokens)))
+
+
+def test_every_repeated_ngram_counts_whatever_the_automaton_has(spark):
+    texts = model_texts()
+    counts = Counter(tuple(t[i : i + n]) for t in map(ngram_lm.tokenize, texts) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    rows = list(enumerate([*texts[:20], "unseen the water runs under stone", "the"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    train = spark.createDataFrame([(t,) for t in texts], "text string")
+    # From all n-grams in the automaton to none.
+    for shares in ((1e-6, 1e-6), (1e-6, 0.01), (0.05, 0.05), (2, 2)):
+        for r in ngram_lm.score_texts(docs, ngram_lm.learn_model(train, 3, *shares)).collect():
+            assert math.isclose(r.score, expected_score(counts, ngram_lm.tokenize(dict(rows)[r.doc_id])), rel_tol=1e-9), (shares, r)
+
+
 def test_model_of_nothing(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     model = ngram_lm.learn_model(nothing)
