@@ -128,6 +128,25 @@ def seq_block(seq: str | Column, width: int) -> Column:
     return F.floor(col / F.lit(width)).cast("bigint")
 
 
+def row_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+    """Block number of an integral order column, by bounds that part the rows evenly.
+
+    The bounds are approximate quantiles, so dense stretches get narrow blocks
+    and far-off values do not widen the others.  Rows of one value share a block.
+    """
+    blocks = math.ceil(df.agg(F.count(order_col)).first()[0] / rows_per_block)
+    if blocks < 2:
+        return F.lit(0).cast("bigint")
+    shares = [i / blocks for i in range(1, blocks)]
+    found = df.agg(F.percentile_approx(order_col, shares, max(10_000, 10 * blocks))).first()[0]
+    bounds = F.lit(sorted(set(found)))
+    # Binary search for the number of bounds up to the value.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(set(found)).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(bounds, at + step) <= F.col(order_col), at + step).otherwise(at)
+    ).cast("bigint")
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import window_start
-from streamlens.operators.scan import Previous, keyed_scan, plan_blocks, seq_block
+from streamlens.operators.scan import DEFAULT_ROWS_PER_BLOCK, Previous, keyed_scan, plan_blocks, row_blocks, seq_block
 from streamlens.plans.sensor_lines import READINGS_SQL, readings_of
 from streamlens.plans.topic import TOPIC_READINGS_SQL
 from streamlens.sources.kafka import tag_messages
 from streamlens.sources.tables import read_table
 
-# Seconds of event time per block when scanning readings in event-time order.
-SECONDS_PER_BLOCK = 6 * 3600
 
-
-def sensor_silence_report(spark: SparkSession, data_dir: str, threshold: int = 600) -> DataFrame:
+def sensor_silence_report(
+    spark: SparkSession, data_dir: str, threshold: int = 600, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
     """Per sensor, every silence longer than ``threshold`` seconds.
 
     Readings of a sensor are put in event-time order (ties by arrival); a
@@ -25,7 +24,7 @@ def sensor_silence_report(spark: SparkSession, data_dir: str, threshold: int = 6
     ``id, silence_start, silence_end, seconds``.
     """
     readings = readings_of(spark, data_dir).select("seq", "id", "timestamp")
-    block = F.floor(F.col("timestamp") / F.lit(SECONDS_PER_BLOCK)).cast("bigint")
+    block = row_blocks(readings, "timestamp", rows_per_block)
     scanned = keyed_scan(readings, ["id"], ["timestamp", "seq"], block, [Previous("silence_start", "timestamp")])
     gaps = scanned.select(
         "id", "silence_start", F.col("timestamp").alias("silence_end"),

@@ -5,6 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streamlens.operators.scan import First, Previous, Running, keyed_scan, plan_blocks, seq_block
+from streamlens.plans import monitoring
+from tests.conftest import lines_frame
 
 
 def brute(rows):
@@ -73,3 +75,19 @@ def test_nan_and_infinity_sums(spark):
     out = {r.seq: r.s for r in keyed_scan(df, ["k"], ["seq"], seq_block("seq", 2), [Running("s", "sum", "v")]).collect()}
     assert out[1] == 1.0 and math.isnan(out[2]) and math.isnan(out[3])
     assert out[4] == math.inf and math.isnan(out[5])
+
+
+def test_silences_of_a_busy_sensor_are_scanned_in_small_blocks(spark, scratch, monkeypatch):
+    # Made-up readings: one a second, a silence, and one far off.
+    times = [*range(1000), *range(2000, 3000), 10**12]
+    lines_frame(spark, [f"sensor_1, {t}, 20.5" for t in times]).write.parquet(f"{scratch}/reading_lines.parquet")
+    largest = []
+
+    def scan(df, keys, order, block, steps):
+        largest.append(df.groupBy(*keys, block.alias("b")).count().agg({"count": "max"}).first()[0])
+        return keyed_scan(df, keys, order, block, steps)
+
+    monkeypatch.setattr(monitoring, "keyed_scan", scan)
+    found = monitoring.sensor_silence_report(spark, scratch, rows_per_block=100).collect()
+    assert sorted(r.seconds for r in found) == [1001, 10**12 - 2999]
+    assert largest[0] <= 110
