@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.scan import Previous, Running, keyed_scan
+from streamlens.operators.scan import DEFAULT_ROWS_PER_BLOCK, Previous, Running, keyed_scan, row_blocks
 from streamlens.session import checkpoint_root
 
 RISING_MESSAGE = "温度在10秒内连续上升"  # "temperature rose continuously within 10 seconds"
@@ -149,7 +149,9 @@ def _folded_chains(rises: DataFrame, keys: Sequence[str], horizon: int) -> DataF
     return deadlines.select(*keys, F.explode(fired).alias("fired_at"))
 
 
-def _long_run_chains(rises: DataFrame, keys: Sequence[str], horizon: int, clock_block: int = 1 << 20) -> DataFrame:
+def _long_run_chains(
+    rises: DataFrame, keys: Sequence[str], horizon: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
     """Chain the rises of very long runs by pointer jumping.
 
     1. Each rise points to the first rise of its run at or after its clock
@@ -168,11 +170,12 @@ def _long_run_chains(rises: DataFrame, keys: Sequence[str], horizon: int, clock_
                          F.lit(None).cast(rises.schema["_o"].dataType).alias("_src"), F.col("_o").alias("_cand"))
     probes = rises.select(*run_keys, (F.col("_clock") + F.lit(horizon)).alias("_at"), F.lit(0).alias("_kind"),
                           F.col("_o").alias("_src"), F.lit(None).cast(rises.schema["_o"].dataType).alias("_cand"))
+    both = marks.unionByName(probes)
     scanned = keyed_scan(
-        marks.unionByName(probes),
+        both,
         run_keys,
         ["_at", "_kind"],
-        F.floor(F.col("_at") / F.lit(clock_block)).cast("bigint"),
+        row_blocks(both, "_at", rows_per_block),
         [Running("_next", "min", "_cand", inclusive=True, reverse=True)],
     )
     pointers = scanned.filter(F.col("_kind") == 0).select(*run_keys, F.col("_src").alias("_o"), F.col("_next").alias("_j0"))

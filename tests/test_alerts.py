@@ -3,9 +3,10 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from streamlens.operators import alerts
 from streamlens.operators.alerts import rising_temp_alert, temp_jump_alert
 from streamlens.operators.readings import parse_readings
-from streamlens.operators.scan import seq_block
+from streamlens.operators.scan import keyed_scan, seq_block
 from streamlens.streaming.handlers import rising_timer
 from tests.conftest import SENSOR_SAMPLE, lines_frame, readings_frame
 
@@ -100,3 +101,17 @@ def test_long_runs_with_composite_order(spark):
         return sorted(r.fired_at for r in out.collect())
 
     assert run(1) == run(100_000) == [5, 14, 35]
+
+
+def test_a_long_dense_run_is_chained_in_small_blocks(spark, monkeypatch):
+    rises = spark.range(1000).selectExpr("'a' id", "0L _run", "cast(null as bigint) _run_end", "id _clock", "id _o")
+    largest = []
+
+    def scan(df, keys, order, block, steps):
+        largest.append(df.groupBy(*keys, block.alias("b")).count().agg({"count": "max"}).first()[0])
+        return keyed_scan(df, keys, order, block, steps)
+
+    monkeypatch.setattr(alerts, "keyed_scan", scan)
+    fired = alerts._long_run_chains(rises, ["id"], 250, rows_per_block=100).collect()
+    assert sorted(r.fired_at for r in fired) == [250, 500, 750, 1000]
+    assert largest[0] <= 110
