@@ -1,56 +1,53 @@
-"""Language-model scores from a weighted backoff automaton.
-
-The model has every word of the corpus and every longer n-gram seen at least
-twice; its size grows with the corpus and it lies in stored tables.  N-grams that
-make up a fixed share of all tokens become states of an automaton: arcs carry
-discounted log-probabilities, and a failure arc leads from a state to its shorter
-context at the cost of a backoff weight.  A text is read once from left to right;
-the state moves along and log-probabilities add up.
-
-All other n-grams are joined.  A text's score is a sum over the n-grams in it:
-each adds what it changes against its shorter form, which is its own
-log-probability and backoff weight less those that it replaces.  So the join may
-add the rare n-grams in any order, and the result does not depend on which
-n-grams the automaton has.
+"""Language-model scores from weighted backoff automata.
+
+A model of words, pairs and triples is learned from the texts marked for it,
+with every n-gram in them, and rates all texts.  Tokens are packed once into
+groups of bounded size.  Each group asks for the corpus-wide counts of the
+n-grams in its own texts: the requests of all groups meet in shards of the key
+space, are added up there and go back as plain lists of counts.  Neither a
+task nor the driver ever holds the model of the whole corpus.
+
+From its counts a group builds an automaton.  Words and pairs are its states,
+arcs carry smoothed log-probabilities, and a failure arc leads from a state to
+the shorter context at the cost of a backoff weight.  The texts are read once
+from left to right; the state moves along and log-probabilities add up.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.columns import crc_bucket, documents, per_worker
+from streamlens.llm.columns import crc_bucket, documents, stored
 from streamlens.llm.pieces import Numbering, chunks
-from streamlens.session import fresh_dir
 
-ORDER = 3
+# Added to the count of every word.
+ADDED = 0.1
 
-# Share of all tokens from which on a word, and a longer n-gram, is part of
-# the automaton.  At most one n-gram for each such share can be.
-WORD_SHARE, NGRAM_SHARE = 1e-6, 1e-5
+# Weight of the shorter context next to the counts of pairs and of triples: that of so many tokens.
+BACKOFF_TOKENS = (3000.0, 30.0)
 
-# Count from which on an n-gram of two or more words is part of the model.
-LEAST = 2
+# The token that ends a text; no word is empty.
+END = b""
 
-# Numbers of 64 bits in a filter of keys, as a power of two.
-FILTER_BITS = 21
+CHUNK_CHARS = 4_000_000
 
-# Added to every count of a word, and taken off the count of longer n-grams.
-ADDED, DISCOUNT = 0.1, 0.5
+# Tokens of a group; a longer text is a group of its own.
+GROUP_TOKENS = 1_500_000
 
-# The token that ends a text; no word is empty.
-END = b""
+# Tokens of the corpus for each shard of the key space.
+SHARD_TOKENS = 1_000_000
 
-CHUNK_CHARS = 8_000_000
+# Bits that tell the pairs, and the triples, of one shard apart.
+CODE_BITS = 48
 
 
 def tokenize(text: str | None) -> list[bytes]:
@@ -58,34 +55,57 @@ def tokenize(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def _text_chunks(batch: pa.RecordBatch, column: int):
-    """Rows of a batch in chunks of bounded size, with their tokens."""
-    sizes = pa.compute.fill_null(pa.compute.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    for a, b in chunks(sizes, CHUNK_CHARS):
-        part = batch.slice(a, b - a)
-        yield part, [tokenize(t) for t in part.column(column).to_pylist()]
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed byte planes, so that small ones take little room."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each token (word, n) stands in the column ``text``."""
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, tokens in _text_chunks(batch, 0):
-                counts: Counter[bytes] = Counter()
-                for t in tokens:
-                    counts.update(t)
-                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+GROUPS = "group long, n_tokens long, trained_tokens long, doc_ids array<bigint>, lengths binary, trained binary, words binary, tokens binary"
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """The 64-bit keys of words, as ``xxhash64`` gives them in Spark."""
-    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)).view(np.int64)
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text, trained) in groups: the keys of their words, and all tokens as positions therein."""
 
+    def row(group: int, index: Numbering, ids: list, lengths: list, names: list, trained: list) -> pa.RecordBatch:
+        ids, lengths, trained = np.concatenate(ids), np.concatenate(lengths), np.concatenate(trained)
+        # Frequent words get small numbers, which compress well.
+        order = np.argsort(-np.bincount(ids, minlength=len(index)), kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index)).view(np.int64)[order]
+        doc_ids = pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), pa.concat_arrays(names))
+        numbers = [[group], [len(ids)], [int(lengths[trained].sum())]]
+        blobs = [pack(lengths), pack(trained), pack(keys), pack(rank[ids])]
+        columns = [*(pa.array(n, pa.int64()) for n in numbers), doc_ids, *(pa.array([b], pa.binary()) for b in blobs)]
+        return pa.RecordBatch.from_arrays(columns, [c.split(" ")[0] for c in GROUPS.split(", ")])
 
-END_KEY = xxhash.xxh64_intdigest(END, 42)
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = TaskContext.get().partitionId() << 32, None
+        for batch in batches:
+            sizes = pa.compute.fill_null(pa.compute.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            for a, b in chunks(sizes, CHUNK_CHARS):
+                held = held or (Numbering(), [], [], [], [])
+                index, ids, lengths, names, trained = held
+                number = index.__getitem__
+                for text in batch.column(1).slice(a, b - a).to_pylist():
+                    words = tokenize(text)
+                    ids.append(np.fromiter(map(number, words), np.int32, len(words)))
+                lengths.append(np.fromiter(map(len, ids[-(b - a) :]), np.int64, b - a))
+                names.append(batch.column(0).slice(a, b - a))
+                trained.append(batch.column(2).slice(a, b - a).to_numpy(zero_copy_only=False).astype(bool))
+                if sum(int(n.sum()) for n in lengths) >= GROUP_TOKENS:
+                    yield row(group, *held)
+                    group, held = group + 1, None
+        if held:
+            yield row(group, *held)
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce("trained", F.lit(False))).mapInArrow(gather, GROUPS)
 
 
 def join_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -96,62 +116,82 @@ def join_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))).view(np.int64)
 
 
-def gram_keys(words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Key of the n-gram that starts at each position, and whether it lies within one text."""
-    keys, inside = words, np.ones(len(words), bool)
-    for k in range(1, n):
-        inside = inside[:-1] & inside[1:] if k > 1 else words[:-1].view(np.uint64) != np.uint64(END_KEY)
-        keys = join_keys(keys[:-1], keys[1:])
-    return keys, inside
+@dataclass
+class Level:
+    """The distinct n-grams of one length in a group of texts.
+
+    ``context`` and ``rest`` are the n-grams without the last and the first
+    word, as rows of the level below; ``at`` is the row of the n-gram that ends
+    at each token, -1 where its text has just begun.
+    """
 
+    keys: np.ndarray
+    at: np.ndarray
+    context: np.ndarray | None = None
+    rest: np.ndarray | None = None
+    word: np.ndarray | None = None
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits of a fixed number of slots, set where a key of the column ``key`` falls.
 
-    It only saves work: a key whose bit is not set is not in the table, one
-    whose bit is set may be.
-    """
-    slots = keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - FILTER_BITS})").alias("slot"))
-    found = slots.agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS, np.uint64)
-    bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
+def levels(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, order: int) -> list[Level]:
+    """All n-grams of the texts up to ``order`` words."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out = [Level(words, tokens)]
+    for n in range(1, order):
+        below, ends = out[-1], np.flatnonzero(place >= n)
+        _, first, row = np.unique(below.at[ends - 1] * len(words) + tokens[ends], return_index=True, return_inverse=True)
+        context, rest, word = below.at[ends[first] - 1], below.at[ends[first]], tokens[ends[first]]
+        at = np.full(len(tokens), -1)
+        at[ends] = row
+        out.append(Level(join_keys(below.keys[context], below.keys[rest]), at, context, rest, word))
+    return out
 
 
-def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key may be in the table of the filter."""
-    k = keys.view(np.uint64)
-    return (bits[k >> np.uint64(64 - FILTER_BITS)] >> (k & np.uint64(63)) & np.uint64(1)).astype(bool)
+def dealt(keys: np.ndarray, n: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending order of keys, their codes in that order, and where each shard (an equal range of keys) ends."""
+    order = np.argsort(keys.view(np.uint64))
+    ranked = keys.view(np.uint64)[order]
+    bounds = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
+    spared = np.uint64(max(0, 64 - CODE_BITS - shards.bit_length()) if n > 1 else 0)
+    return order, (ranked >> spared).view(np.int64), np.append(np.searchsorted(ranked, bounds), len(ranked))
 
 
-def count_grams(texts: DataFrame, n: int, shorter: DataFrame) -> DataFrame:
-    """N-grams of ``n`` words seen at least ``LEAST`` times: (context, rest, key, n).
+def _unpacked(row: dict, order: int) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    words, tokens, lengths, trained = (unpack(row[c]) for c in ("words", "tokens", "lengths", "trained"))
+    return levels(words, tokens, lengths, order), lengths, trained.astype(bool)
 
-    ``context`` and ``rest`` are the keys of the n-gram without its last and
-    without its first word.  Both are seen as often, so n-grams with a part
-    that is not in ``shorter`` often enough need not be counted.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(key_filter(shorter.filter(F.col("n") >= LEAST)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, tokens in _text_chunks(batch, 0):
-                index = Numbering()
-                ids = np.fromiter((index[w] for t in tokens for w in t), np.int64)
-                parts, inside = gram_keys(word_keys(list(index))[ids], n - 1)
-                often = inside & passes(shared.value, parts)
-                at = np.flatnonzero(often[:-1] & often[1:])
-                if n == 2:
-                    at = at[parts[at].view(np.uint64) != np.uint64(END_KEY)]
-                _, first, times = np.unique(join_keys(parts[at], parts[at + 1]), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(parts[at[first]]), pa.array(parts[at[first] + 1]), pa.array(times)], ["context", "rest", "n"])
+def corpus_counts(groups: DataFrame, shards: int, order: int) -> DataFrame:
+    """Counts in all training texts of the n-grams of every group: (group, n, shard, totals, known).
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield b.append_column("key", pa.array(join_keys(b["context"].to_numpy(), b["rest"].to_numpy())))
+    ``totals`` follow the order of ``dealt``; ``known`` is how many different
+    n-grams of a shard the training texts have, given once.
+    """
 
-    counts = texts.select("text").mapInArrow(count, "context long, rest long, n long").groupBy("context", "rest").agg(F.sum("n").alias("n"))
-    return counts.filter(F.col("n") >= LEAST).mapInArrow(name, "context long, rest long, n long, key long")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            found, lengths, trained = _unpacked(row, order)
+            learned = np.repeat(trained, lengths)
+            for n, level in enumerate(found, 1):
+                at = level.at[learned & (level.at >= 0)]
+                rows, codes, ends = dealt(level.keys, n, shards)
+                counts = np.bincount(at, minlength=len(level.keys))[rows]
+                asked = []
+                for shard, (a, b) in enumerate(zip([0, *ends.tolist()], ends.tolist())):
+                    if b > a:
+                        asked.append({"n": n, "shard": shard, "group": row["group"], "codes": pack(np.diff(codes[a:b], prepend=0)), "counts": pack(counts[a:b])})
+                if asked:
+                    yield pa.RecordBatch.from_pylist(asked, pa.schema([("n", pa.int32()), ("shard", pa.int32()), ("group", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary())]))
+
+    def add(table: pa.Table) -> pa.Table:
+        codes, counts = ([unpack(x.as_py()) for x in table[c]] for c in ("codes", "counts"))
+        distinct, row = np.unique(np.concatenate([np.cumsum(c) for c in codes]), return_inverse=True)
+        totals = np.bincount(row, np.concatenate(counts), len(distinct)).astype(np.int64)
+        parts = np.split(totals[row], np.cumsum([len(c) for c in codes])[:-1])
+        known = [int((totals > 0).sum()), *[0] * (len(parts) - 1)]
+        return table.select(["group", "n", "shard"]).append_column("totals", pa.array(map(pack, parts), pa.binary())).append_column("known", pa.array(known, pa.int64()))
+
+    asked = groups.mapInArrow(ask, "n int, shard int, group long, codes binary, counts binary")
+    return asked.groupBy("n", "shard").applyInArrow(add, "group long, n int, shard int, totals binary, known long")
 
 
 @dataclass
@@ -167,10 +207,7 @@ class Automaton:
     fail: np.ndarray  # where it leads
 
     def read(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text; a rare word (-1) counts only its backoff weights.
-
-        All texts advance together, one token at a time.
-        """
+        """Log10 probability of each text.  All texts advance together, one token at a time."""
         starts = np.cumsum(lengths) - lengths
         order = np.argsort(-lengths, kind="stable")
         going = np.searchsorted(-lengths[order], -np.arange(1, (lengths.max() if len(lengths) else 0) + 1), side="right")
@@ -178,13 +215,12 @@ class Automaton:
         size = len(self.word_log)
         for t, n in enumerate(going.tolist()):
             word, now = words[starts[:n] + t], state[:n]
-            gain = np.where(word >= 0, self.word_log[word], 0.0)
-            after = np.where(word >= 0, self.word_next[word], 0)
+            gain, after = self.word_log[word], self.word_next[word]
             open_ = np.flatnonzero(now)
             while len(open_):
                 key = now[open_] * size + word[open_]
-                at = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
-                hit = (self.arcs[at] == key) & (word[open_] >= 0)
+                at = np.searchsorted(self.arcs, key)
+                hit = self.arcs[at] == key
                 gain[open_[hit]], after[open_[hit]] = self.arc_log[at[hit]], self.arc_next[at[hit]]
                 open_ = open_[~hit]
                 total[open_] += self.backoff[now[open_]]
@@ -197,206 +233,80 @@ class Automaton:
         return out
 
 
-def build_automaton(levels: list[pa.Table]) -> Automaton:
-    """The automaton of frequent n-grams, one table (context, rest, key, p, backoff) for each length from 1 on."""
-    size, column = levels[0].num_rows, lambda k, name: levels[k][name].to_numpy()
-    parents, shorter, last = [None], [np.zeros(size, np.int64)], [np.arange(size)]
-    for k in range(1, len(levels)):
-        order = np.argsort(column(k - 1, "key"))
-        row = lambda keys, order=order, k=k: order[np.searchsorted(column(k - 1, "key"), keys, sorter=order)]
-        parents.append(row(column(k, "context")))
-        shorter.append(row(column(k, "rest")))
-        last.append(last[k - 1][shorter[k]])
-    offsets = 1 + np.cumsum([0, *(t.num_rows for t in levels)])
-    states, arcs = [], []
-    backoff, fail = np.zeros(offsets[len(levels) - 1]), np.zeros(offsets[len(levels) - 1], np.int64)
-    for k in range(len(levels)):
-        # An n-gram that no word follows has the state of its shorter context.
-        below = states[k - 1][shorter[k]] if k else np.zeros(size, np.int64)
-        if k == len(levels) - 1:
-            states.append(below)
-            break
-        n = levels[k].num_rows
-        live = (np.bincount(parents[k + 1], minlength=n) > 0) | (column(k, "backoff") != 0)
-        states.append(np.where(live, offsets[k] + np.arange(n), below))
-        here = slice(offsets[k], offsets[k] + n)
-        backoff[here], fail[here] = column(k, "backoff"), below
-    for k in range(1, len(levels)):
-        arcs.append((offsets[k - 1] + parents[k]) * size + last[k])
-    key = np.concatenate([np.zeros(0, np.int64), *arcs])
-    order = np.argsort(key)
-    log = np.concatenate([np.zeros(0), *(np.log10(column(k, "p")) for k in range(1, len(levels)))])[order]
-    after = np.concatenate([np.zeros(0, np.int64), *states[1:]])[order]
-    return Automaton(np.log10(column(0, "p")), states[0], np.append(key[order], -1 if not len(key) else np.iinfo(np.int64).max), np.append(log, 0.0), np.append(after, 0), backoff, fail)
-
-
-def _numbering(words: list[bytes]) -> Numbering:
-    index = Numbering()
-    index.update((w, i) for i, w in enumerate(words))
-    return index
-
-
-@dataclass
-class LanguageModel:
-    """The automaton with its words and the keys of its longer n-grams, and what all other n-grams add to a score.
-
-    ``rare`` has (key, known, base, gain); ``rare_filter`` is the filter of its
-    n-grams of two or more words.
-    """
-
-    total: int
-    distinct: int
-    order: int
-    words: list[bytes]
-    grams: np.ndarray
-    automaton: Automaton
-    rare: DataFrame
-    rare_filter: np.ndarray
+def build_automaton(found: list[Level], counts: list[np.ndarray], word_chances: np.ndarray, backoff_tokens: tuple[float, ...]) -> Automaton:
+    """The automaton of all n-grams that the training texts have.
 
-
-def with_values(grams: DataFrame, part: str, values: DataFrame, enough: float) -> DataFrame:
-    """``grams`` with the ``values`` (``part``, many, ...) of a part that each has.
-
-    Parts seen ``enough`` times are in many n-grams and are broadcast; only n-grams with a rarer part are shuffled.
+    A word's chance after a context is (count + k * its chance after the
+    shorter context) / (count of the context + k), with k of ``backoff_tokens``.
     """
-    common = F.broadcast(values.filter(F.col("many") >= enough))
-    others = grams.join(common.select(part), part, "left_anti").join(values.filter(F.col("many") < enough), part)
-    return grams.join(common, part).unionByName(others)
-
-
-def scratch(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
-    """``df`` written to a new folder without leaving shuffle files, and a function that removes this folder."""
-    spark, key = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    path, before = f"{fresh_dir(spark, name)}/rows", spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(key, before)
-
-    def remove() -> None:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-
-    return spark.read.schema(df.schema).parquet(path), remove
-
-
-def learn_model(texts: DataFrame, order: int = ORDER, word_share: float = WORD_SHARE, ngram_share: float = NGRAM_SHARE) -> LanguageModel:
-    """Count the column ``text`` of the training documents, weigh all n-grams and build the automaton.
-
-    Null texts count as empty.  The driver and the tasks hold at most
-    ``1 / word_share`` words and ``1 / ngram_share`` n-grams of each length;
-    the tables of the others have no limit.
+    size, first = len(word_chances), 1 + np.cumsum([0, *(len(c) for c in counts[:-1])])
+    chances, backoff, fail = word_chances, [np.zeros(1)], [np.zeros(1, np.int64)]
+    arcs, logs, nexts = [], [], []
+    for n, (level, count, k) in enumerate(zip(found[1:], counts[1:], backoff_tokens), 1):
+        many = counts[n - 1]
+        backoff.append(np.log10(k / (many + k)))
+        fail.append(np.zeros(size, np.int64) if n == 1 else first[n - 2] + found[n - 1].rest)
+        chances = (count + k * chances[level.rest]) / (many[level.context] + k)
+        seen = count > 0
+        arcs.append(((first[n - 1] + level.context) * size + level.word)[seen])
+        logs.append(np.log10(chances[seen]))
+        # The longest n-grams lead to their last words, shorter ones to themselves.
+        nexts.append((first[n] + np.arange(len(count)) if n < len(counts) - 1 else first[n - 1] + level.rest)[seen])
+    arcs = np.concatenate([*arcs, [np.iinfo(np.int64).max]])
+    order = np.argsort(arcs)
+    logs, nexts = np.concatenate([*logs, [0.0]]), np.concatenate([*nexts, [0]]).astype(np.int64)
+    word_next = first[0] + np.arange(size) if len(counts) > 1 else np.zeros(size, np.int64)
+    return Automaton(np.log10(word_chances), word_next, arcs[order], logs[order], nexts[order], np.concatenate(backoff), np.concatenate(fail))
+
+
+SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def score_texts(docs: DataFrame, backoff_tokens: tuple[float, ...] = BACKOFF_TOKENS) -> DataFrame:
+    """Learn from the rows of ``docs`` (doc_id, text, trained) that are marked ``trained``, and score all rows.
+
+    One row per text: its tokens (its words and the end), how many of them the
+    training texts have, the tokens of those texts, and log10 probabilities:
+    ``base_score`` rates each token by its count alone, ``score`` is the
+    model's.  ``backoff_tokens`` has one weight for pairs and one for each
+    longer n-gram.  Null texts count as empty, a null mark as false; repeated
+    rows give repeated results and count each time.
     """
-    counts, drop_level = scratch(count_words(texts), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    order = 1 + len(backoff_tokens)
+    groups = stored(pack_texts(docs), "token-groups")
+    sizes = groups.agg(F.sum("n_tokens"), F.sum("trained_tokens")).first()
+    shards, total = 1 + (sizes[0] or 0) // SHARD_TOKENS, sizes[1] or 0
+    counts = stored(corpus_counts(groups, shards, order), "ngram-counts")
+    distinct = counts.filter("n = 1").agg(F.sum("known")).first()[0] or 0
     every = total + ADDED * (distinct + 1)
-    # ``instead`` is the logarithm of what a text scores at this place without the n-gram.
-    level = counts.select("word", F.xxhash64("word").alias("key"), "n", ((F.col("n") + ADDED) / every).alias("p"), F.lit(float(np.log10(ADDED / every))).alias("instead"))
-    frequent, rare = [], []
-
-    def keep(weights: DataFrame) -> None:
-        k = len(rare)
-        often = F.col("n") >= F.lit((ngram_share if k else word_share) * total)
-        frequent.append(weights.filter(often).orderBy(F.desc("n"), "key").toArrow())
-        gain = F.log10("p") - F.col("instead")
-        others = weights.filter(~often).select("key", F.lit(int(not k)).alias("known"), (F.lit(0.0) if k else gain).alias("base"), (gain + F.col("backoff")).alias("gain"))
-        rare.append(scratch(others, "rare-ngrams")[0])
-
-    for k in range(2, order + 1):
-        lower = level.select(F.col("key").alias("rest"), F.col("n").alias("many"), F.col("p").alias("lower"))
-        counted, drop_counted = scratch(count_grams(texts, k, level), "ngram-counts")
-        grams, drop_grams = scratch(with_values(counted, "rest", lower, ngram_share * total).drop("many"), "ngrams")
-        drop_counted()
-        sums = grams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("seen"), F.sum("lower").alias("below"))
-        left = F.greatest(1 - F.col("seen") / F.col("n"), F.lit(1e-12)) / F.greatest(1 - F.col("below"), F.lit(1e-12))
-        weights, drop_weights = scratch(level.join(sums, "key", "left").withColumn("backoff", F.coalesce(F.log10(left), F.lit(0.0))).drop("seen", "below"), "ngram-weights")
-        drop_level()
-        keep(weights)
-        above = weights.select(F.col("key").alias("context"), F.col("n").alias("many"), F.col("backoff").alias("back"))
-        level, drop_level = scratch(with_values(grams, "context", above, ngram_share * total).select(
-            "context", "rest", "key", "n", ((F.col("n") - DISCOUNT) / F.col("many")).alias("p"), (F.log10("lower") + F.col("back")).alias("instead")
-        ), "ngram-values")
-        drop_grams()
-        drop_weights()
-    keep(level.withColumn("backoff", F.lit(0.0)))
-    drop_level()
-    grams = np.sort(np.concatenate([np.zeros(0, np.int64), *(t["key"].to_numpy() for t in frequent[1:])]))
-    table = reduce(DataFrame.unionAll, rare)
-    return LanguageModel(total, distinct, order, frequent[0]["word"].to_pylist(), grams, build_automaton(frequent), table, key_filter(table.filter("known = 0")))
-
-
-READ = "text long, key long, times long, own struct<doc_id: bigint, n_known: bigint, n_tokens: bigint, base: double, score: double>"
-
-
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document (doc_id, text): its tokens and log10 probabilities.
-
-    ``n_known`` tokens stand in the training texts; ``base_score`` rates each
-    token by its count alone, ``score`` is the model's.  Null texts count
-    as empty; repeated rows give repeated results.
-    """
-    arrays = [getattr(model.automaton, f.name) for f in fields(Automaton)]
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.grams, model.rare_filter, arrays))
-    name, order, unseen = uuid.uuid4().hex, model.order, float(np.log10(ADDED / (model.total + ADDED * (model.distinct + 1))))
-    own_type = pa.struct([("doc_id", pa.int64()), ("n_known", pa.int64()), ("n_tokens", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, frequent, rare_filter, values = shared.value
-        automaton, size = Automaton(*values), len(words)
-        index, first_keys = per_worker(("words", name), lambda: (_numbering(words), word_keys(words)))
-        for batch in batches:
-            for part, tokens in _text_chunks(batch, 1):
-                lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-                ids = np.concatenate([np.zeros(0, np.int64), *(np.fromiter(map(index.__getitem__, t), np.int64, len(t)) for t in tokens)])
-                # Words numbered from ``size`` on are rare; they are looked up by a join.
-                new = [index.popitem()[0] for _ in range(len(index) - size)][::-1]
-                keys = np.concatenate((first_keys, word_keys(new)))[ids]
-                text = np.repeat(np.arange(len(tokens)), lengths)
-                known = np.where(ids < size, ids, -1)
-                base = np.bincount(text, np.where(known >= 0, automaton.word_log[known], unseen) if size else np.full(len(ids), unseen), len(tokens))
-                score = np.bincount(text, np.where(known >= 0, 0.0, unseen), len(tokens)) + (automaton.read(known, lengths) if size else 0.0)
-                wanted, of = [keys[known < 0]], [text[known < 0]]
-                for n in range(2, order + 1):
-                    grams, inside = gram_keys(keys, n)
-                    at = np.flatnonzero(inside & passes(rare_filter, grams))
-                    if len(frequent):
-                        at = at[frequent[np.minimum(np.searchsorted(frequent, grams[at]), len(frequent) - 1)] != grams[at]]
-                    wanted.append(grams[at])
-                    of.append(text[at])
-                wanted, of = np.concatenate(wanted), np.concatenate(of)
-                _, first, times = np.unique(join_keys(wanted, of), return_index=True, return_counts=True)
-                # Rows of one text side by side compress well.
-                by_text = np.argsort(of[first], kind="stable")
-                first, times = first[by_text], times[by_text]
-                doc = part.column(0)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(t.as_py() or "") for t in part.column(1)), np.uint64, len(tokens)).view(np.int64)
-                hashes = join_keys(hashes, pa.compute.fill_null(doc, 0).to_numpy(zero_copy_only=False)) + doc.is_null().to_numpy(zero_copy_only=False)
-                names = ["text", "key", "times", "own"]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[of[first]]), pa.array(wanted[first]), pa.array(times), pa.nulls(len(first), own_type)], names)
-                n_known = np.bincount(text[known >= 0], minlength=len(tokens))
-                own = pa.StructArray.from_arrays([doc, pa.array(n_known), pa.array(lengths), pa.array(base), pa.array(score)], fields=list(own_type))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(hashes), pa.array(np.zeros(len(tokens), np.int64)), own], names)
-
-    parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(read, READ)
-    added = {c: F.coalesce(F.sum(F.col("times") * F.col(c)), F.lit(0)) for c in ("known", "base", "gain")}
-    sums = parts.join(model.rare, "key", "left").groupBy("text").agg(
-        F.count("own").alias("copies"), F.max("own").alias("own"), *(v.alias(c) for c, v in added.items()),
-    )
-    one = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return one.select(
-        "own.doc_id",
-        "own.n_tokens",
-        (F.col("own.n_known") + F.col("known") / F.col("copies")).cast("bigint").alias("n_known"),
-        F.lit(model.total).cast("bigint").alias("train_tokens"),
-        (F.col("own.base") + F.col("base") / F.col("copies")).alias("base_score"),
-        (F.col("own.score") + F.col("gain") / F.col("copies")).alias("score"),
-    )
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        found = []
+        for row in group.to_pylist():
+            parts, lengths, _ = _unpacked(row, order)
+            totals: dict[int, list] = {n: [] for n in range(1, order + 1)}
+            for answer in answers.select(["n", "shard", "totals"]).sort_by([("n", "ascending"), ("shard", "ascending")]).to_pylist():
+                totals[answer["n"]].append(unpack(answer["totals"]))
+            counted = []
+            for n, level in enumerate(parts, 1):
+                count = np.zeros(len(level.keys), np.int64)
+                count[dealt(level.keys, n, shards)[0]] = np.concatenate([np.zeros(0, np.int64), *totals[n]])
+                counted.append(count)
+            chances, tokens = (counted[0] + ADDED) / every, parts[0].at
+            scores = build_automaton(parts, counted, chances, backoff_tokens).read(tokens, lengths)
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            known = np.bincount(text[counted[0][tokens] > 0], minlength=len(lengths))
+            base = np.bincount(text, np.log10(chances)[tokens], len(lengths))
+            names = pa.array(row["doc_ids"], pa.int64())
+            columns = [names, pa.array(lengths), pa.array(known), pa.array(np.full(len(lengths), total)), pa.array(base), pa.array(scores)]
+            found.append(pa.Table.from_arrays(columns, [c.split(" ")[0] for c in SCORES.split(", ")]))
+        return pa.concat_tables(found)
+
+    return groups.groupBy("group").cogroup(counts.drop("known").groupBy("group")).applyInArrow(score, SCORES)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text of ``documents``; a tenth is held out of training."""
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    scored = score_texts(docs, learn_model(docs.filter(crc_bucket("doc_id", 10) != 0)))
-    held = (crc_bucket("doc_id", 10) == 0).alias("held_out")
-    return scored.select("doc_id", held, *[c for c in scored.columns if c != "doc_id"])
+    held = crc_bucket("doc_id", 10) == 0
+    scored = score_texts(documents(spark, data_dir).select("doc_id", "text", (~held).alias("trained")))
+    return scored.select("doc_id", held.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.llm import language_id, ngram_lm, quality
@@ -68,42 +69,8 @@ def model_texts():
     return [" ".join(rng.choice(PROSE[: 3 + 11 * (i % 2)]) for _ in range(rng.randrange(30))) for i in range(60)] + ["", None, "The THE é É"]
 
 
-def test_scores_by_counts_are_exact(spark):
-    texts = model_texts()
-    train = spark.createDataFrame([(t,) for t in texts], "text string")
-    rows = [(i, t) for i, t in enumerate(texts + ["unseen the words", "the"])] + [(5, texts[5]), (None, "the end")]
-    counts = Counter(w for t in texts for w in ngram_lm.tokenize(t))
-    total, floor = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
-    for share in (1e-6, 0.05):
-        # The larger share leaves most words to the join.
-        scored = ngram_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), ngram_lm.learn_model(train, 3, share, share)).collect()
-        assert len(scored) == len(rows)
-        for r in scored:
-            tokens = ngram_lm.tokenize("the end" if r.doc_id is None else dict(rows)[r.doc_id])
-            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in counts for w in tokens), total)
-            assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.1) / floor) for w in tokens), rel_tol=1e-9)
-
-
-def test_probabilities_add_up_in_every_state(spark):
-    texts = spark.createDataFrame([(t,) for t in model_texts()], "text string")
-    model = ngram_lm.learn_model(texts, 3, 1e-6, 0.002)
-    a, size = model.automaton, len(model.words)
-    unknown = 0.1 / (model.total + 0.1 * (model.distinct + 1))
-    assert a.fail.max() > 0 and len(a.arcs) > 50
-    for start in {0, *a.word_next.tolist(), *a.arc_next.tolist()}:
-        mass = 0.0
-        for word in (*range(size), -1):
-            state, log = start, None
-            back = 0.0
-            while log is None and state:
-                at = np.searchsorted(a.arcs, state * size + word)
-                if word >= 0 and a.arcs[at] == state * size + word:
-                    log = a.arc_log[at]
-                else:
-                    back, state = back + a.backoff[state], a.fail[state]
-            log = log if log is not None else a.word_log[word] if word >= 0 else math.log10(unknown)
-            mass += 10 ** (back + log)
-        assert math.isclose(mass, 1, rel_tol=1e-6)
+def trained_frame(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string, trained boolean")
 
 
 def expected_score(counts, tokens):
@@ -113,29 +80,68 @@ def expected_score(counts, tokens):
     def p(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.1) / every
-        if counts[gram] >= 2:
-            return (counts[gram] - 0.5) / counts[gram[:-1]]
-        after = [g for g, n in counts.items() if n >= 2 and g[:-1] == gram[:-1] and len(g) == len(gram)]
-        return p(gram[1:]) * (1 - sum(map(p, after))) / (1 - sum(p(g[1:]) for g in after))
+        k = ngram_lm.BACKOFF_TOKENS[len(gram) - 2]
+        return (counts[gram] + k * p(gram[1:])) / (counts[gram[:-1]] + k)
 
     return sum(math.log10(p(tuple(tokens[max(0, i - 2) : i + 1]))) for i in range(len(tokens)))
 
 
-def test_every_repeated_ngram_counts_whatever_the_automaton_has(spark):
+@pytest.mark.parametrize("small", [False, True])
+def test_scores_equal_the_definition(spark, monkeypatch, small):
+    if small:
+        # Many groups of texts and many shards of n-grams.
+        monkeypatch.setattr(ngram_lm, "CHUNK_CHARS", 100)
+        monkeypatch.setattr(ngram_lm, "GROUP_TOKENS", 40)
+        monkeypatch.setattr(ngram_lm, "SHARD_TOKENS", 90)
     texts = model_texts()
-    counts = Counter(tuple(t[i : i + n]) for t in map(ngram_lm.tokenize, texts) for n in (1, 2, 3) for i in range(len(t) - n + 1))
-    rows = list(enumerate([*texts[:20], "unseen the water runs under stone", "the"]))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    train = spark.createDataFrame([(t,) for t in texts], "text string")
-    # From all n-grams in the automaton to none.
-    for shares in ((1e-6, 1e-6), (1e-6, 0.01), (0.05, 0.05), (2, 2)):
-        for r in ngram_lm.score_texts(docs, ngram_lm.learn_model(train, 3, *shares)).collect():
-            assert math.isclose(r.score, expected_score(counts, ngram_lm.tokenize(dict(rows)[r.doc_id])), rel_tol=1e-9), (shares, r)
+    rows = [(i, t, i % 4 != 1) for i, t in enumerate([*texts, "unseen the words", "the"])]
+    rows += [(5, texts[5], False), (None, "the end", None), (None, None, True), (6, texts[6], True)]
+    trained = [ngram_lm.tokenize(t) for _, t, learn in rows if learn]
+    counts = Counter(tuple(t[i : i + n]) for t in trained for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, distinct = sum(map(len, trained)), sum(len(g) == 1 for g in counts)
+    scored = ngram_lm.score_texts(trained_frame(spark, rows)).collect()
+    found = sorted((r.doc_id is None, r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6)) for r in scored)
+    expected = []
+    for doc_id, text, _ in rows:
+        tokens = ngram_lm.tokenize(text)
+        base = sum(math.log10((counts[(w,)] + 0.1) / (total + 0.1 * (distinct + 1))) for w in tokens)
+        known = sum((w,) in counts for w in tokens)
+        expected.append((doc_id is None, doc_id or 0, len(tokens), known, total, round(base, 6), round(expected_score(counts, tokens), 6)))
+    assert found == sorted(expected)
+
+
+def test_probabilities_add_up_in_every_state():
+    texts = [ngram_lm.tokenize(t) for t in model_texts()]
+    words = sorted({w for t in texts for w in t})
+    tokens, lengths = np.array([words.index(w) for t in texts for w in t]), np.array(list(map(len, texts)))
+    found = ngram_lm.levels(np.arange(len(words)) * 7919, tokens, lengths, 3)
+    counts = [np.bincount(level.at[level.at >= 0]) for level in found]
+    every = len(tokens) + 0.1 * (len(words) + 1)
+    a = ngram_lm.build_automaton(found, counts, (counts[0] + 0.1) / every, ngram_lm.BACKOFF_TOKENS)
+    size, end = len(words), words.index(ngram_lm.END)
+    assert a.fail.max() > 0 and len(a.arcs) > 50
+    for start in {0, *a.word_next.tolist(), *a.arc_next.tolist()} - {int(a.word_next[end])}:
+        mass = 0.0
+        for word in (*range(size), -1):
+            state, log, back = start, None, 0.0
+            while log is None and state:
+                at = np.searchsorted(a.arcs, state * size + word)
+                if word >= 0 and a.arcs[at] == state * size + word:
+                    log = a.arc_log[at]
+                else:
+                    back, state = back + a.backoff[state], a.fail[state]
+            log = log if log is not None else a.word_log[word] if word >= 0 else math.log10(0.1 / every)
+            mass += 10 ** (back + log)
+        if not any(p[1] == end and start == 1 + size + k for k, p in enumerate(zip(found[1].context, found[1].word))):
+            assert math.isclose(mass, 1, rel_tol=1e-6)
+
+
+def test_packed_numbers_come_back():
+    values = np.array([0, 1, -1, 1 << 62, -(1 << 62), 300])
+    assert ngram_lm.unpack(ngram_lm.pack(values)).tolist() == values.tolist() and not len(ngram_lm.unpack(ngram_lm.pack(values[:0])))
 
 
 def test_model_of_nothing(spark):
-    nothing = spark.createDataFrame([], "doc_id long, text string")
-    model = ngram_lm.learn_model(nothing)
-    assert ngram_lm.score_texts(nothing, model).collect() == []
-    row = ngram_lm.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
+    assert ngram_lm.score_texts(trained_frame(spark, [])).collect() == []
+    row = ngram_lm.score_texts(trained_frame(spark, [(1, "a b", False)])).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isclose(row.score, 0, abs_tol=1e-9)
