@@ -41,7 +41,7 @@ END = b""
 CHUNK_CHARS = 4_000_000
 
 # Tokens of a group; a longer text is a group of its own.
-GROUP_TOKENS = 1_500_000
+GROUP_TOKENS = 700_000
 
 # Tokens of the corpus for each shard of the key space.
 SHARD_TOKENS = 1_000_000
