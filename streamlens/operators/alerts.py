@@ -65,13 +65,36 @@ def rising_temp_alert(
     value: str = "temperature",
     max_folded: int = MAX_FOLDED_RISES,
 ) -> DataFrame:
-    """Firings of the rising-temperature timer: ``keys, fired_at``.
+    """Firings of the rising-temperature timer: ``keys, fired_at`` (see :func:`rising_deadlines`).
+
+    The input has ended: deadlines still pending fire too.
+    """
+    return rising_deadlines(readings, block, horizon, keys, order, clock, value, max_folded).drop("pending")
+
+
+def rising_deadlines(
+    readings: DataFrame,
+    block: Column,
+    horizon: int = 10,
+    keys: Sequence[str] = ("id",),
+    order: Sequence[str] = ("seq",),
+    clock: str = "timestamp",
+    value: str = "temperature",
+    max_folded: int = MAX_FOLDED_RISES,
+    due: str | None = None,
+) -> DataFrame:
+    """Deadlines of the rising-temperature timer that no drop has cleared: ``keys, fired_at, pending``.
 
     Per key, ``last`` starts at 0.0 and at most one deadline is pending.  A
     reading's clock is the key's running maximum of ``clock``.  For each
     reading: a pending deadline at or before the clock fires; a rise sets a
     deadline ``clock + horizon`` if none is pending; a drop clears it;
-    equal readings and NaN change nothing.  Deadlines pending at the end fire.
+    equal readings and NaN change nothing.  ``pending`` marks the deadline
+    that no rise or drop has followed; it fires once the clock reaches it.
+
+    ``due`` names a column of structs that are null except on a key's first
+    row, which may stand for all earlier readings of the key: its value and
+    clock are the last ones, and the struct's ``at`` is the deadline pending.
 
     A drop starts a new run (runs are numbered by the drops so far).  Inside
     a run the deadlines form a chain: each is set by the first rise at or
@@ -84,20 +107,27 @@ def rising_temp_alert(
     temp, prev = F.col(value), F.col("_prev")
     order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     first = keyed_scan(
-        readings.select(*dict.fromkeys([*keys, *order, clock, value])),
+        readings.select(*dict.fromkeys([*keys, *order, clock, value, *([due] if due else [])])),
         keys,
         order,
         block,
         [Previous("_prev", value, 0.0), Running("_clock", "max", clock)],
     )
     valid = ~F.isnan(temp) & ~F.isnan(prev)
+    rise, drop = valid & (temp > prev), valid & (temp < prev)
+    since = F.col("_clock")
+    if due:
+        # A pending deadline stands for the rise that set it.
+        carried, at = F.col(due).isNotNull(), F.col(due)["at"]
+        rise, drop = F.when(carried, at.isNotNull()).otherwise(rise), ~carried & drop
+        since = F.coalesce(at - F.lit(horizon), since)
     marked = first.select(
         *keys,
         *order,
-        "_clock",
-        (valid & (temp > prev)).alias("_rise"),
-        (valid & (temp < prev)).cast("bigint").alias("_drop"),
-        F.when(valid & (temp < prev), F.col("_clock")).alias("_drop_clock"),
+        since.alias("_clock"),
+        rise.alias("_rise"),
+        drop.cast("bigint").alias("_drop"),
+        F.when(drop, F.col("_clock")).alias("_drop_clock"),
     )
     # Stored once so that the second scan's two branches read one copy.
     checkpoint_root(readings.sparkSession)
@@ -146,7 +176,10 @@ def _folded_chains(rises: DataFrame, keys: Sequence[str], horizon: int) -> DataF
     deadlines = per_run.select(*keys, "_run_end", chain["all"].alias("_all"))
     n = F.size("_all")
     fired = F.filter("_all", lambda d, i: _fires(d, i >= n - 1))
-    return deadlines.select(*keys, F.explode(fired).alias("fired_at"))
+    last = F.when(F.col("_run_end").isNull(), F.element_at("_all", -1)).alias("_last")
+    return deadlines.select(*keys, F.explode(fired).alias("fired_at"), last).select(
+        *keys, "fired_at", F.coalesce(F.col("fired_at") == F.col("_last"), F.lit(False)).alias("pending")
+    )
 
 
 def _long_run_chains(
@@ -198,7 +231,8 @@ def _long_run_chains(
         ).checkpoint()
     nodes = segments.join(table.withColumnRenamed("_o", "_start"), on=[*run_keys, "_start"], how="inner")
     deadline = F.col("_clock") + F.lit(horizon)
-    return nodes.filter(_fires(deadline, F.col("_j0").isNull())).select(*keys, deadline.alias("fired_at"))
+    last = F.col("_j0").isNull()
+    return nodes.filter(_fires(deadline, last)).select(*keys, deadline.alias("fired_at"), (last & F.col("_run_end").isNull()).alias("pending"))
 
 
 def temp_jump_alert_zero_init(readings: DataFrame, block: Column, threshold: float = 10.0, **options) -> DataFrame:

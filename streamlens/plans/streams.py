@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.readings import parse_readings
-from streamlens.plans.sensor_lines import TEMP_JUMP_ALERT_SQL
+from streamlens.plans.sensor_lines import SENSOR_READINGS_SQL, TEMP_JUMP_ALERT_SQL
 from streamlens.session import fresh_dir
 from streamlens.sources.kafka import MESSAGE_ORDER, bad_messages, decoded_values, parse_messages
 from streamlens.sources.tables import read_table
@@ -24,7 +24,8 @@ from streamlens.sources.landing import (
     WORD_LINES_SCHEMA,
     landing_stream,
 )
-from streamlens.streaming import jobs
+from streamlens.streaming import jobs, offline
+from streamlens.streaming.carry import InOrder
 
 
 def _lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
@@ -95,6 +96,29 @@ def rising_temp_stream(spark: SparkSession, data_dir: str, horizon_seconds: int
     return fired.select("id", F.timestamp_micros("fired_at").alias("fired_at"), jobs.rising_message().alias("message"))
 
 
+def sensor_offline_alert(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+    """Sensors without a line for ``minutes`` of receive time: when each went offline and when it came back.
+
+    The replay ends the input, so every sensor ends with an alert that nothing clears.
+    """
+    work, silence = fresh_dir(spark, "offline-stream"), minutes * 60_000_000
+    readings = jobs.parsed(reading_lines_stream(spark, data_dir), keep=("received_at",))
+    jobs.await_done(offline.offline_alert_stream_job(readings.withColumn("clock", F.unix_micros("received_at")), work, silence))
+    alerts = offline.offline_alerts(spark, work, silence, ended=True)
+    return alerts.select("id", F.timestamp_micros("offline_at").alias("offline_at"), F.timestamp_micros("cleared_at").alias("cleared_at"))
+
+
+SENSOR_OFFLINE_ALERT_SQL = f"""
+WITH clocks AS (
+  SELECT r.id, r.seq, max(l.received_at) OVER (PARTITION BY r.id ORDER BY r.seq) AS clock
+  FROM ({SENSOR_READINGS_SQL}) r JOIN reading_lines l ON l.line_id = r.seq
+), pairs AS (
+  SELECT id, clock, lead(clock) OVER (PARTITION BY id ORDER BY seq) AS following FROM clocks
+)
+SELECT id, clock + INTERVAL 10 MINUTE AS offline_at, following AS cleared_at
+FROM pairs WHERE following IS NULL OR following >= clock + INTERVAL 10 MINUTE"""
+
+
 def latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-arrived reading per sensor, kept current batch by batch."""
     work = fresh_dir(spark, "latest-stream")
@@ -103,8 +127,10 @@ def latest_per_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.latest_store_view(spark, work, "id string, seq bigint, timestamp bigint, temperature double")
 
 
-def _exact_windows(spark: SparkSession, readings: DataFrame, work: str, **options) -> DataFrame:
-    jobs.await_done(jobs.window_min_stream_job(readings, work, **options))
+def _exact_windows(spark: SparkSession, readings: DataFrame, work: str, reorder: InOrder | None = None, **options) -> DataFrame:
+    jobs.await_done(jobs.window_min_stream_job(readings, work, reorder=reorder, **options))
+    if reorder:
+        reorder.finish(spark)
     jobs.flush_windows(spark, work)
     return jobs.window_rows(spark, work)
 
@@ -137,6 +163,12 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir, "sensor_messages", MESSAGES_SCHEMA)
 
 
+def _in_order(spark: SparkSession, data_dir: str, work: str) -> InOrder:
+    """Topic messages released in order, whatever micro-batches they come in."""
+    parts = read_table(spark, data_dir, "sensor_messages").select("kafka_partition").distinct().collect()
+    return InOrder(f"{work}/reorder", [p[0] for p in parts])
+
+
 def kafka_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every topic message's value as text, keyed by partition and offset."""
     work = fresh_dir(spark, "topic-ingest")
@@ -148,18 +180,21 @@ def kafka_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 15-second window minimum over topic readings; other messages are quarantined."""
     work, messages = fresh_dir(spark, "topic-window-min"), _topic(spark, data_dir)
     jobs.await_done(jobs.quarantine_job(bad_messages(messages), work))
-    return _exact_windows(spark, parse_messages(messages), work, order=MESSAGE_ORDER, position=F.unix_micros("msg_time"))
+    reorder = _in_order(spark, data_dir, work)
+    return _exact_windows(spark, parse_messages(messages), work, reorder, order=MESSAGE_ORDER, position=F.unix_micros("msg_time"))
 
 
 def kafka_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Jump alerts over topic readings in message order."""
     work = fresh_dir(spark, "topic-jump")
     readings = parse_messages(_topic(spark, data_dir))
+    reorder = _in_order(spark, data_dir, work)
     query = jobs.jump_alert_stream_job(
-        readings, work, threshold, order=MESSAGE_ORDER, carry=("kafka_partition", "kafka_offset"),
+        readings, work, threshold, reorder=reorder, order=MESSAGE_ORDER, carry=("kafka_partition", "kafka_offset"),
         position=F.unix_micros("msg_time"),
     )
     jobs.await_done(query)
+    reorder.finish(spark)
     schema = "kafka_partition int, kafka_offset bigint, id string, prev_temperature double, temperature double"
     return jobs.read_rows(spark, f"{work}/out", schema).drop("batch_id")
 
@@ -177,14 +212,14 @@ def rising_temp_wall_clock(
     readings = jobs.parsed(reading_lines_stream(spark, data_dir)).select("seq", "id", "temperature")
     query = jobs.wall_clock_rising_job(readings, work, horizon_seconds * 1000, {"processingTime": "2 seconds"})
     try:
-        query.processAllAvailable()
+        jobs.await_input_read(query)
         query.awaitTermination(horizon_seconds + linger)
     finally:
         query.stop()
-    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").drop("batch_id")
+    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint").drop("batch_id")
     return fired.select(
         "id",
-        F.timestamp_millis("fired_at_ms").alias("fired_at"),
+        F.timestamp_millis("fired_at").alias("fired_at"),
         jobs.rising_message().alias("message"),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -36,29 +36,45 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to storage every executor can reach.  A
     local session without the setting gets a fresh folder of its own, which
-    is then recorded in the session so later calls agree.
+    Spark's context then remembers, so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if root:
-        if not context_dir:
-            # DataFrame.checkpoint writes below the context's folder.
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if context_dir:
-        return context_dir.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="streamlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+        # DataFrame.checkpoint writes below the context's folder.
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="streamlens-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system, as Spark sees them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the checkpoint root for one job run."""
-    base = checkpoint_root(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, empty folder below the checkpoint root for one job run.
+
+    The result names its storage, so that readers outside Spark find the same place.
+    """
+    path, system = _hadoop(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    system.mkdirs(path)
+    return re.sub("^file:/+", "file:///", system.makeQualified(path).toString())
+
+
+def written_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the completely written ``batch_id=N`` folders in ``folder``, ascending."""
+    path, system = _hadoop(spark, folder)
+    if not system.exists(path):
+        return []
+    names = [f.getPath() for f in system.listStatus(path) if f.getPath().getName().startswith("batch_id=")]
+    done = [n for n in names if system.exists(spark._jvm.org.apache.hadoop.fs.Path(n, "_SUCCESS"))]
+    return sorted(int(n.getName().split("=")[1]) for n in done)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written in this run."""
+    found, system = _hadoop(spark, path)
+    system.delete(found, True)

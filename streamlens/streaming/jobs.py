@@ -14,20 +14,21 @@ job running with a checkpoint every ten seconds.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.time import window_start
-from streamlens.operators.alerts import RISING_MESSAGE, jumps
+from streamlens.operators.alerts import RISING_MESSAGE, jumps, rising_deadlines
 from streamlens.operators.readings import parse_readings
 from streamlens.operators.scan import BROADCAST_BLOCKS_LIMIT, First, Previous, Running, keyed_scan, plan_blocks
 from streamlens.operators.words import tokenize
 from streamlens.sinks.text import labelled, pair_text
-from streamlens.streaming import stateful
+from streamlens.streaming.carry import Carried, InOrder, LatestStore, newest
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -64,18 +65,17 @@ def batch_writer(out: str, text: Column | None = None, order: Sequence[str] = ()
 
 def read_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All rows a :func:`batch_writer` wrote, with their ``batch_id``."""
-    return _batches(spark, f"{out}/rows", schema)
-
-
-def _batches(spark: SparkSession, folder: str, schema: str, kind: str = "parquet") -> DataFrame:
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").format(kind).load(folder)
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out}/rows")
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
 _NEW, _AT = "_new", "_at"
 
+# Block of the rows that stand for earlier micro-batches.
+FIRST_BLOCK = -(1 << 63)
+
 
 def carried_scan(
     work: str,
@@ -89,24 +89,24 @@ def carried_scan(
     """A ``foreachBatch`` function whose keyed scans go on where the batch before ended.
 
     ``carry`` folds all of a key's rows so far into one row with the columns
-    that ``steps`` read.  It is kept per batch id in ``work/carry`` and scanned
-    before the next batch's rows, so a busy key is still split into blocks, and
-    a replayed batch starts from the same values.  Only the newest folder there
-    is read; older ones may be deleted.  ``position`` is an integer that follows
+    that ``steps`` read.  It is kept in ``work/carry`` and scanned before the
+    next batch's rows, so a busy key is still split into blocks, and a replayed
+    batch starts from the same values.  ``position`` is an integer that follows
     ``order`` (default: its first column).
     """
     at = F.col(order[0]) if position is None else position
+    carried = Carried(f"{work}/carry")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             rows = batch.select("*", F.lit(True).alias(_NEW), at.alias(_AT))
             blocks = plan_blocks(rows, _AT, min_blocks=1)
-            if batch_id:
-                before = batch.sparkSession.read.parquet(f"{work}/carry/batch_id={batch_id - 1}")
+            before = carried.before(batch.sparkSession, batch_id)
+            if before is not None:
                 rows = rows.unionByName(before.withColumn(_NEW, F.lit(False)), allowMissingColumns=True)
-            rows.groupBy(*keys).agg(*carry).write.mode("overwrite").parquet(f"{work}/carry/batch_id={batch_id}")
-            block = F.when(F.col(_NEW), blocks.of(_AT)).otherwise(F.lit(-(1 << 63)))
+            carried.write(rows.groupBy(*keys).agg(*carry), batch_id)
+            block = F.when(F.col(_NEW), blocks.of(_AT)).otherwise(F.lit(FIRST_BLOCK))
             write(keyed_scan(rows, keys, [_NEW, *order], block, steps).filter(_NEW).drop(_NEW, _AT), batch_id)
         finally:
             batch.unpersist()
@@ -140,17 +140,24 @@ def word_count_stream_rows(spark: SparkSession, work: str) -> DataFrame:
     return read_rows(spark, f"{work}/out", WORD_ROWS).drop("batch_id")
 
 
+def _totals_store(work: str) -> LatestStore:
+    return LatestStore(f"{work}/store", "word", "at")
+
+
 def word_totals_stream_job(lines: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
-    """Total per word, the changed totals of each micro-batch written as updates."""
+    """Total per word; each micro-batch puts the totals that it changed into a keyed store."""
     totals = tokenize(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/out"))
-    return _start(writer, work, trigger)
+    store = _totals_store(work)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        store.write(changed.withColumn("at", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return _start(totals.writeStream.outputMode("update").foreachBatch(write), work, trigger)
 
 
 def word_totals_table(spark: SparkSession, work: str) -> DataFrame:
     """The result table: each word's total from its latest update."""
-    updates = read_rows(spark, f"{work}/out", "word string, n bigint")
-    return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+    return _totals_store(work).table(spark, "word string, n bigint, at bigint").drop("at")
 
 
 # --- readings -----------------------------------------------------------------
@@ -176,17 +183,18 @@ def _jump_scan(
 
 
 def jump_alert_stream_job(
-    readings: DataFrame, work: str, threshold: float = 10.0, trigger: dict | None = None, **options
+    readings: DataFrame, work: str, threshold: float = 10.0, trigger: dict | None = None, reorder: InOrder | None = None, **options
 ) -> StreamingQuery:
     """Jump alerts that remember every sensor's last temperature between batches.
 
     Starting the job again with the same ``work`` folder resumes it: Spark
     restores the source offsets and the job the last temperatures, so the
     resumed run emits only the alerts of new readings, compared with the
-    readings seen before the stop.
+    readings seen before the stop.  ``reorder`` holds readings of a topic back
+    until they can be scanned in order.
     """
     scan = _jump_scan(work, batch_writer(f"{work}/out"), threshold, **options)
-    return _start(readings.writeStream.foreachBatch(scan), work, trigger)
+    return _start(readings.writeStream.foreachBatch(reorder(scan) if reorder else scan), work, trigger)
 
 
 def rolling_sum_stream_job(readings: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
@@ -203,12 +211,44 @@ def rolling_sum_stream_job(readings: DataFrame, work: str, trigger: dict | None
     return _start(readings.writeStream.foreachBatch(scan), work, trigger)
 
 
-def rising_alert_stream_job(
-    readings: DataFrame, work: str, horizon: int, trigger: dict | None = None, **options
-) -> StreamingQuery:
+def _rising_scan(work: str, horizon: int, clock: str, now: Callable[[], int] | None = None) -> Callable[[DataFrame, int], None]:
+    """The rising-temperature timer of a micro-batch, from where the one before left it.
+
+    One row per sensor is carried: its last temperature, its clock and the
+    deadline pending.  With ``now`` all rows of a batch have that time, and so
+    have the sensors without a row, whose deadlines may have come too.
+    """
+    carried, write = Carried(f"{work}/carry"), batch_writer(f"{work}/out", rising_message())
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, at = batch.sparkSession, now() if now else None
+        time_of_row = F.lit(at).cast("bigint") if now else F.col(clock).cast("bigint")
+        new = batch.filter("id IS NOT NULL").select("id", "seq", "temperature", time_of_row.alias("clock"))
+        new = new.select("*", F.lit(True).alias(_NEW), F.lit(None).cast("struct<at: bigint>").alias("due")).persist()
+        try:
+            before = carried.before(spark, batch_id)
+            blocks = plan_blocks(new, "seq", min_blocks=1)
+            rows = new if before is None else new.unionByName(before.withColumn("seq", F.lit(None).cast("bigint")).withColumn(_NEW, F.lit(False)))
+            block = F.when(F.col(_NEW), blocks.of("seq")).otherwise(F.lit(FIRST_BLOCK))
+            deadlines = rising_deadlines(rows, block, horizon, order=(_NEW, "seq"), clock="clock", due="due").persist()
+            ends = rows.groupBy("id").agg(F.max_by("temperature", _arrival(["seq"])).alias("temperature"), F.max("clock").alias("clock"))
+            if now:
+                ends = ends.withColumn("clock", F.lit(at).cast("bigint"))
+            last = ends.join(deadlines.filter("pending").select("id", "fired_at"), "id", "left")
+            waiting = F.struct(F.when(F.col("fired_at") > F.col("clock"), F.col("fired_at")).alias("at"))
+            state = carried.write(last.select("id", "temperature", "clock", waiting.alias("due")), batch_id)
+            left = state.filter("due.at IS NOT NULL").select("id", F.col("due.at").alias("fired_at"))
+            write(deadlines.select("id", "fired_at").join(left, ["id", "fired_at"], "left_anti"), batch_id)
+            deadlines.unpersist()
+        finally:
+            new.unpersist()
+
+    return run
+
+
+def rising_alert_stream_job(readings: DataFrame, work: str, horizon: int, trigger: dict | None = None, clock: str = "timestamp") -> StreamingQuery:
     """Rising-temperature timer; firings written as rows and as message lines."""
-    fired = stateful.rising_alert_stream(readings, horizon, **options)
-    return _start(fired.writeStream.foreachBatch(batch_writer(f"{work}/out", rising_message())), work, trigger)
+    return _start(readings.writeStream.foreachBatch(_rising_scan(work, horizon, clock)), work, trigger)
 
 
 def rising_message() -> Column:
@@ -221,42 +261,27 @@ def fire_pending(spark: SparkSession, work: str) -> None:
     batch_writer(f"{work}/out", rising_message())(pending_deadlines(spark, work), AFTER_INPUT)
 
 
-def pending_deadlines(spark: SparkSession, work: str, key: str = "id") -> DataFrame:
-    """Deadlines still set in the stopped job's state: they fire when the
-    input has ended.  Read with Spark's state data source."""
-    try:
-        state = spark.read.format("statestore").load(f"{work}/checkpoint")
-        state.schema
-    except PySparkException:
-        # No micro-batch has committed state yet: nothing is pending.
-        return spark.createDataFrame([], f"{key} string, fired_at bigint")
-    return state.filter(F.col("value.groupState.due").isNotNull()).select(
-        F.col(f"key.{key}").alias(key), F.col("value.groupState.due").alias("fired_at")
-    )
+def pending_deadlines(spark: SparkSession, work: str) -> DataFrame:
+    """Deadlines still pending after the last micro-batch: they fire when the input has ended."""
+    state = newest(spark, f"{work}/carry")
+    if state is None:
+        return spark.createDataFrame([], "id string, fired_at bigint")
+    return state.filter("due.at IS NOT NULL").select("id", F.col("due.at").alias("fired_at"))
 
 
 def latest_per_key_stream_job(
     readings: DataFrame, work: str, key: str = "id", order: str = "seq",
     values: Sequence[str] = ("seq", "timestamp", "temperature"), trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Each micro-batch writes only the latest row per key it contains."""
-    cols = list(dict.fromkeys([order, *values]))
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_last")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy(key).agg(latest).select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
-        reduced.write.mode("overwrite").parquet(f"{work}/store/rows/batch_id={batch_id}")
-
-    return _start(readings.writeStream.foreachBatch(write), work, trigger)
+    """Each micro-batch puts the latest row of every key that it holds into a keyed store."""
+    store = LatestStore(f"{work}/store", key, order)
+    rows = readings.select(key, *dict.fromkeys([order, *values]))
+    return _start(rows.writeStream.foreachBatch(store.write), work, trigger)
 
 
 def latest_store_view(spark: SparkSession, work: str, schema: str, key: str = "id", order: str = "seq") -> DataFrame:
-    """The store's current content: per key the row with the largest ``order``;
-    an older-arrived row never replaces a newer one, whatever the batch."""
-    rows = read_rows(spark, f"{work}/store", schema)
-    cols = [c.split()[0] for c in schema.split(",") if c.split()[0] != key]
-    last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_last")
-    return rows.groupBy(key).agg(last).select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
+    """The store's current content: per key the row with the largest ``order``."""
+    return LatestStore(f"{work}/store", key, order).table(spark, schema)
 
 
 # --- event-time windows ---------------------------------------------------------
@@ -273,6 +298,7 @@ def window_min_stream_job(
     ts: str = "timestamp",
     value: str = "temperature",
     trigger: dict | None = None,
+    reorder: InOrder | None = None,
 ) -> StreamingQuery:
     """Window minimum under a watermark that advances with every reading.
 
@@ -282,17 +308,19 @@ def window_min_stream_job(
     one row per open window (``open/``).  Readings whose window had closed go
     to ``late/``; windows that have closed go to ``windows/``, each once.
     Event times are integers throughout.  :func:`flush_windows` emits the
-    windows left open when the input ends.
+    windows left open when the input ends.  ``reorder`` holds readings of a
+    topic back until they can be scanned in order.
     """
     spark = readings.sparkSession
     groups = [*keys, "window_start"]
+    times, still_open = Carried(f"{work}/newest"), Carried(f"{work}/open")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             rows = batch.withColumn(_AT, F.col(order[0]) if position is None else position)
-            before = spark.read.json(f"{work}/newest/batch_id={batch_id - 1}", "value bigint").first()[0] if batch_id else None
-            newest = max((t for t in (before, rows.agg(F.max(ts)).first()[0]) if t is not None), default=None)
+            before = times.before(spark, batch_id).first()[0] if batch_id else None
+            latest = max((t for t in (before, rows.agg(F.max(ts)).first()[0]) if t is not None), default=None)
             blocks = plan_blocks(rows, _AT)
             scanned = keyed_scan(
                 rows, [], order, blocks.of(_AT), [Running("_earlier", "max", ts, inclusive=False)],
@@ -306,20 +334,20 @@ def window_min_stream_job(
                 *groups, F.struct(*order, F.col(ts).alias("_ts")).alias("_last"), F.col(value).alias("_min"), F.col(value).alias("_max")
             )
             if batch_id:
-                parts = parts.unionByName(spark.read.parquet(f"{work}/open/batch_id={batch_id - 1}").drop("_closed"))
-            closed = F.col("window_start") + F.lit(length) <= F.lit(newest).cast("bigint") - F.lit(delay)
+                parts = parts.unionByName(still_open.before(spark, batch_id).drop("_closed"))
+            closed = F.col("window_start") + F.lit(length) <= F.lit(latest).cast("bigint") - F.lit(delay)
             merged = parts.groupBy(*groups).agg(F.max("_last").alias("_last"), F.min("_min").alias("_min"), F.max("_max").alias("_max"))
             merged = merged.withColumn("_closed", F.coalesce(closed, F.lit(False))).persist()
             try:
-                merged.filter(~F.col("_closed")).write.mode("overwrite").parquet(f"{work}/open/batch_id={batch_id}")
+                still_open.write(merged.filter(~F.col("_closed")), batch_id)
                 batch_writer(f"{work}/windows")(_window_result(merged.filter("_closed"), groups, ts, value), batch_id)
             finally:
                 merged.unpersist()
-            spark.createDataFrame([(newest,)], "value bigint").write.mode("overwrite").json(f"{work}/newest/batch_id={batch_id}")
+            times.write(spark.createDataFrame([(latest,)], "value bigint"), batch_id)
         finally:
             batch.unpersist()
 
-    return _start(readings.writeStream.foreachBatch(step), work, trigger)
+    return _start(readings.writeStream.foreachBatch(reorder(step) if reorder else step), work, trigger)
 
 
 def _window_result(windows: DataFrame, groups: Sequence[str], ts: str, value: str) -> DataFrame:
@@ -331,9 +359,8 @@ def _window_result(windows: DataFrame, groups: Sequence[str], ts: str, value: st
 def flush_windows(spark: SparkSession, work: str, keys: Sequence[str] = ("id",), ts: str = "timestamp",
                   value: str = "temperature") -> None:
     """Emit the windows still open, once the input has ended for good."""
-    last = _batches(spark, f"{work}/newest", "value bigint", "json").agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        left = spark.read.parquet(f"{work}/open/batch_id={last}")
+    left = newest(spark, f"{work}/open")
+    if left is not None:
         batch_writer(f"{work}/windows")(_window_result(left, [*keys, "window_start"], ts, value), AFTER_INPUT)
 
 
@@ -404,28 +431,28 @@ def quarantine_job(bad: DataFrame, work: str, trigger: dict | None = None) -> St
     return _start(bad.writeStream.foreachBatch(batch_writer(f"{work}/bad")), work, trigger, "bad-checkpoint")
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def wall_clock_rising_job(readings: DataFrame, work: str, horizon_ms: int = 10_000, trigger: dict | None = None) -> StreamingQuery:
-    """Rising-temperature alert with processing-time timers.
+    """Rising-temperature alert with deadlines on the wall clock of the running job.
 
-    Timers live in the RocksDB state store, so they survive restarts.  Only
-    this query uses that store; the session keeps its own setting.
+    A second stream ticks once a second, so that there are micro-batches, and
+    deadlines can fire, while no reading arrives.  Readings of one micro-batch
+    have its time.
     """
-    conf, key = readings.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(key)
-    conf.set(key, ROCKSDB_PROVIDER)
-    alerts = readings.groupBy("id").transformWithStateInPandas(
-        stateful.wall_clock_rising_processor(horizon_ms),
-        "id string, fired_at_ms bigint",
-        "Append",
-        "ProcessingTime",
-    )
-    try:
-        return _start(alerts.writeStream.foreachBatch(batch_writer(f"{work}/out")), work, trigger)
-    finally:
-        conf.set(key, before)
+    ticks = readings.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    ticks = ticks.select(*[F.lit(None).cast(t).alias(c) for c, t in (("seq", "bigint"), ("id", "string"), ("temperature", "double"))])
+    both = readings.select("seq", "id", "temperature").unionByName(ticks)
+    scan = _rising_scan(work, horizon_ms, "clock", lambda: time.time_ns() // 1_000_000)
+    return _start(both.writeStream.foreachBatch(scan), work, trigger or {"processingTime": "1 second"})
+
+
+def await_input_read(query: StreamingQuery, poll: float = 0.5) -> None:
+    """Wait until a live job has read all that its file sources held, or has failed."""
+    while query.isActive:
+        progress = query.lastProgress
+        files = [s for s in progress.sources if s.description.startswith("FileStreamSource")] if progress else []
+        if files and all(s.endOffset and not s.numInputRows for s in files):
+            return
+        query.awaitTermination(poll)
 
 
 def alert_message(id_col: Column, prev: Column, temp: Column) -> Column:

@@ -224,11 +224,11 @@ def test_wall_clock_timers_fire_and_cancel(spark, scratch):
         deadline = time.time() + 90
         while time.time() < deadline and not fired:
             query.awaitTermination(2)
-            fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").collect()
+            fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint").collect()
         query.awaitTermination(3)
     finally:
         query.stop()
-    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at_ms bigint").collect()
+    fired = jobs.read_rows(spark, f"{work}/out", "id string, fired_at bigint").collect()
     assert sorted(r.id for r in fired) == ["k"]
 
 
