@@ -33,13 +33,40 @@ def is_decimal_text(col: Column) -> Column:
 
 
 def jvm_double_text(col: Column) -> Column:
-    """A double as the JVM prints it: ``25.0``, ``1.0E7``, ``NaN``, ``-Infinity``.
+    """A double in the JVM's layout with the fewest digits that give it back: ``25.0``, ``1.0E7``, ``NaN``, ``-Infinity``.
 
-    Spark's string cast calls the JVM's own ``Double.toString``, so the
-    digits, the scientific form outside [1e-3, 1e7) and the names of the
-    special values all follow the JVM.
+    Spark's string cast calls the JVM's own ``Double.toString``, which before
+    Java 19 prints some values with more digits than they need.  Only texts of
+    16 digits or more can be such; for them the shorter roundings are tried.
     """
-    return col.cast("string")
+    text = col.cast("string")
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    exponent = F.coalesce(F.nullif(F.regexp_extract(text, "E(-?[0-9]+)$", 1), F.lit("")).cast("int"), F.lit(0))
+    last_place = exponent - F.char_length(F.substring_index(mantissa, ".", -1))
+    number, size = digits.cast("decimal(20,0)"), F.abs(col)
+
+    def rounded(dropped: int) -> Column:
+        """The number without its last digits, and its place, if that is still the same double."""
+        short = F.round(number / F.lit(10**dropped), 0).cast("decimal(20,0)").cast("string")
+        place = last_place + dropped
+        same = F.concat(short, F.lit("E"), place.cast("string")).cast("double") == size
+        return F.when(same, F.struct(F.rtrim(short, F.lit("0")).alias("digits"), (place + F.char_length(short) - 1).alias("power")))
+
+    def or_zero(part: Column) -> Column:
+        return F.when(part == "", F.lit("0")).otherwise(part)
+
+    def layout(found: Column) -> Column:
+        shown, power = found["digits"], found["power"]
+        whole = F.concat(F.rpad(F.substring(shown, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."), or_zero(F.substring(shown, power + 2, F.lit(99))))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), shown)
+        scientific = F.concat(F.left(shown, F.lit(1)), F.lit("."), or_zero(F.substring(shown, 2, 99)), F.lit("E"), power.cast("string"))
+        return F.when(~power.between(-3, 6), scientific).when(power < 0, small).otherwise(whole)
+
+    # The array functions keep this rare path out of the generated code.
+    shorter = F.get(F.transform(F.filter(F.array(*[rounded(d) for d in (3, 2, 1)]), lambda found: found.isNotNull()), layout), F.lit(0))
+    sign = F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    return F.when(F.char_length(text) < 17, text).otherwise(F.coalesce(F.concat(sign, shorter), text))
 
 
 def word_tokens(line: Column) -> Column:

@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.text import jvm_double_text
 from streamlens.operators.readings import GOOD, tag_lines
-from streamlens.plans import sensor_lines, words
+from streamlens.operators.scan import plan_blocks
+from streamlens.operators.words import running_word_count, tokenize
+from streamlens.plans import devices, sensor_lines, words
 from streamlens.session import checkpoint_root, fresh_dir
+from streamlens.sinks.jdbc import latest_temperatures, window_upsert_each_batch, write_upsert
 from streamlens.sinks.kafka import kafka_sink
 from streamlens.sinks.redis import redis_hash_sink
 from streamlens.sinks.search import search_index_sink, write_bulk_files
 from streamlens.sinks.text import labelled, pair_text
-from streamlens.sources.landing import READINGS_SCHEMA
+from streamlens.sources.landing import READINGS_SCHEMA, text_file_source
 from streamlens.sources.tables import read_table
 
 
@@ -26,13 +30,21 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def word_count_file_job(spark: SparkSession, data_dir: str, output: str | None = None, label: str | None = None) -> DataFrame:
+def word_count_file_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, label: str | None = None, text_folder: str | None = None
+) -> DataFrame:
     """Running word count over text lines, written as ``label> (word,n)`` lines.
 
+    The lines are those of the table ``word_lines``, or of the text files below ``text_folder``.
+
     Returns ``line_id, pos, word, n``.  Each output file lists its rows in
     occurrence order; no global sort is paid for.
     """
-    rows = _stored(words.running_word_count(spark, data_dir))
+    if text_folder:
+        lines = _stored(text_file_source(spark, text_folder))
+        rows = _stored(running_word_count(tokenize(lines), block_width=plan_blocks(lines, "line_id", min_blocks=1).width).select("line_id", "pos", "word", "n"))
+    else:
+        rows = _stored(words.running_word_count(spark, data_dir))
     output = output or fresh_dir(spark, "word-count") + "/lines"
     ordered = rows.sortWithinPartitions("line_id", "pos")
     ordered.select(labelled(pair_text(F.col("word"), F.col("n")), label).alias("value")).write.mode("overwrite").text(output)
@@ -80,7 +92,7 @@ def low_temp_side_output_job(spark: SparkSession, data_dir: str, output: str | N
     text = F.concat(
         F.col("channel"), F.lit("> "),
         F.concat(F.lit("SensorReading("), F.col("id"), F.lit(","), F.col("timestamp").cast("string"), F.lit(","),
-                 F.col("temperature").cast("string"), F.lit(")")),
+                 jvm_double_text(F.col("temperature")), F.lit(")")),
     )
     routed.select("channel", text.alias("value")).write.mode("overwrite").partitionBy("channel").text(output)
     return routed
@@ -124,3 +136,32 @@ def search_index_job(
     if bulk_folder:
         write_bulk_files(docs, bulk_folder, id_col=id_col)
     return docs
+
+
+def redis_hash_by_id_job(spark: SparkSession, data_dir: str, client_factory=None) -> DataFrame:
+    """The ``sensor_temp`` hash keyed by sensor id, written when a client factory is given."""
+    return redis_temp_hash_job(spark, data_dir, client_factory, by_id=True)
+
+
+def search_index_with_ids_job(spark: SparkSession, data_dir: str, client_factory=None, bulk_folder: str | None = None) -> DataFrame:
+    """Documents with an id each, so that indexing them again overwrites them."""
+    return search_index_job(spark, data_dir, True, client_factory, bulk_folder or f"{fresh_dir(spark, 'search-index')}/bulk")
+
+
+def temperature_upsert_job(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "temperatures", **connection) -> DataFrame:
+    """Upsert every device's latest temperature into the relational table at ``url``.
+
+    ``connection`` is passed to ``sinks.jdbc.write_upsert``.  Returns the
+    table's content after the upsert; without ``url`` nothing is written.
+    """
+    if url:
+        write_upsert(latest_temperatures(read_table(spark, data_dir, "device_readings")), url, table, **connection)
+    return devices.temperature_upsert(spark, data_dir)
+
+
+def window_min_upsert_job(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "window_minima", **connection) -> DataFrame:
+    """Keep each sensor's newest closed window in the relational table at ``url``; returns those windows."""
+    rows = _stored(sensor_lines.window_min_upsert(spark, data_dir))
+    if url:
+        window_upsert_each_batch(url, table, **connection)(rows, 0)
+    return rows

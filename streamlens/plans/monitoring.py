@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import window_start
+from streamlens.operators import episodes
 from streamlens.operators.scan import DEFAULT_ROWS_PER_BLOCK, Previous, keyed_scan, plan_blocks, row_blocks, seq_block
-from streamlens.plans.sensor_lines import READINGS_SQL, readings_of
+from streamlens.plans.sensor_lines import READINGS_SQL, blocks_of, readings_of
 from streamlens.plans.topic import TOPIC_READINGS_SQL
 from streamlens.sources.kafka import tag_messages
 from streamlens.sources.tables import read_table
@@ -33,6 +34,11 @@ def sensor_silence_report(
     return gaps.filter(F.col("seconds") > F.lit(threshold))
 
 
+def high_temp_episodes(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Each stretch of a sensor above ``threshold``, with its length and peak."""
+    return episodes.high_temp_episodes(readings_of(spark, data_dir), blocks_of(spark, data_dir).of("seq"), threshold)
+
+
 def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and UTC day: readings, NaN readings, lowest and highest
     (NaN left out, infinities kept) and the mean of the finite readings."""
@@ -84,6 +90,15 @@ SELECT id, silence_start, silence_end, silence_end - silence_start AS seconds FR
 WHERE silence_end - silence_start > 600"""
 )
 
+HIGH_TEMP_EPISODES_SQL = READINGS_SQL + """, marked AS (
+  SELECT *, temperature > 30 AND NOT isnan(temperature) AS high,
+    count(*) FILTER (NOT (temperature > 30 AND NOT isnan(temperature))) OVER (PARTITION BY id ORDER BY seq) AS run,
+    max(seq) OVER (PARTITION BY id) AS newest
+  FROM readings)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, arg_min("timestamp", seq) AS first_timestamp,
+  arg_max("timestamp", seq) AS last_timestamp, count(*) AS readings, max(temperature) AS peak, max(seq) = max(newest) AS ongoing
+FROM marked WHERE high GROUP BY id, run"""
+
 DAILY_SENSOR_SUMMARY_SQL = (
     READINGS_SQL
     + """ SELECT id, ("timestamp" - ((("timestamp" % 86400) + 86400) % 86400)) AS day_start, count(*) AS readings,

@@ -224,6 +224,13 @@ def rising_temp_wall_clock(
     )
 
 
+def text_folder_load(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Load all text files below ``folder`` that the job with this work folder has not loaded yet; returns the whole table."""
+    work = work or fresh_dir(spark, "text-folder")
+    jobs.await_done(jobs.text_folder_job(spark, folder, work))
+    return jobs.text_folder_table(spark, work)
+
+
 def temp_jump_resume(spark: SparkSession, data_dir: str, stop: int | None = None) -> DataFrame:
     """Jump alerts of a run that goes on from the checkpoint of a stopped one.
 

@@ -53,6 +53,11 @@ def upsert_statements(table: str, staging: str, key: str = "sensor", value: str
     ]
 
 
+def stage(rows: DataFrame, url: str, staging: str, properties: dict[str, str] | None) -> None:
+    """Write rows in bulk to a staging table with Spark's JDBC writer."""
+    rows.write.jdbc(url, staging, mode="overwrite", properties=properties or {})
+
+
 def write_upsert(
     latest: DataFrame,
     url: str,
@@ -62,15 +67,16 @@ def write_upsert(
     staging: str | None = None,
     key: str = "sensor",
     value: str = "temp",
+    stage: Callable = stage,
 ) -> None:
-    """Stage ``latest`` with Spark's JDBC writer, then upsert in one transaction.
+    """Stage ``latest`` (with Spark's JDBC writer by default), then upsert in one transaction.
 
     ``connect`` returns a DB-API connection to the same database; it runs the
     two statements on the Spark driver.  Connection settings and credentials
     come from the caller.
     """
     staging = staging or f"{table}_staging"
-    latest.select(key, value).write.jdbc(url, staging, mode="overwrite", properties=properties or {})
+    stage(latest.select(key, value), url, staging, properties)
     conn = connect()
     try:
         cur = conn.cursor()
@@ -118,6 +124,7 @@ def window_upsert_each_batch(
     key: str = "id",
     version: str = "window_start",
     values: tuple[str, ...] = ("timestamp", "temperature"),
+    stage: Callable = stage,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for closed windows: keep each key's newest
     window in the batch, stage it, and apply it with
@@ -128,7 +135,7 @@ def window_upsert_each_batch(
             F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in values]
         )
         staging = f"{table}_staging"
-        newest.write.jdbc(url, staging, mode="overwrite", properties=properties or {})
+        stage(newest, url, staging, properties)
         conn = connect()
         try:
             cur = conn.cursor()

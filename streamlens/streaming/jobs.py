@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamlens.functions.text import jvm_double_text
 from streamlens.functions.time import window_start
 from streamlens.operators.alerts import RISING_MESSAGE, jumps, rising_deadlines
 from streamlens.operators.readings import parse_readings
 from streamlens.operators.scan import BROADCAST_BLOCKS_LIMIT, First, Previous, Running, keyed_scan, plan_blocks
 from streamlens.operators.words import tokenize
 from streamlens.sinks.text import labelled, pair_text
+from streamlens.sources.landing import number_lines, split_lines
 from streamlens.streaming.carry import Carried, InOrder, LatestStore, newest
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -426,6 +428,24 @@ def topic_ingest_job(decoded: DataFrame, work: str, trigger: dict | None = None)
     return _start(writer, work, trigger)
 
 
+TEXT_LINES = "line_id bigint, file_name string, line_no int, value string"
+
+
+def text_folder_job(spark: SparkSession, folder: str, work: str, trigger: dict | None = None) -> StreamingQuery:
+    """Load the text files below ``folder`` into a line table; later runs add only files not loaded yet."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch, folder)
+        lines.write.mode("overwrite").parquet(f"{work}/lines/rows/batch_id={batch_id}")
+
+    return _start(split_lines(spark.readStream, folder).writeStream.foreachBatch(load), work, trigger)
+
+
+def text_folder_table(spark: SparkSession, work: str) -> DataFrame:
+    """The line table: ``file_name, line_no, value``."""
+    return read_rows(spark, f"{work}/lines", TEXT_LINES).select("file_name", "line_no", "value")
+
+
 def quarantine_job(bad: DataFrame, work: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the messages that are no readings in ``work/bad``."""
     return _start(bad.writeStream.foreachBatch(batch_writer(f"{work}/bad")), work, trigger, "bad-checkpoint")
@@ -457,7 +477,7 @@ def await_input_read(query: StreamingQuery, poll: float = 0.5) -> None:
 
 def alert_message(id_col: Column, prev: Column, temp: Column) -> Column:
     """``(id,prev,temperature)`` with JVM number text."""
-    return F.concat(F.lit("("), id_col, F.lit(","), prev.cast("string"), F.lit(","), temp.cast("string"), F.lit(")"))
+    return F.concat(F.lit("("), id_col, F.lit(","), jvm_double_text(prev), F.lit(","), jvm_double_text(temp), F.lit(")"))
 
 
 def alert_publish_job(
