@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,21 @@ def count_min_sketch(items: DataFrame, item: str = "word", eps: float = 0.0005,
     the total with probability at most ``delta``.
     """
     width, depth = _cms_shape(eps, delta)
-    cells = items.select(F.explode(_cms_cells(F.col(item), width, depth)).alias("c"))
-    return cells.groupBy(F.col("c.row").alias("row"), F.col("c.cell").alias("cell")).agg(F.count(F.lit(1)).alias("count"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((depth, width), np.int64)
+        for batch in batches:
+            hashes = batch.column(0).to_numpy()
+            low, high = hashes & 0xFFFFFFFF, (hashes >> 32) & 0xFFFFFFFF
+            for row in range(depth):
+                table[row] += np.bincount((low + row * high) % width, minlength=width)
+        row, cell = np.nonzero(table)
+        columns = [pa.array(row, pa.int32()), pa.array(cell, pa.int64()), pa.array(table[row, cell])]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "cell", "count"])
+
+    # One small table per task is shuffled, not one row per item and sketch row.
+    parts = items.select(F.xxhash64(item)).mapInArrow(add_up, "row int, cell bigint, count bigint")
+    return parts.groupBy("row", "cell").agg(F.sum("count").alias("count"))
 
 
 def count_min_estimates(

@@ -61,7 +61,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """
     path, system = _hadoop(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
     system.mkdirs(path)
-    return re.sub("^file:/+", "file:///", system.makeQualified(path).toString())
+    return qualified(spark, path.toString())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the storage that Spark takes it to lie in, as readers outside Spark need it."""
+    found, system = _hadoop(spark, path)
+    return re.sub("^file:/+", "file:///", system.makeQualified(found).toString())
 
 
 def written_batches(spark: SparkSession, folder: str) -> list[int]:
