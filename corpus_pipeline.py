@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from streamlens.llm import bpe, decontaminate, language_id, quality, simhash
 from streamlens.llm.columns import documents, lookup, stored
 
-# A text counts as written in a language if that has at least this share of the evidence.
-LANGUAGE_SHARE = 0.3
+# A text counts as written in a language if at least this share of its n-grams is typical of it.
+LANGUAGE_SHARE = 0.4
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Documents whose text is in a known language; texts without a letter and mere mixtures go."""
     rows = docs.select(F.struct("*").alias("row"), "text")
     found = language_id.identify(rows, language_id.language_filters(docs))
-    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LANGUAGE_SHARE)).select("row.*")
+    return found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("typical") >= LANGUAGE_SHARE)).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +41,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no item of the ``benchmark`` table."""
-    leaks = decontaminate.contained_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Documents that contain no item of the ``benchmark`` table.
+
+    Items of a few words count only where they are the whole text: inside a
+    text they may stand by chance.  Documents without a doc_id are kept.
+    """
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaks = decontaminate.contained_items(docs, items, least_words=decontaminate.SHINGLE_WORDS)
     return docs.join(lookup(stored(leaks.select("doc_id").distinct(), "leaks")), "doc_id", "left_anti").select(*docs.columns)
 
 

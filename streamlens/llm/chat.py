@@ -1,8 +1,8 @@
 """Chat transcripts from reply trees.
 
 Messages point to the one that they answer.  Self-joins that double their
-reach in every round find each leaf's way to the root, the best branch of a
-tree is chosen by score, and its messages become one training text.  The
+reach in every round find each leaf's way to the root, the branches of a tree
+are ranked by score, and the messages of each chosen one become a training text.  The
 template puts every turn between marks; marks that occur inside a text are
 escaped so that the text can be read back exactly.
 """
@@ -45,13 +45,14 @@ def unescape(text: Column) -> Column:
     return F.replace(out, F.lit("\\\\"), F.lit("\\"))
 
 
-def best_paths(messages: DataFrame) -> DataFrame:
-    """The messages on the best root-to-leaf path of each tree, with their distance from its leaf.
+def ranked_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
+    """The messages on the root-to-leaf paths of each tree: tree_id, leaf_id, message_id and distance from the leaf.
 
     ``messages`` has tree_id, message_id (unique in its tree), parent_id and
-    score.  The path with the highest mean score wins; null scores count as
-    0, ties go to the smaller leaf.  A message whose parent is missing is a
-    root; messages that answer each other in a ring are on no path.
+    score.  Of each tree the ``best`` paths by mean score are returned, or
+    all; null scores count as 0, ties go to the smaller leaf.  A message whose
+    parent is missing is a root; messages that answer each other in a ring are
+    on no path, and neither are those with a null tree_id or message_id.
     """
     nodes = stored(messages.select("tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "messages")
     there = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
@@ -68,31 +69,34 @@ def best_paths(messages: DataFrame) -> DataFrame:
         jumps.append(stored(joined.select("tree_id", "message_id", F.col("next").alias("up"), *total), "jumps"))
 
     leaves = jumps[-1].filter("up IS NULL").join(nodes.select("tree_id", F.col("parent_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
-    rank = F.struct((F.col("score") / F.col("steps")).alias("mean"), (-F.col("message_id")).alias("first"))
-    path = leaves.groupBy("tree_id").agg(F.max_by("message_id", rank).alias("message_id")).withColumn("distance", F.lit(0).cast("long"))
+    leaves = leaves.filter("tree_id IS NOT NULL AND message_id IS NOT NULL")
+    if best is not None:
+        by_score = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("steps")), "message_id")
+        leaves = leaves.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= best)
+    path = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("distance"))
     for k in reversed(range(len(jumps) - 1)):
         farther = path.join(jumps[k].filter("up IS NOT NULL"), ["tree_id", "message_id"])
-        path = stored(path.unionByName(farther.select("tree_id", F.col("up").alias("message_id"), (F.col("distance") + (1 << k)).alias("distance"))), "paths")
+        path = stored(path.unionByName(farther.select("tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("distance") + (1 << k)).alias("distance"))), "paths")
     return path
 
 
-def format_trees(messages: DataFrame) -> DataFrame:
-    """One training text per tree: tree_id, ``formatted`` and ``loss_mask``.
+def format_trees(messages: DataFrame, best: int | None = None) -> DataFrame:
+    """One training text for each of the ``best`` paths of every tree, or for all: tree_id, leaf_id, ``formatted`` and ``loss_mask``.
 
     ``messages`` also has role and text; null ones count as empty.  The mask
     lists start and length, in characters from 0, of the assistant's texts.
     """
-    chosen = best_paths(messages).join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
+    chosen = ranked_paths(messages, best).join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(ROLE_BREAK))
     head, text = F.concat(F.lit(TURN_START), role, F.lit("\n")), escape(F.coalesce("text", F.lit("")))
-    turns = chosen.select("tree_id", "distance", head.alias("head"), text.alias("text"), (F.col("role") == ASSISTANT).alias("learn"))
+    turns = chosen.select("tree_id", "leaf_id", "distance", head.alias("head"), text.alias("text"), (F.col("role") == ASSISTANT).alias("learn"))
     turns = turns.withColumn("turn", F.concat("head", "text", F.lit(TURN_END)))
-    before = Window.partitionBy("tree_id").orderBy(F.desc("distance")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("tree_id", "leaf_id").orderBy(F.desc("distance")).rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.char_length("turn")).over(before), F.lit(0)).alias("start")
-    placed = turns.select("tree_id", F.struct(start, "turn", "learn", (start + F.char_length("head")).alias("from"), F.char_length("text").alias("length")).alias("t"))
-    whole = placed.groupBy("tree_id").agg(F.sort_array(F.collect_list("t")).alias("all"))
+    placed = turns.select("tree_id", "leaf_id", F.struct(start, "turn", "learn", (start + F.char_length("head")).alias("from"), F.char_length("text").alias("length")).alias("t"))
+    whole = placed.groupBy("tree_id", "leaf_id").agg(F.sort_array(F.collect_list("t")).alias("all"))
     mask = F.transform(F.filter("all", lambda t: t["learn"]), lambda t: F.struct(t["from"].alias("start"), t["length"].alias("length")))
-    return whole.select("tree_id", F.array_join("all.turn", "").alias("formatted"), mask.alias("loss_mask"))
+    return whole.select("tree_id", "leaf_id", F.array_join("all.turn", "").alias("formatted"), mask.alias("loss_mask"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -116,6 +120,7 @@ def chain(turns: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as trees in which each turn answers the one before.
 
     Repeated turns all stay; those with equal numbers go by role and text.
+    Rows with a null conv_id belong to no conversation and are left out later.
     """
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("long")
     return turns.select(

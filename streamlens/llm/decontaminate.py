@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.columns import documents, lookup, stored
 from streamlens.llm.shingles import SHINGLE_WORDS, shingle_hashes, shingle_texts
+from streamlens.llm.shingles import words as word_list
 
 CONTAINED = 0.8
 
@@ -30,17 +31,31 @@ def item_sketches(items: DataFrame, contained: float, words: int) -> DataFrame:
     return hashes.select(F.explode(F.slice("hashes", F.lit(1), kept)).alias("h")).distinct()
 
 
-def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED, words: int = SHINGLE_WORDS) -> DataFrame:
+def contained_items(
+    docs: DataFrame, items: DataFrame, contained: float = CONTAINED, words: int = SHINGLE_WORDS, least_words: int = 2
+) -> DataFrame:
     """Pairs of a document (doc_id, text) and an item (item_id, text) that it contains.
 
     ``containment`` is the share of the item's distinct word shingles that
     stand in the document, at least ``contained``.  Rows with the same id
     count as one text.  Rows with a null id, null texts and items without a
-    word are left out; an item of fewer words than a shingle is found only
-    where it is the whole text.
+    word are left out.  An item of fewer words than a shingle is looked up by
+    shingles of its own length; one of fewer than ``least_words``, which says
+    nothing inside a text, is found only where it is the whole text.
     """
+    length = F.size(word_list(F.col("text")))
+    items = items.select("item_id", "text").filter("item_id IS NOT NULL")
+    is_short = length.between(least_words, words - 1)
+    sizes = [r[0] for r in items.filter(is_short).select(length).distinct().collect()]
+    found = _contained(docs, items.filter(~is_short), contained, words)
+    for size in sizes:
+        found = found.unionByName(_contained(docs, items.filter(length == size), contained, size))
+    return found
+
+
+def _contained(docs: DataFrame, items: DataFrame, contained: float, words: int) -> DataFrame:
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    items = items.select("item_id", "text").filter("item_id IS NOT NULL").filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    items = items.filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
     sketches = lookup(stored(item_sketches(items, contained, words), "item-sketches"))
     seen = docs.select("doc_id", F.explode(shingle_hashes(F.col("text"), words)).alias("h")).join(sketches, "h")
     found = lookup(stored(seen.select("doc_id").distinct(), "suspects"))

@@ -85,11 +85,11 @@ class LanguageFilters:
     slots: np.ndarray
     chance: np.ndarray  # probability that an n-gram hits a language's filter by chance
 
-    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each text's language (-1: no letter) and its share of the evidence."""
+    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of each text's language (-1: no letter), its share of the evidence, and the share of the text's n-grams that it has."""
         none = np.array([not t or not any(map(str.isalpha, t)) for t in texts], bool)
         if not self.languages:
-            return np.full(len(texts), -1), np.zeros(len(texts))
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         hashes, counts = ngrams(texts)
         masks = self.slots[:, _slots(hashes, 0)]
         for probe in range(1, PROBES):
@@ -103,7 +103,8 @@ class LanguageFilters:
         true = np.maximum(0, (found - counts * chance) / np.maximum(1e-9, 1 - chance))
         best, total = true.argmax(axis=0), true.sum(axis=0)
         score = np.where(total > 0, true.max(axis=0) / np.maximum(total, 1e-9), 0.0)
-        return np.where(none, -1, best), np.where(none, 0.0, np.clip(score, 0, 1))
+        typical = np.clip(true.max(axis=0) / np.maximum(counts, 1), 0, 1)
+        return np.where(none, -1, best), np.where(none, 0.0, np.clip(score, 0, 1)), np.where(none, 0.0, typical)
 
 
 def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilters:
@@ -158,24 +159,29 @@ def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (the language's share of the evidence, 0 to 1).
+    """``docs`` with ``lang_pred``, ``score`` (the language's share of the evidence, 0 to 1) and ``typical``.
+
+    ``typical`` is the share of the text's n-grams that are typical of the
+    language; other languages, however many, do not change it.
 
     A null text and a text without a letter are ``und`` with score 0.  A text
     none of whose n-grams is known, and a tie, go to the likeliest language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.slots, filters.chance))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, typical double")
     def run(texts: pa.Array) -> pa.Array:
-        model, names, scores = LanguageFilters(*shared.value), [], [np.zeros(0)]
+        model, names, scores, shares = LanguageFilters(*shared.value), [], [np.zeros(0)], [np.zeros(0)]
         sizes = pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
         for a, b in chunks(sizes, CHUNK_CHARS):
-            best, score = model.predict(texts.slice(a, b - a).to_pylist())
+            best, score, typical = model.predict(texts.slice(a, b - a).to_pylist())
             names += [model.languages[i] if i >= 0 else UNKNOWN for i in best.tolist()]
             scores.append(score)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+            shares.append(typical)
+        columns = [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(shares))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "typical"])
 
-    return with_fields(docs, run.asNondeterministic()(F.col("text")), ["lang_pred", "score"])
+    return with_fields(docs, run.asNondeterministic()(F.col("text")), ["lang_pred", "score", "typical"])
 
 
 def language_filters(docs: DataFrame) -> LanguageFilters:

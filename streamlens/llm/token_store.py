@@ -27,7 +27,7 @@ from streamlens.llm.bpe import vocabulary_path
 from streamlens.llm.columns import documents, per_worker
 from streamlens.llm.elias_fano import EliasFano
 from streamlens.llm.pieces import PieceTable
-from streamlens.session import fresh_dir
+from streamlens.session import fresh_dir, qualified
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -80,6 +80,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     an id come first.  ``folder`` must be a path or URL that every executor
     can write to.
     """
+    folder = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, size = per_worker(("token store", tokenizer), lambda: _piece_table(tokenizer))
@@ -146,6 +147,8 @@ class TokenFile:
 def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
     """One row per document of a store: its id, where its ids start in the whole store, how many, and their checksum."""
 
+    folder = qualified(manifest.sparkSession, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = pa.fs.FileSystem.from_uri(folder)
         for row in (r for b in batches for r in b.to_pylist()):
@@ -161,7 +164,8 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
     # One row per file: the running sum over files is as small as the list of files.
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = manifest.select("shard", "path", before.alias("before"))
-    return placed.repartition("shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # With a number given, Spark does not merge the short list of files into one task.
+    return placed.repartition(max(1, manifest.count()), "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def store_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.columns import lookup, stored, with_fields
+from streamlens.llm.columns import lookup, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -105,11 +105,11 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, d
 
     A URL that neither an explicit nor a mined rule fits gets ``default``, as
     do null URLs and those without ``://``, whose host and path are empty.
+    A column of ``urls`` with one of the new names gives way to the new one.
     """
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
-    fields = F.struct(host.alias("host"), path.alias("path"))
-    split = with_fields(urls, fields, ["host", "path"])
-    found = with_fields(split, explicit_rule(F.col("host"), F.col("path"), rules), ["rule", "verdict"])
+    # The caller's columns stay packed, so none of their names can meet one used here.
+    split = urls.select(F.struct("*").alias("row"), "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    found = split.withColumn("found", explicit_rule(F.col("host"), F.col("path"), rules)).select("*", "found.rule", "found.verdict")
     # Only parts that mined rules use tell URLs apart; page numbers and the like do not.
     parts = url_parts(F.col("host"), F.col("path"))
     mined = mine_rules(found.filter("rule IS NOT NULL").select(parts.alias("parts"), "verdict"))
@@ -119,7 +119,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, d
     open_ = found.withColumn("parts", F.when(F.col("rule").isNull(), known).otherwise(F.array("url")))
     verdicts = lookup(stored(judge_parts(open_.filter("rule IS NULL"), mined), "verdicts"))
     judged = open_.join(verdicts, "parts", "left")
-    return judged.select(*[c for c in found.columns if c != "verdict"], F.coalesce("verdict", "mined", F.lit(default)).alias("verdict"))
+    own = [F.col("row")[c].alias(c) for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    return judged.select(*own, "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(default)).alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,31 @@ def test_best_branch_becomes_the_conversation(spark):
         (2, 2, 1, "user", "r", 0.0),
         (3, 7, 99, None, None, None),
     ]
-    out = {r.tree_id: r for r in chat.format_trees(spark.createDataFrame(rows, MESSAGES)).collect()}
+    out = {r.tree_id: r for r in chat.format_trees(spark.createDataFrame(rows, MESSAGES), best=1).collect()}
     assert out[1].formatted == "<s>user\na</s><s>assistant\nc</s><s>user\nd</s>"
     mask = out[1].loss_mask[0]
     assert out[1].formatted[mask.start : mask.start + mask.length] == "c"
     assert out.keys() == {1, 3} and out[3].formatted == "<s>\n</s>" and out[3].loss_mask == []
 
 
+def test_branches_are_ranked_by_their_mean_score(spark):
+    # Made-up trees: random parents, and two roots in one tree.
+    rng = random.Random(6)
+    rows = [(t, i, None if i < t else rng.randrange(i), "user", f"{i}", rng.choice([None, 0.0, 1.0, 2.0])) for t in (1, 2) for i in range(25)]
+    paths = {}
+    for tree, leaf, *_ in rows:
+        if not any(r[0] == tree and r[2] == leaf for r in rows):
+            way, at = [], leaf
+            while at is not None:
+                message = next(r for r in rows if r[:2] == (tree, at))
+                way, at = [message, *way], message[2]
+            paths.setdefault(tree, []).append((-sum(m[5] or 0 for m in way) / len(way), leaf, "".join(f"<s>user\n{m[1]}</s>" for m in way)))
+    frame = spark.createDataFrame([*rows, (None, 1, None, "user", "x", 1.0)], MESSAGES)
+    for best in (1, 3, None):
+        found = sorted((r.tree_id, r.leaf_id, r.formatted) for r in chat.format_trees(frame, best).collect())
+        assert found == sorted((t, leaf, text) for t, ways in paths.items() for _, leaf, text in sorted(ways)[:best])
+
+
 def test_long_chain_is_one_conversation(spark):
     rows = [(1, i, i - 1 if i else None, "user", str(i), 0.0) for i in range(150)]
     out = chat.format_trees(spark.createDataFrame(rows, MESSAGES)).first()
@@ -72,6 +90,12 @@ def test_explicit_rules(spark):
     assert url_rules.judge_urls(frame.limit(0)).collect() == []
 
 
+def test_callers_columns_stay(spark):
+    frame = spark.createDataFrame([("http://a.org/x", 1, "m", "f", "r")], "url string, parts int, mined string, found string, row string")
+    row = url_rules.judge_urls(frame).first()
+    assert tuple(row) == ("http://a.org/x", 1, "m", "f", "r", "a.org", "/x", "org/", "allow")
+
+
 def test_mined_combinations_judge_other_urls(spark):
     # Shops' ad pages are blocked by a rule for one country; the same combination holds elsewhere.
     rng = random.Random(2)

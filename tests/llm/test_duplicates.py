@@ -128,3 +128,13 @@ def test_benchmark_items_are_found_in_long_documents(spark):
                 wanted[doc_id, item_id] = share
     assert len(rows) == len(wanted) and {(r.doc_id, r.item_id): r.containment for r in rows} == wanted
     assert decontaminate.contained_items(frame.limit(0), frame.select(F.col("doc_id").alias("item_id"), "text")).collect() == []
+
+
+def test_short_items_are_found_inside_longer_texts(spark):
+    texts = ["so the green stone fell down", "green stone", "the green", "stone green the", "green"]
+    items = [(1, "Green stone!"), (2, "the green stone fell"), (3, "green"), (4, "?")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frame = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontaminate.contained_items(docs, frame).collect())
+    # A single word says nothing inside a text.
+    assert found == [(0, 1), (0, 2), (1, 1), (4, 3)]
