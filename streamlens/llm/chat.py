@@ -58,24 +58,25 @@ def ranked_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     there = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     rooted = nodes.join(there.withColumn("known", F.lit(True)), ["tree_id", "parent_id"], "left")
     up = F.when(F.col("known"), F.col("parent_id"))
-    # After round k a message knows its ancestor 2**k steps up and the sums on the way.
-    jumps = [stored(rooted.select("tree_id", "message_id", up.alias("up"), "score", F.lit(1).cast("long").alias("steps")), "jumps")]
+    first = stored(rooted.select("tree_id", "message_id", up.alias("up"), "score", F.lit(1).cast("long").alias("steps")), "jumps")
+    # After round k a message knows its ancestor 2**k steps up and the sums on the way; one that has reached its root is done.
+    jumps, done = [first.filter("up IS NOT NULL")], first.filter("up IS NULL")
     longest = nodes.count()
-    while 1 << len(jumps) <= 2 * longest and not jumps[-1].filter("up IS NOT NULL").isEmpty():
-        last = jumps[-1]
-        above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("steps").alias("far"))
-        joined = last.join(above, ["tree_id", "up"], "left")
-        total = [(F.col(a) + F.coalesce(b, F.lit(0))).alias(a) for a, b in (("score", "more"), ("steps", "far"))]
-        jumps.append(stored(joined.select("tree_id", "message_id", F.col("next").alias("up"), *total), "jumps"))
-
-    leaves = jumps[-1].filter("up IS NULL").join(nodes.select("tree_id", F.col("parent_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
+    while 1 << len(jumps) <= 2 * longest and not jumps[-1].isEmpty():
+        above = jumps[-1].unionByName(done).select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("steps").alias("far"))
+        total = [(F.col(a) + F.col(b)).alias(a) for a, b in (("score", "more"), ("steps", "far"))]
+        farther = stored(jumps[-1].join(above, ["tree_id", "up"]).select("tree_id", "message_id", F.col("next").alias("up"), *total), "jumps")
+        jumps.append(farther.filter("up IS NOT NULL"))
+        done = done.unionByName(farther.filter("up IS NULL"))
+
+    leaves = done.join(nodes.select("tree_id", F.col("parent_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
     leaves = leaves.filter("tree_id IS NOT NULL AND message_id IS NOT NULL")
     if best is not None:
         by_score = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("steps")), "message_id")
         leaves = leaves.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= best)
     path = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("distance"))
     for k in reversed(range(len(jumps) - 1)):
-        farther = path.join(jumps[k].filter("up IS NOT NULL"), ["tree_id", "message_id"])
+        farther = path.join(jumps[k], ["tree_id", "message_id"])
         path = stored(path.unionByName(farther.select("tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("distance") + (1 << k)).alias("distance"))), "paths")
     return path
 
