@@ -9,6 +9,7 @@ Decoding gathers the bytes of all tokens of a batch at once.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
@@ -32,6 +33,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Characters whose letter or number class is the same in every Unicode version in use.
 SETTLED = r"[\u0000-\u0557\u20a0-\u20b5\u2010-\u2064\u3000-\u312d\u4e00-\u9fa5\uac00-\ud7a3\uff00-\uffdc\U0001f300-\U0001f6ff]*"
 
+# Pieces kept between batches.
+KEPT_PIECES = 120_000
+
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -74,11 +78,15 @@ class BytePairCodec:
         self.pair_to = np.array([vocab[a + b] for a, b in merges], np.int64)[order]
         self.words = regex.compile(WORDS)
         self.settled = re.compile(SETTLED)
-        self.library = tokenizers.Tokenizer.from_file(path).pre_tokenizer
-        self.table = PieceTable(self._encode_pieces, self._split)
+        self.path = path
+        self.table = PieceTable(self._encode_pieces, self._split, KEPT_PIECES)
         self.encode = self.table.encode
         self.specials = regex.compile("|".join(map(regex.escape, self.added))) if self.added else None
 
+    @functools.cached_property
+    def library(self) -> tokenizers.pre_tokenizers.PreTokenizer:
+        return tokenizers.Tokenizer.from_file(self.path).pre_tokenizer
+
     def _split(self, text: str) -> list[str]:
         """Words of a text; the strings of added tokens stand alone."""
         if self.specials is None or not any(t in text for t in self.added):
