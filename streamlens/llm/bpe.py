@@ -9,7 +9,6 @@ Decoding gathers the bytes of all tokens of a batch at once.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import os
@@ -36,6 +35,8 @@ SETTLED = r"[\u0000-\u0557\u20a0-\u20b5\u2010-\u2064\u3000-\u312d\u4e00-\u9fa5\u
 # Pieces kept between batches.
 KEPT_PIECES = 120_000
 
+ROUND_TRIP = pa.struct([("ids", pa.list_(pa.int32())), ("text", pa.string())])
+
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -78,15 +79,12 @@ class BytePairCodec:
         self.pair_to = np.array([vocab[a + b] for a, b in merges], np.int64)[order]
         self.words = regex.compile(WORDS)
         self.settled = re.compile(SETTLED)
-        self.path = path
+        # The tokenizer library's own split, without its vocabulary.
+        self.library = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.table = PieceTable(self._encode_pieces, self._split, KEPT_PIECES)
         self.encode = self.table.encode
         self.specials = regex.compile("|".join(map(regex.escape, self.added))) if self.added else None
 
-    @functools.cached_property
-    def library(self) -> tokenizers.pre_tokenizers.PreTokenizer:
-        return tokenizers.Tokenizer.from_file(self.path).pre_tokenizer
-
     def _split(self, text: str) -> list[str]:
         """Words of a text; the strings of added tokens stand alone."""
         if self.specials is None or not any(t in text for t in self.added):
@@ -206,19 +204,35 @@ def decode(ids: Column, path: str) -> Column:
     return run.asNondeterministic()(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """A text's token ids and the text decoded from them (``struct<ids, text>``); null counts as empty.
+
+    Both are made where the text is read, so ids need not travel to a second Python worker.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def run(texts: pa.Array) -> pa.Array:
+        model, parts = codec(path), [pa.array([], ROUND_TRIP)]
+        for ids, n in model.table.encode_arrow(texts):
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()), pa.array(ids))
+            parts.append(pa.StructArray.from_arrays([lists, pa.array(model.decode(ids, n), pa.string())], fields=list(ROUND_TRIP)))
+        return pa.concat_arrays(parts)
+
+    return run.asNondeterministic()(text)
+
+
 def round_trip_digests(docs: DataFrame, path: str) -> DataFrame:
     """Per document: how many ids its text has, and digests of the ids and of the text decoded from them.
 
     Null text counts as empty; repeated rows give repeated results; other
     columns are left out.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded"))
-    return decoded.select(
+    both = docs.select("doc_id", round_trip(F.col("text"), path).alias("both"))
+    return both.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("both.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

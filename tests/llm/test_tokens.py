@@ -40,6 +40,8 @@ def test_columns_of_ids_and_texts(spark):
     rows = docs.select("doc_id", "text", bpe.encode(F.col("text"), path).alias("ids"))
     back = rows.withColumn("back", bpe.decode(F.col("ids"), path)).collect()
     assert all(r.back == (r.text or "") for r in back)
+    both = {r.doc_id: r.both for r in docs.select("doc_id", bpe.round_trip(F.col("text"), path).alias("both")).collect()}
+    assert all(both[r.doc_id] == (r.ids, r.back) for r in back)
     assert bpe.round_trip_digests(docs.limit(0), path).collect() == []
 
 
