@@ -53,10 +53,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text back."""
-    path = bpe.vocabulary_path()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), path).alias("ids"))
-    exact = bpe.decode(F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), exact.alias("exact"))
+    both = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text"), bpe.vocabulary_path()).alias("both"))
+    exact = F.col("both.text") == F.coalesce("text", F.lit(""))
+    return both.select("doc_id", "lang", "source", "both.ids", F.size("both.ids").cast("bigint").alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [
