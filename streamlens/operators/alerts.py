@@ -24,9 +24,14 @@ def _differs(temp: Column, prev: Column, threshold: float) -> Column:
     return ~F.isnan(step) & (step > F.lit(threshold))
 
 
+def jumped(temp: Column, prev: Column, threshold: float) -> Column:
+    """Whether ``temp`` differs from a known ``prev`` by more than ``threshold``."""
+    return prev.isNotNull() & _differs(temp, prev, threshold)
+
+
 def jumps(scanned: DataFrame, threshold: float, value: str = "temperature") -> DataFrame:
     """Rows whose ``value`` differs from a known ``prev_temperature`` by more than ``threshold``."""
-    return scanned.filter(F.col("prev_temperature").isNotNull() & _differs(F.col(value), F.col("prev_temperature"), threshold))
+    return scanned.filter(jumped(F.col(value), F.col("prev_temperature"), threshold))
 
 
 def temp_jump_alert(

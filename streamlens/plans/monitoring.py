@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import window_start
-from streamlens.operators import episodes
-from streamlens.operators.scan import DEFAULT_ROWS_PER_BLOCK, Previous, keyed_scan, plan_blocks, row_blocks, seq_block
+from streamlens.operators import episodes, windows
+from streamlens.operators.scan import DEFAULT_ROWS_PER_BLOCK, Previous, Running, keyed_scan, plan_blocks, row_blocks, seq_block
 from streamlens.plans.sensor_lines import READINGS_SQL, blocks_of, readings_of
 from streamlens.plans.topic import TOPIC_READINGS_SQL
 from streamlens.sources.kafka import tag_messages
@@ -55,6 +55,47 @@ def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def high_sensor_timeline(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """For every minute with a reading: how many sensors are known at its end, and how many of them are high.
+
+    A sensor is high if its latest reading by timestamp (ties by arrival) is
+    above ``threshold``; it keeps that state while silent.  Each sensor and
+    minute becomes one row before the shuffle, and only changes are added up.
+    """
+    t = F.col("temperature")
+    high = (~F.isnan(t) & (t > F.lit(threshold))).cast("bigint")
+    minute = window_start(F.col("timestamp"), 60).alias("minute_start")
+    states = readings_of(spark, data_dir).groupBy("id", minute).agg(F.max_by(high, F.struct("timestamp", "seq")).alias("_high"))
+    block = seq_block("minute_start", 60 * DEFAULT_ROWS_PER_BLOCK)
+    changes = keyed_scan(states, ["id"], ["minute_start"], block, [Previous("_before", "_high")])
+    minutes = changes.groupBy("minute_start").agg(
+        F.count_if(F.col("_before").isNull()).alias("_new"),
+        F.sum(F.col("_high") - F.coalesce("_before", F.lit(0))).alias("_turned"),
+    )
+    totals = keyed_scan(minutes, [], ["minute_start"], block, [Running("sensors", "sum", "_new"), Running("high", "sum", "_turned")])
+    return totals.select("minute_start", "sensors", "high")
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:
+    """How many readings each watermark delay drops from windows of ``length`` seconds.
+
+    One row for no delay and one for every whole second of delay that drops
+    fewer readings than one second less; no rows without readings.  All delays
+    come from one scan: a reading is dropped by every delay up to the time by
+    which its window had ended before the latest timestamp seen.
+    """
+    marked = windows.mark_late(readings_of(spark, data_dir), blocks_of(spark, data_dir, keyed=False), length, delay=0)
+    behind = F.col("watermark") - window_start(F.col("timestamp"), length) - F.lit(length)
+    # The first delay that keeps the reading.
+    kept_from = F.greatest(F.coalesce(behind + 1, F.lit(0)), F.lit(0)).cast("bigint")
+    counts = marked.groupBy(kept_from.alias("delay")).agg(F.count(F.lit(1)).alias("_readings"))
+    scanned = keyed_scan(counts, [], ["delay"], seq_block("delay", DEFAULT_ROWS_PER_BLOCK), [
+        Running("_kept", "sum", "_readings"), Running("_dropped", "sum", "_readings", inclusive=False, reverse=True),
+    ])
+    dropped = F.coalesce("_dropped", F.lit(0)).cast("bigint")
+    return scanned.select("delay", dropped.alias("dropped"), (dropped / (F.col("_kept") + dropped)).alias("share"))
+
+
 def kafka_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: offsets seen, first and last offset, offsets
     missing in between, producer retries (a value equal to the one at the
@@ -99,6 +140,21 @@ SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, arg_min("timestamp", seq
   arg_max("timestamp", seq) AS last_timestamp, count(*) AS readings, max(temperature) AS peak, max(seq) = max(newest) AS ongoing
 FROM marked WHERE high GROUP BY id, run"""
 
+HIGH_SENSOR_TIMELINE_SQL = READINGS_SQL + """, minutes AS (
+  SELECT DISTINCT "timestamp" - ((("timestamp" % 60) + 60) % 60) AS minute_start FROM readings),
+spans AS (
+  SELECT id, "timestamp" AS since, lead("timestamp") OVER (PARTITION BY id ORDER BY "timestamp", seq) AS until,
+    temperature > 30 AND NOT isnan(temperature) AS high
+  FROM readings)
+SELECT minute_start, count(*) AS sensors, count(*) FILTER (high) AS high
+FROM minutes JOIN spans ON since < minute_start + 60 AND (until IS NULL OR until >= minute_start + 60) GROUP BY minute_start"""
+
+WATERMARK_DELAY_REPORT_SQL = READINGS_SQL + """, behind AS (
+  SELECT max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    - ("timestamp" - ((("timestamp" % 15) + 15) % 15) + 15) AS lag FROM readings),
+delays AS (SELECT 0 AS delay UNION SELECT lag + 1 FROM behind WHERE lag >= 0)
+SELECT delay, count(*) FILTER (lag >= delay) AS dropped, dropped / count(*) AS share FROM delays, behind GROUP BY delay"""
+
 DAILY_SENSOR_SUMMARY_SQL = (
     READINGS_SQL
     + """ SELECT id, ("timestamp" - ((("timestamp" % 86400) + 86400) % 86400)) AS day_start, count(*) AS readings,
