@@ -29,6 +29,7 @@ def rolling_sum(
         order,
         block,
         [Running("_sum", "sum", value), First("_first", first_of)],
+        one_read=True,
     )
     return out.withColumn(value, F.col("_sum")).withColumn(first_of, F.col("_first")).drop("_sum", "_first")
 

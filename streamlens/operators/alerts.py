@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.scan import DEFAULT_ROWS_PER_BLOCK, Previous, Running, keyed_scan, row_blocks
+from streamlens.operators.scan import BLOCK, DEFAULT_ROWS_PER_BLOCK, Previous, Running, keyed_scan, row_blocks
 from streamlens.session import checkpoint_root
 
 RISING_MESSAGE = "温度在10秒内连续上升"  # "temperature rose continuously within 10 seconds"
@@ -50,7 +50,9 @@ def temp_jump_alert(
     compared with that number.  Rows: ``carry``, keys, ``prev_temperature``,
     ``value``.
     """
-    scanned = keyed_scan(readings, keys, order, block, [Previous("prev_temperature", value, initial)])
+    used = dict.fromkeys([*carry, *keys, *order, value])
+    rows = readings.select(*used, block.alias(BLOCK))
+    scanned = keyed_scan(rows, keys, order, F.col(BLOCK), [Previous("prev_temperature", value, initial)], one_read=True)
     return jumps(scanned, threshold, value).select(*carry, *keys, "prev_temperature", value)
 
 

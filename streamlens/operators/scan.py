@@ -13,7 +13,7 @@ data.  ``keyed_scan`` instead cuts each key into blocks of the order column:
    results.
 
 The big side is shuffled once on (key, block); the join reuses that
-partitioning.  The per-block table has one row per non-empty block of each
+partitioning, and with ``one_read`` the block totals do too.  The per-block table has one row per non-empty block of each
 key, so its size is bounded by the data divided by the block width.
 """
 
@@ -103,18 +103,22 @@ def plan_blocks(
     """Blocks of ``seq_col`` that hold about ``rows_per_block`` rows each.
 
     Runs one small aggregate over a single column; the result is one row.
+    The width follows the middle 98 % of the rows, so that a few far-off
+    values do not put all others into one block.
     ``count`` bounds the number of rows of any per-block table.  At least
     ``min_blocks`` blocks are made (default: four per core), so that a scan
     without keys still spreads over the cluster.
     """
-    row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(seq_col).alias("n")).first()
+    middle = F.percentile_approx(seq_col, [0.01, 0.99], 1000).alias("middle")
+    row = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(seq_col).alias("n"), middle).first()
     if not row["n"]:
         return Blocks(1, 1)
     if min_blocks is None:
         min_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     per_block = max(1, min(rows_per_block, math.ceil(n / max(1, min_blocks))))
-    width = max(1, math.ceil((hi - lo + 1) * per_block / n))
+    first, last = row["middle"]
+    width = max(1, math.ceil((int(last) - int(first) + 1) * per_block / (0.98 * n)))
     return Blocks(width, hi // width - lo // width + 1)
 
 
@@ -128,23 +132,37 @@ def seq_block(seq: str | Column, width: int) -> Column:
     return F.floor(col / F.lit(width)).cast("bigint")
 
 
-def row_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+def row_blocks(
+    df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, max_bounds: int = 1000
+) -> Column:
     """Block number of an integral order column, by bounds that part the rows evenly.
 
     The bounds are approximate quantiles, so dense stretches get narrow blocks
-    and far-off values do not widen the others.  Rows of one value share a block.
+    and far-off values do not widen the others.  Where more than ``max_bounds``
+    would be needed, the stretch between two bounds is cut into blocks of equal
+    width.  Rows of one value share a block.
     """
-    blocks = math.ceil(df.agg(F.count(order_col)).first()[0] / rows_per_block)
+    lo, hi, rows = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    blocks = math.ceil(rows / rows_per_block)
     if blocks < 2:
         return F.lit(0).cast("bigint")
-    shares = [i / blocks for i in range(1, blocks)]
-    found = df.agg(F.percentile_approx(order_col, shares, max(10_000, 10 * blocks))).first()[0]
-    bounds = F.lit(sorted(set(found)))
+    stretches = min(blocks, max_bounds + 1)
+    shares = [i / stretches for i in range(1, stretches)]
+    bounds = sorted(set(df.agg(F.percentile_approx(order_col, shares, max(10_000, 10 * stretches))).first()[0]))
+    value = F.col(order_col)
     # Binary search for the number of bounds up to the value.
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(set(found)).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(bounds, at + step) <= F.col(order_col), at + step).otherwise(at)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    stretch = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(F.lit(bounds), at + step) <= value, at + step).otherwise(at)
     ).cast("bigint")
+    cuts = math.ceil(blocks / stretches)
+    if cuts == 1:
+        return stretch
+    starts = [lo, *bounds]
+    widths = [max(1, math.ceil((end - start) / cuts)) for start, end in zip(starts, [*bounds, hi + 1])]
+    at = (stretch + 1).cast("int")
+    cut = F.floor((value - F.element_at(F.lit(starts), at)) / F.element_at(F.lit(widths), at))
+    return stretch * cuts + F.least(F.coalesce(cut, F.lit(0)), F.lit(cuts - 1))
 
 
 def keyed_scan(
@@ -155,6 +173,7 @@ def keyed_scan(
     steps: Sequence[Running | Position | Previous | First],
     *,
     broadcast_blocks: bool = False,
+    one_read: bool = False,
 ) -> DataFrame:
     """Add one column per step, computed in ``order`` within each key.
 
@@ -163,12 +182,20 @@ def keyed_scan(
     table to every task, which is right only when its size is known to be
     small (for example a global scan, whose table has one row per block).
     Key columns must not be null.
+
+    ``one_read`` takes the block totals from the shuffled rows instead of
+    reading ``df`` a second time.  That needs ``df`` to have no columns
+    besides those that the steps and the caller use.  Rows with a null key
+    are left out then.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     order_key = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     part = keys + [BLOCK]
     data = df.withColumn(BLOCK, block)
+    if one_read:
+        # Without a null block both uses of these rows get the same plan, and so one shuffle.  Nulls come first in the order.
+        data = df.withColumn(BLOCK, F.coalesce(block, F.lit(-(1 << 63)))).repartition(*part)
     inner_w = Window.partitionBy(*part).orderBy(*order_cols)
     blocks_w = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
     # Scans over later rows run backwards: a frame from the current row to
@@ -202,8 +229,10 @@ def keyed_scan(
             block_aggs.append(F.max_by(step.col, order_key).alias(blk))
             carry_exprs.append(F.lag(blk).over(blocks_w).alias(carry))
         elif isinstance(step, First):
+            inner_exprs.append(F.first(step.col).over(inner_w.rowsBetween(unb_pre, 0)).alias(inner))
             block_aggs.append(F.min_by(step.col, order_key).alias(blk))
-            carry_exprs.append(F.first(blk).over(blocks_w.rowsBetween(unb_pre, 0)).alias(carry))
+            # Packed, so that a first value of null differs from no earlier block.
+            carry_exprs.append(F.first(F.struct(blk)).over(blocks_w.rowsBetween(unb_pre, -1)).alias(carry))
         else:
             raise TypeError(f"unknown scan step {step!r}")
     if need_row:
@@ -214,7 +243,7 @@ def keyed_scan(
     carries = scanned.groupBy(*part).agg(*block_aggs).select(*part, *carry_exprs)
     if broadcast_blocks:
         carries = F.broadcast(carries)
-    joined = scanned.join(carries, on=part, how="left")
+    joined = scanned.join(carries, on=part, how="inner" if one_read else "left")
 
     outputs: list[Column] = []
     for i, step in enumerate(steps):
@@ -228,7 +257,7 @@ def keyed_scan(
             if step.default is not None:
                 value = F.coalesce(value, F.lit(step.default))
         else:
-            value = carry
+            value = F.when(carry.isNull(), inner).otherwise(carry[f"_scan_blk{i}"])
         outputs.append(value.alias(step.out))
     temp = [c for c in joined.columns if c.startswith("_scan_")]
     return joined.select(*[c for c in joined.columns if c not in temp], *outputs)

@@ -4,8 +4,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streamlens.operators.scan import First, Previous, Running, keyed_scan, plan_blocks, seq_block
-from streamlens.plans import monitoring
+from streamlens.operators.scan import First, Previous, Running, keyed_scan, plan_blocks, row_blocks, seq_block
+from streamlens.plans import monitoring, sensor_lines
 from tests.conftest import lines_frame
 
 
@@ -91,3 +91,37 @@ def test_silences_of_a_busy_sensor_are_scanned_in_small_blocks(spark, scratch, m
     found = monitoring.sensor_silence_report(spark, scratch, rows_per_block=100).collect()
     assert sorted(r.seconds for r in found) == [1001, 10**12 - 2999]
     assert largest[0] <= 110
+
+
+def test_blocks_stay_small_with_few_bounds_and_far_off_values(spark):
+    values = [*range(5000), *range(10**6, 10**6 + 50_000, 10), 10**15]
+    df = spark.createDataFrame([(v,) for v in values], "seq bigint")
+    for block in (row_blocks(df, "seq", 50, max_bounds=10), row_blocks(df, "seq", 50), plan_blocks(df, "seq", 50, min_blocks=1).of("seq")):
+        found = [r.b for r in df.select("seq", block.alias("b")).orderBy("seq").collect()]
+        assert found == sorted(found)
+    few, many = (df.groupBy(row_blocks(df, "seq", 50, max_bounds=n).alias("b")).count().agg({"count": "max"}).first()[0] for n in (10, 1000))
+    assert many <= 60 and few <= 1000
+    dense = spark.range(10_000).union(spark.createDataFrame([(10**15,)], "id bigint"))
+    largest = dense.groupBy(plan_blocks(dense, "id", 100, min_blocks=1).of("id").alias("b")).count().agg({"count": "max"}).first()[0]
+    assert largest <= 110
+
+
+def test_block_totals_share_the_shuffle_of_the_rows(spark, scratch, capsys):
+    lines_frame(spark, ["a, 1, 2.5", "a, 2, 20", "b, 3, 1"]).write.parquet(f"{scratch}/reading_lines.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for plan in (sensor_lines.rolling_sum, sensor_lines.temp_jump_alert):
+            plan(spark, scratch).explain()
+            shown = capsys.readouterr().out
+            assert shown.count("FileScan") == 1 and "ReusedExchange" in shown
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_first_value_may_be_null_and_one_read_changes_nothing(spark):
+    rows = [(1, "a", None), (2, "a", 5.0), (3, "a", 1.0), (4, "b", 2.0), (5, "b", None)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v double")
+    steps = [First("f", "v"), Running("s", "sum", "v"), Previous("p", "v")]
+    for one_read in (False, True):
+        out = keyed_scan(df, ["k"], ["seq"], seq_block("seq", 2), steps, one_read=one_read).orderBy("seq").collect()
+        assert [(r.f, r.s, r.p) for r in out] == [(None, None, None), (None, 5.0, None), (None, 6.0, 5.0), (2.0, 2.0, None), (2.0, 2.0, 2.0)]
