@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.scan import BLOCK, DEFAULT_ROWS_PER_BLOCK, Previous, Running, keyed_scan, row_blocks
@@ -150,12 +150,15 @@ def rising_deadlines(
         ],
     )
     run_keys = [*keys, "_run"]
-    rises = runs.filter("_rise").select(*keys, "_run", "_run_end", "_clock", order_key.alias("_o"))
-    sizes = rises.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_rises_in_run"))
+    rises = runs.filter("_rise").select(*keys, "_run", "_run_end", "_clock", order_key.alias("_o"), block.alias(BLOCK))
+    # Runs are sized by block, so that no join brings all rises of a long run together.
+    in_block = rises.groupBy(*run_keys, BLOCK).agg(F.count(F.lit(1)).alias("_rises"))
+    in_run = F.sum("_rises").over(Window.partitionBy(*run_keys)).alias("_rises_in_run")
+    sizes = in_block.select(*run_keys, BLOCK, in_run)
     # The rises, with their run's size, are stored once in the checkpoint
     # folder: the size check and both chaining paths read that copy.
     checkpoint_root(readings.sparkSession)
-    sized = rises.join(sizes, on=run_keys, how="inner").checkpoint()
+    sized = rises.join(sizes, on=[*run_keys, BLOCK], how="inner").drop(BLOCK).checkpoint()
     short = _folded_chains(sized.filter(F.col("_rises_in_run") <= max_folded), keys, horizon)
     long_rises = sized.filter(F.col("_rises_in_run") > max_folded).drop("_rises_in_run")
     if long_rises.limit(1).count() == 0:
