@@ -65,9 +65,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lookup(table: DataFrame, rows: int = 500_000) -> DataFrame:
-    """A stored table marked for broadcast if it has at most ``rows`` rows; a larger one joins by shuffle.
+def lookup(table: DataFrame, rows: int = 500_000, size: int = 64 << 20) -> DataFrame:
+    """A stored table marked for broadcast if it has at most ``rows`` rows, which take at most ``size`` bytes as JSON text.
 
-    Meant for tables of a few numbers a row.
+    A larger one joins by shuffle.
     """
-    return F.broadcast(table) if table.count() <= rows else table
+    length = F.octet_length(F.to_json(F.struct("*")))
+    found, taken = table.agg(F.count("*"), F.sum(length)).first()
+    return F.broadcast(table) if found <= rows and (taken or 0) <= size else table

@@ -61,6 +61,27 @@ def url_parts(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(names, steps, F.array(ending)), lambda x: ~x.endswith(":")))
 
 
+def parts_together(labelled: DataFrame, support: float = SUPPORT) -> dict[str, str]:
+    """Parts that stand in exactly the same URLs as another one, each with the part that it goes by.
+
+    Only parts that are frequent enough for a rule count, of which there are at
+    most one per ``support`` and per part of a mean URL.
+    """
+    seen = labelled.select(F.explode("parts").alias("part"), F.xxhash64("parts").cast("decimal(20,0)").alias("url"))
+    counted = seen.groupBy("part").agg(F.count("*").alias("n"), F.sum("url").alias("urls"))
+    frequent = counted.filter(F.col("n") >= F.lit(support * labelled.count()))
+    groups = frequent.groupBy("n", "urls").agg(F.array_sort(F.collect_list("part")).alias("parts")).filter(F.size("parts") > 1)
+    return {part: group[0] for (group,) in groups.select("parts").collect() for part in group[1:]}
+
+
+def merged_parts(parts: Column, together: dict[str, str]) -> Column:
+    """``parts`` with those that go by another part named like that one."""
+    if not together:
+        return parts
+    names = F.create_map(*[F.lit(x) for pair in together.items() for x in pair])
+    return F.array_distinct(F.transform(parts, lambda x: F.coalesce(F.try_element_at(names, x), x)))
+
+
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """Combinations of URL parts that go with a verdict: parts, verdict, confidence, support.
 
@@ -112,7 +133,11 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, d
     found = split.withColumn("found", explicit_rule(F.col("host"), F.col("path"), rules)).select("*", "found.rule", "found.verdict")
     # Only parts that mined rules use tell URLs apart; page numbers and the like do not.
     parts = url_parts(F.col("host"), F.col("path"))
-    mined = mine_rules(found.filter("rule IS NOT NULL").select(parts.alias("parts"), "verdict"))
+    labelled = found.filter("rule IS NOT NULL").select(parts.alias("parts"), "verdict")
+    # The folders of a long path that many URLs share would make a combination for each of their subsets.
+    together = parts_together(labelled)
+    parts = merged_parts(parts, together)
+    mined = mine_rules(labelled.withColumn("parts", merged_parts(F.col("parts"), together)))
     used = [r[0] for r in mined.select(F.explode("parts")).distinct().collect()]
     known = F.array_sort(F.array_intersect(parts, F.array(*map(F.lit, used)) if used else F.array().cast("array<string>")))
     # Decided URLs stand for themselves in the join, so that they do not meet under one key.

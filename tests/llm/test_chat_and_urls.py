@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from streamlens.llm import chat, url_rules
+from streamlens.llm.columns import lookup
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 
@@ -105,3 +106,21 @@ def test_mined_combinations_judge_other_urls(spark):
     rows = url_rules.judge_urls(frame, rules).filter(F.col("rule").isNull()).collect()
     assert len(rows) == 400
     assert all((r.verdict == "block") == ("shop" in r.url and "/ads/" in r.url) for r in rows)
+
+
+def test_a_long_path_shared_by_many_urls_counts_as_one_part(spark):
+    folders = [f"f{k}" for k in range(30)]
+    urls = [f"http://a.aa/{'/'.join(folders)}/{i}" for i in range(60)] + [f"http://b.aa/{i}" for i in range(60)]
+    # One folder of the path is enough to know the other URLs by.
+    urls += ["http://c.bb/f7/x", "http://c.bb/g/x"]
+    rules = [("block", "a.aa", "/"), ("allow", "b.aa", "/")]
+    rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).filter("rule IS NULL").collect()
+    assert {r.url: r.verdict for r in rows} == {"http://c.bb/f7/x": "block", "http://c.bb/g/x": "allow"}
+
+
+def test_large_tables_are_not_broadcast(spark, capsys):
+    long_text = spark.createDataFrame([(1, "x" * 2000)], "k long, t string")
+    few = spark.createDataFrame([(k, "") for k in range(20)], "k long, t string")
+    for table, limits, sent in ((long_text, {"size": 1000}, False), (long_text, {}, True), (few, {"rows": 10}, False), (few.limit(0), {}, True)):
+        spark.range(5).join(lookup(table, **limits), F.col("id") == F.col("k")).explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == sent
