@@ -33,8 +33,3 @@ def event_readings(events: DataFrame) -> DataFrame:
         F.col("value").cast("double").alias("temperature"),
         F.col("ts").alias("event_ts"),
     )
-
-
-def device_readings(table: DataFrame) -> DataFrame:
-    """Typed device readings ``reading_id, sensor_id, ts_ms, temperature``."""
-    return table.select("reading_id", "sensor_id", "ts_ms", "temperature")
