@@ -20,7 +20,7 @@ from streamlens.plans.sensor_lines import (
     union_file_and_topic,
 )
 from streamlens.session import fresh_dir
-from streamlens.sinks.table import replace_rows
+from streamlens.sinks.table import replace_rows, write_parts
 
 DAY = 86_400
 
@@ -30,7 +30,7 @@ ALERTS_PART = 1 << 24
 
 def store_windows(windows: DataFrame, table: str) -> None:
     """Write window minima as a table partitioned by day."""
-    windows.withColumn("day", window_start(F.col("window_start"), DAY)).write.partitionBy("day").parquet(table)
+    write_parts(windows.withColumn("day", window_start(F.col("window_start"), DAY)), table, ["id", "window_start"], "day")
 
 
 def correct_windows(full: DataFrame, table: str) -> DataFrame:
@@ -67,7 +67,7 @@ def window_min_correction_job(spark: SparkSession, data_dir: str, table: str | N
 
 def store_alerts(alerts: DataFrame, table: str) -> None:
     """Write jump alerts as a table partitioned by ranges of arrival numbers."""
-    alerts.withColumn("part", seq_block("seq", ALERTS_PART)).write.partitionBy("part").parquet(table)
+    write_parts(alerts.withColumn("part", seq_block("seq", ALERTS_PART)), table, ["seq"], "part")
 
 
 def correct_alerts(readings: DataFrame, table: str, threshold: float = 10.0, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:

@@ -48,6 +48,18 @@ def test_windows_are_corrected_once(spark, scratch):
     assert corrections.correct_windows(spark.createDataFrame(full, WINDOWS), f"{scratch}/table").count() == 0
 
 
+def test_a_large_day_is_written_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("streamlens.sinks.table.ROWS_PER_FILE", 100, raising=False)
+    stored = spark.range(1000).selectExpr("'a' AS id", "id * 15 AS window_start", "id * 15 AS timestamp", "1D AS temperature")
+    corrections.store_windows(stored, f"{scratch}/table")
+    full = stored.withColumn("temperature", F.when(F.col("window_start") == 300, 0.5).otherwise(F.col("temperature")))
+    assert corrections.correct_windows(full, f"{scratch}/table").count() == 1
+    table = spark.read.parquet(f"{scratch}/table")
+    assert sorted(map(tuple, table.drop("day").collect())) == sorted(map(tuple, full.collect()))
+    sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 200
+
+
 def test_one_history_of_both_feeds(spark, scratch):
     lines = ["a, 1, 30", "a, 1, 3e1", "a, 2, -0.0", "b, 1, NaN", "A, 1, 30", "bad"]
     rows = [(i + 1, "f", i + 1, v) for i, v in enumerate(lines)]
