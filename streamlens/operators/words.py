@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import word_tokens
-from streamlens.operators.scan import Position, keyed_scan, seq_block
+from streamlens.operators.scan import BLOCK, Position, keyed_scan, row_blocks, seq_block
+
+# Bytes of text whose words one task counts.
+TEXT_PER_BLOCK = 12 << 20
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -36,6 +40,35 @@ def running_word_count(
     return keyed_scan(tokens, [word], order, seq_block(order[0], block_width), [Position("n")])
 
 
+def running_count_of_texts(
+    texts: DataFrame, tokens_of: Callable[[DataFrame, Sequence[str]], DataFrame], order: Sequence[str], text: str,
+    text_per_block: int = TEXT_PER_BLOCK,
+) -> DataFrame:
+    """Like :func:`running_word_count`, for tokens that still lie in stored ``texts``: the ``order`` columns, ``word`` and ``n``.
+
+    ``tokens_of(texts, keep)`` gives the tokens of texts with the columns
+    ``keep``.  Texts are cut into blocks along the first ``order`` column, an
+    integer, and shuffled whole, which is far less than their tokens.  A block
+    is counted where it lies; only the number of times that each word occurs
+    in it goes on to later blocks.
+    """
+    rows, size = texts.agg(F.count(text), F.sum(F.octet_length(text))).first()
+    blocks = max(1, math.ceil((size or 0) / text_per_block))
+    block = row_blocks(texts, order[0], max(1, math.ceil(rows / blocks)))
+    # With more tasks than blocks few of them get several blocks.
+    tasks = 3 * blocks
+    placed = texts.withColumn(BLOCK, block).repartition(tasks, BLOCK)
+    tokens = tokens_of(placed, [BLOCK]).select(BLOCK, *order, "word", F.lit(1).cast("bigint").alias("n"))
+    totals = tokens.groupBy(BLOCK, "word").agg(F.sum("n").alias("n"), F.max(order[0]).alias(order[0]))
+    earlier = Window.partitionBy("word").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # What came before a block is one row for each word, placed at the last text that had it, and so before the block's own.
+    before = totals.select(BLOCK, "word", *[f(c).over(earlier).alias(c) for f, c in ((F.sum, "n"), (F.max, order[0]))])
+    before = before.filter("n IS NOT NULL").repartition(tasks, BLOCK)
+    so_far = Window.partitionBy(BLOCK, "word").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = tokens.unionByName(before, allowMissingColumns=True).withColumn("n", F.sum("n").over(so_far))
+    return counted.filter(F.col(order[-1]).isNotNull()).select(*order, "word", "n")
+
+
 def top_words(counts: DataFrame, k: int = 20, exclude_empty: bool = True) -> DataFrame:
     """The ``k`` most frequent words: ``rank, word, n``; ties by word.
 
@@ -48,8 +81,8 @@ def top_words(counts: DataFrame, k: int = 20, exclude_empty: bool = True) -> Dat
     return best.select(rank.cast("int").alias("rank"), "word", "n")
 
 
-def document_lines(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Lines of documents: ``key, line_no (0-based), value``.
+def document_lines(documents: DataFrame, text: str = "text", key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+    """Lines of documents: ``key, line_no (0-based), value`` and the ``keep`` columns.
 
     Text splits at each LF; a CR right before an LF is removed; there is no
     line after a final LF; null text has no lines.
@@ -64,5 +97,5 @@ def document_lines(documents: DataFrame, text: str = "text", key: str = "doc_id"
         lambda x, i: F.when((ends_lf | (i < last)) & x.endswith("\r"), F.left(x, F.char_length(x) - 1)).otherwise(x),
     )
     return documents.filter(F.col(text).isNotNull()).select(
-        key, F.posexplode(cleaned).alias("line_no", "value")
+        key, *keep, F.posexplode(cleaned).alias("line_no", "value")
     )

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import jvm_double_text
 from streamlens.operators.readings import GOOD, tag_lines
-from streamlens.operators.scan import plan_blocks
-from streamlens.operators.words import running_word_count, tokenize
 from streamlens.plans import devices, sensor_lines, words
 from streamlens.session import checkpoint_root, fresh_dir
 from streamlens.sinks.jdbc import latest_temperatures, window_upsert_each_batch, write_upsert
@@ -41,8 +39,7 @@ def word_count_file_job(
     occurrence order; no global sort is paid for.
     """
     if text_folder:
-        lines = _stored(text_file_source(spark, text_folder))
-        rows = _stored(running_word_count(tokenize(lines), block_width=plan_blocks(lines, "line_id", min_blocks=1).width).select("line_id", "pos", "word", "n"))
+        rows = _stored(words.running_word_count_of_lines(_stored(text_file_source(spark, text_folder))))
     else:
         rows = _stored(words.running_word_count(spark, data_dir))
     output = output or fresh_dir(spark, "word-count") + "/lines"

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import sketches, words
-from streamlens.operators.scan import plan_blocks
 from streamlens.session import fresh_dir
 from streamlens.sources.tables import read_table
 
 LINES = "word_lines"
-# Lines per block of the running count: a hot word is counted by many tasks.
-LINES_PER_BLOCK = 1 << 16
-# Documents per block: documents run to 20,000 words.
-DOCS_PER_BLOCK = 256
 
 
 def tokens_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +31,13 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token occurrence with its word's running count ``n``."""
-    lines = read_table(spark, data_dir, LINES)
-    blocks = plan_blocks(read_table(spark, data_dir, LINES), "line_id", LINES_PER_BLOCK, min_blocks=1)
-    out = words.running_word_count(words.tokenize(lines), ("line_id", "pos"), blocks.width)
-    return out.select("line_id", "pos", "word", "n")
+    return running_word_count_of_lines(read_table(spark, data_dir, LINES))
+
+
+def running_word_count_of_lines(lines: DataFrame) -> DataFrame:
+    """The running count over stored text lines (``line_id, value``)."""
+    lines = lines.select("line_id", "value")
+    return words.running_count_of_texts(lines, lambda texts, keep: words.tokenize(texts, keep=("line_id", *keep)), ("line_id", "pos"), "value")
 
 
 def word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,22 +78,20 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.01)
     return sketches.heavy_hitters(tokens_of(spark, data_dir).select("word"), share)
 
 
-def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, line_no, pos, word`` over the lines of every document."""
-    lines = words.document_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return words.tokenize(lines, keep=("doc_id", "line_no"))
+def document_tokens(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, line_no``, the ``keep`` columns, ``pos, word`` over the lines of every document."""
+    return words.tokenize(words.document_lines(documents, keep=keep), keep=("doc_id", "line_no", *keep))
 
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total occurrences of every word over all document lines."""
-    return words.word_count(document_tokens(spark, data_dir))
+    return words.word_count(document_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
 def documents_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word occurrence in document, line and position order."""
-    blocks = plan_blocks(read_table(spark, data_dir, "documents"), "doc_id", DOCS_PER_BLOCK, min_blocks=1)
-    out = words.running_word_count(document_tokens(spark, data_dir), ("doc_id", "line_no", "pos"), blocks.width)
-    return out.select("doc_id", F.col("line_no").cast("int").alias("line_no"), F.col("pos").cast("int").alias("pos"), "word", "n")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return words.running_count_of_texts(documents, document_tokens, ("doc_id", "line_no", "pos"), "text")
 
 
 # ---------------------------------------------------------------------------

@@ -3,7 +3,8 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streamlens.operators.words import document_lines, running_word_count, tokenize, top_words, word_count
+from streamlens.operators.words import document_lines, running_count_of_texts, running_word_count, tokenize, top_words, word_count
+from streamlens.plans import words
 from tests.conftest import WORD_SAMPLE
 
 
@@ -69,3 +70,28 @@ def test_document_lines(spark):
     )
     got = sorted((r.doc_id, r.line_no, r.value) for r in document_lines(docs).collect())
     assert got == [(1, 0, "a b"), (1, 1, "c"), (2, 0, "x\ry"), (4, 0, ""), (5, 0, "last\r")]
+
+
+def test_running_count_of_texts_in_blocks(spark):
+    values = ["a b a", "", None, "b  a", "a", " ", "c b a", "a a a a"] * 3
+    texts = word_lines(spark, values)
+    seen, expected = Counter(), []
+    for i, v in enumerate(values):
+        for pos, w in enumerate(reference_tokens(v) if v is not None else []):
+            seen[w] += 1
+            expected.append((i * 10, pos, w, seen[w]))
+    for size in (1, 20, 1000):
+        found = running_count_of_texts(
+            texts, lambda rows, keep: tokenize(rows, keep=("line_id", *keep)), ("line_id", "pos"), "value", text_per_block=size
+        )
+        assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_running_count_shuffles_texts_and_not_their_tokens(spark, scratch):
+    docs = [(i, "one two\nthree " * 40) for i in range(50)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    counted = words.documents_running_word_count(spark, scratch)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffled and not any("word" in line and "_scan_block" in line for line in shuffled)
+    assert counted.agg({"n": "max"}).first()[0] == 2000
